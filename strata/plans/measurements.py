@@ -103,8 +103,8 @@ MEASUREMENT_TRAIN_TEST_SPLIT_SQL = f"SELECT sample_id, {_U_SQL} < 0.3 AS is_test
 
 
 def feature_columns(categories: list[str]) -> list[str]:
-    """Names of the 48 numeric features, in mart order."""
-    names = []
+    """Names of the 48 numeric features (the four measurements and 44 derived), in mart order."""
+    names = list(MEASURES)
     for c in MEASURES:
         names += [f"{c}_quantile_bin", f"{c}_uniform_bin"]
     for c in MEASURES:
