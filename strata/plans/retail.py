@@ -131,8 +131,11 @@ def most_bought_per_state(sales: DataFrame, gold: DataFrame) -> DataFrame:
         gold.filter(F.col("state").isNotNull()).select("client_id", "state"), "client_id"
     )
     counts = joined.groupBy("state", "product_name").agg(F.sum("n").alias("purchases"))
-    best = counts.groupBy("state").agg(F.max("purchases").alias("purchases"))
-    return counts.join(best, ["state", "purchases"]).select("state", "product_name", "purchases")
+    # One row per (state, product) remains, so the per-state window holds products, not sales.
+    by_state = Window.partitionBy("state").orderBy(F.desc("purchases"))
+    return counts.withColumn("_rank", F.rank().over(by_state)).filter(F.col("_rank") == 1).select(
+        "state", "product_name", "purchases"
+    )
 
 
 def top_products_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:

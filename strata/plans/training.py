@@ -23,6 +23,8 @@ LABEL_COL = "species_label_encoded"
 TREES = 100
 DEPTH = 6
 SEED = 42
+# Memory for split statistics per iteration: more nodes are grown per pass over the data.
+SPLIT_MEMORY_MB = 1024
 TOP_K = 5
 
 
@@ -37,7 +39,8 @@ def training_frame(mart: DataFrame, features: list[str]) -> DataFrame:
 def fit_forest(train: DataFrame, features: list[str]):
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(
-        labelCol=LABEL_COL, featuresCol="features", numTrees=TREES, maxDepth=DEPTH, seed=SEED
+        labelCol=LABEL_COL, featuresCol="features", numTrees=TREES, maxDepth=DEPTH, seed=SEED,
+        maxMemoryInMB=SPLIT_MEMORY_MB, cacheNodeIds=True,
     )
     return assembler, forest.fit(assembler.transform(train))
 
