@@ -125,13 +125,23 @@ def clean_profiles(raw: DataFrame) -> DataFrame:
 
 
 def profiles_by_email(profiles: DataFrame) -> DataFrame:
-    """One row per lower-cased profile e-mail, with the number of different profiles behind it."""
-    distinct = profiles.filter(F.col("email").isNotNull()).distinct()
+    """One row per lower-cased profile e-mail, flagging e-mails shared by different profiles.
+
+    Identical profile rows count once.  ``min`` and ``max`` of the whole cleaned row per
+    e-mail differ exactly when two different rows share the e-mail, so one aggregation
+    (partial on every mapper) both deduplicates and detects conflicts.
+    """
     values = ["first_name", "last_name", "state", "birth_date", "phone_number"]
-    return (
-        distinct.groupBy(F.lower("email").alias("_email_key"))
-        .agg(F.count(F.lit(1)).alias("_profiles"), F.max(F.struct(*values)).alias("_p"))
-        .select("_email_key", "_profiles", *[F.col(f"_p.{c}").alias(f"p_{c}") for c in values])
+    row = F.struct("email", *values)
+    grouped = (
+        profiles.filter(F.col("email").isNotNull())
+        .groupBy(F.lower("email").alias("_email_key"))
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    )
+    return grouped.select(
+        "_email_key",
+        F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.lit(1)).otherwise(F.lit(2)).alias("_profiles"),
+        *[F.col(f"_hi.{c}").alias(f"p_{c}") for c in values],
     )
 
 
