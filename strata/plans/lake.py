@@ -214,11 +214,12 @@ def rows_per_day(df: DataFrame) -> DataFrame:
 def sales_day_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write daily silver sales, then replace 2022-09-05 with client 7's rows and 2022-09-06 with none."""
     root = f"{new_work_dir(spark, 'sales_day_replace')}/sales_silver"
-    silver = _silver_from_raw(spark, tables_dir)
-    replace_parquet(silver, root, "sales silver", partition_by=["purchase_date"])
-    day5 = silver.filter((F.col("purchase_date") == F.lit("2022-09-05").cast("date")) & (F.col("client_id") == 7))
-    replace_day(day5, root, "purchase_date", "2022-09-05")
-    replace_day(silver.limit(0), root, "purchase_date", "2022-09-06")
+    replace_parquet(_silver_from_raw(spark, tables_dir), root, "sales silver", partition_by=["purchase_date"])
+    written = read_sales_silver(spark, root)
+    # The day's new rows are read (pruned to that day) and materialised before its folder is replaced.
+    day5 = written.filter((F.col("purchase_date") == F.lit("2022-09-05").cast("date")) & (F.col("client_id") == 7))
+    replace_day(day5.checkpoint(), root, "purchase_date", "2022-09-05")
+    replace_day(written.limit(0), root, "purchase_date", "2022-09-06")
     return rows_per_day(read_sales_silver(spark, root))
 
 

@@ -75,26 +75,34 @@ def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path
 
 
 def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: str = "|") -> DataFrame:
-    """Load every padded file kind; short records are padded, a long or mistyped one fails its file."""
-    reports = []
-    for prefix, table in PADDED_TABLES.items():
-        kind = _files_with_prefix(lines, prefix)
-        # One header per file; files of a kind normally share it, and each distinct header loads separately.
-        headers = [r[0] for r in kind.filter(F.col("line_no") == 1).select("line").distinct().collect()]
-        for header in headers:
-            fields = [padded_field(name) for name in header.split(sep)]
-            files = kind.filter((F.col("line_no") == 1) & (F.col("line") == header)).select("file_name")
-            body = _body(kind).join(files, "file_name", "left_semi")
-            records = parse_records(body, sep, fields)
-            verdicts = padded_load_verdicts(records, len(fields)).checkpoint()
-            _append_accepted(records, verdicts, fields, f"{tables_root}/{table}")
-            reports.append(verdicts)
+    """Load every padded file kind; short records are padded, a long or mistyped one fails its file.
+
+    Headers of all files are read in one small query (one row per file); verdicts of all
+    kinds are computed together and materialised once, before any table is appended to.
+    """
+    kind = F.lit(None).cast("string")
+    for prefix in reversed(list(PADDED_TABLES)):
+        kind = F.when(F.col("file_name").startswith(prefix), F.lit(prefix)).otherwise(kind)
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", kind.alias("kind"), F.col("line").alias("header"))
+    headers = headers.filter(F.col("kind").isNotNull())
+    # One row per distinct (kind, header): files of a kind normally share their header.
+    groups = [(r.kind, r.header) for r in headers.select("kind", "header").distinct().orderBy("kind", "header").collect()]
+    parsed, reports = [], []
+    for prefix, header in groups:
+        fields = [padded_field(name) for name in header.split(sep)]
+        files = headers.filter((F.col("kind") == prefix) & (F.col("header") == header)).select("file_name")
+        records = parse_records(_body(lines).join(files, "file_name", "left_semi"), sep, fields)
+        parsed.append((records, fields, PADDED_TABLES[prefix]))
+        reports.append(padded_load_verdicts(records, len(fields)))
     if not reports:
         return spark.createDataFrame([], "file_name string, rows_loaded bigint, rows_padded bigint, status string")
-    out = reports[0]
+    verdicts = reports[0]
     for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        verdicts = verdicts.unionByName(r)
+    verdicts = verdicts.checkpoint()
+    for records, fields, table in parsed:
+        _append_accepted(records, verdicts, fields, f"{tables_root}/{table}")
+    return verdicts
 
 
 def load_with_budget(lines: DataFrame, prefix: str, sep: str, fields, max_errors: int, table_path: str,

@@ -57,11 +57,32 @@ def rank_importances(model, features: list[str]) -> list[tuple[str, float]]:
     return sorted(zip(features, [float(v) for v in values]), key=lambda fv: -fv[1])
 
 
-def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime, log_root: str | None = None):
-    """Fit the full and top-5 models; append logs; return (metrics, importances, top5) DataFrames."""
+def prepare(measurements: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The persisted training frame (mart rows with label and every feature) and the feature names."""
     mart = meas.build_mart(meas.stage(measurements))
     features = meas.feature_columns([])
-    data = training_frame(mart, features).persist(StorageLevel.MEMORY_AND_DISK)
+    return training_frame(mart, features).persist(StorageLevel.MEMORY_AND_DISK), features
+
+
+def importance_frames(spark: SparkSession, ranked: list[tuple[str, float]]) -> tuple[DataFrame, DataFrame]:
+    importances = spark.createDataFrame([(n, v) for n, v in ranked], "feature string, importance double")
+    top5 = spark.createDataFrame(
+        [(n, v, i + 1) for i, (n, v) in enumerate(ranked[:TOP_K])], "feature string, importance double, rank int"
+    )
+    return importances, top5
+
+
+def full_model_importances(spark: SparkSession, measurements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Importances of the full model and its five most important features (no retrain, no logs)."""
+    data, features = prepare(measurements)
+    _, full = fit_forest(data.filter(~F.col("is_test")), features)
+    data.unpersist()
+    return importance_frames(spark, rank_importances(full, features))
+
+
+def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime, log_root: str | None = None):
+    """Fit the full and top-5 models; append logs; return (metrics, importances, top5) DataFrames."""
+    data, features = prepare(measurements)
     train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
 
     assembler, full = fit_forest(train, features)
@@ -77,12 +98,7 @@ def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime
     metrics = spark.createDataFrame(
         metrics_rows, "model_type string, train_accuracy double, test_accuracy double, features_count int, run_timestamp timestamp"
     )
-    importances = spark.createDataFrame(
-        [(name, value) for name, value in ranked], "feature string, importance double"
-    )
-    top5 = spark.createDataFrame(
-        [(name, value, i + 1) for i, (name, value) in enumerate(ranked[:TOP_K])], "feature string, importance double, rank int"
-    )
+    importances, top5 = importance_frames(spark, ranked)
     logs = log_root or f"{shared_root(spark)}/strata/model_logs"
     metrics.write.mode("append").parquet(f"{logs}/model_metrics")
     importances.withColumn("run_timestamp", F.lit(now).cast("timestamp")).write.mode("append").parquet(
@@ -91,21 +107,17 @@ def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime
     return metrics, importances, top5
 
 
-def _run(spark: SparkSession, tables_dir: str, now: datetime | None):
-    clock = (now or datetime.now(timezone.utc)).replace(tzinfo=None)
-    return train_and_report(spark, read_table(spark, tables_dir, "measurements"), clock)
-
-
 def forest_train_report(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Accuracies of the full and the top-5 feature forest, logged for this run."""
-    return _run(spark, tables_dir, now)[0]
+    clock = (now or datetime.now(timezone.utc)).replace(tzinfo=None)
+    return train_and_report(spark, read_table(spark, tables_dir, "measurements"), clock)[0]
 
 
-def forest_feature_importance(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
-    """Importance of each of the 48 features in the full forest."""
-    return _run(spark, tables_dir, now)[1]
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each of the 48 features in the full forest (seeded, so the same as the logged run)."""
+    return full_model_importances(spark, read_table(spark, tables_dir, "measurements"))[0]
 
 
-def forest_top5_features(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+def forest_top5_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five features kept by the retrained model, ranked by full-model importance."""
-    return _run(spark, tables_dir, now)[2]
+    return full_model_importances(spark, read_table(spark, tables_dir, "measurements"))[1]
