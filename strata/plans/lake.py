@@ -64,11 +64,14 @@ def build_customers_silver(spark: SparkSession, bronze_path: str, silver_path: s
 
 
 def build_profiles_silver(spark: SparkSession, json_path: str, silver_path: str) -> DataFrame:
-    """Read JSON Lines profiles with inferred fields, clean them, and replace the silver dataset."""
+    """Read JSON Lines profiles with inferred fields, clean them, and replace the silver dataset.
+
+    Cleaning maps each raw row to one silver row, so the count observed while writing is
+    both the raw and the silver row count.
+    """
     raw = spark.read.json(json_path)
-    raw_rows = write_counted(raw.select(*m.PROFILE_RAW_COLUMNS), lambda d: d.write.format("noop").mode("overwrite").save(), "profiles raw")
-    log.info("profiles raw rows: %d", raw_rows)
-    replace_parquet(m.clean_profiles(raw), silver_path, "profiles silver")
+    rows = replace_parquet(m.clean_profiles(raw), silver_path, "profiles silver")
+    log.info("profiles raw rows: %d, silver rows: %d", rows, rows)
     return spark.read.parquet(silver_path)
 
 
