@@ -58,13 +58,15 @@ def parse_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
 def parse_date_loose(c: Column | str) -> Column:
     """Trimmed ``year-month-day`` text with one- or two-digit month and day, else NULL."""
     t = trim_spaces(c)
-    return F.when(t.rlike(_LOOSE_ISO_DATE), F.try_to_date(t, "yyyy-M-d"))
+    # Once the text has this exact shape, a plain cast reads it (and rejects impossible days)
+    # without a date-pattern formatter.
+    return F.when(t.rlike(_LOOSE_ISO_DATE), t.try_cast("date"))
 
 
 def parse_date_strict(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text with two-digit month and day (untrimmed), else NULL."""
     t = _col(c)
-    return F.when(t.rlike(_STRICT_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(_STRICT_ISO_DATE), t.try_cast("date"))
 
 
 def split_full_name(c: Column | str) -> tuple[Column, Column]:

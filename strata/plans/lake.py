@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.plans import retail_model as m
 from strata.plans.retail_sql import GOLD_CTE, PROFILES_SILVER_CTE, SALES_SILVER_CTE
 from strata.session import new_work_dir, read_table
-from strata.sinks.files import replace_day, replace_parquet, write_counted
+from strata.sinks.files import replace_day, replace_parquet
 
 log = logging.getLogger("strata")
 
