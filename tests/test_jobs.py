@@ -138,3 +138,40 @@ def test_paged_api_stops_and_fails(tmp_path, monkeypatch):
     with pytest.raises(RuntimeError):
         list(paged_api.fetch_pages("http://sales.invalid/api", "2022-08-09", "token"))
     assert os.path.isdir(day)
+
+
+def test_avro_days_carry_the_sale_record(spark):
+    root = new_work_dir(spark, "avro_schema_test")
+    # Made-up sale records for the test.
+    df = spark.createDataFrame([("c1", "2022-08-09", "TV", 10, "2022-08-09")], f"{ingestion.SALE_DDL}, date string")
+    ingestion.land_json_days(df, root)
+    ingestion.convert_days_to_avro(spark, root, f"{root}/stg", ["2022-08-09"]).collect()
+    folder = ingestion.day_folder(f"{root}/stg", "2022-08-09").replace("file:", "")
+    files = [f for f in os.listdir(folder) if f.endswith(".avro")]
+    header = open(os.path.join(folder, files[0]), "rb").read(2048)
+    assert b'"name":"Sale"' in header and b'"namespace":"sales"' in header
+    assert b'"type":["string","null"]' not in header and b'"null"' not in header
+
+
+def test_sales_stream_restart_adds_nothing(spark, sf0001):
+    from strata.plans.lake import read_sales_silver
+    from strata.streaming.sales_stream import run_sales_silver_stream
+
+    work = new_work_dir(spark, "stream_test")
+    raw = read_table(spark, sf0001, "purchases_raw")
+    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).partitionBy("file_date").csv(f"{work}/landing")
+    run_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint")
+    first = read_sales_silver(spark, f"{work}/silver").count()
+    run_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint")
+    assert read_sales_silver(spark, f"{work}/silver").count() == first == m.clean_sales(raw).count()
+
+
+def test_loaded_rows_are_typed(spark, sf001):
+    out = new_work_dir(spark, "listing_test")
+    report = loads.load_with_budget(read_table(spark, sf001, "load_lines"), "sales_tab", "\t",
+                                    loads.TICKET_SALE_FIELDS, 100, f"{out}/sales").collect()
+    loaded = spark.read.parquet(f"{out}/sales")
+    assert loaded.count() == sum(r.rows_loaded for r in report)
+    types = dict(loaded.dtypes)
+    assert types["salesid"] == "bigint" and types["pricepaid"] == "decimal(8,2)" and types["saletime"] == "timestamp_ntz"
