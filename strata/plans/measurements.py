@@ -7,7 +7,7 @@ usual layers: a typed seed table, a staging view and the mart table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import features as fx
@@ -59,6 +59,55 @@ MEASUREMENT_CORR_COV_SQL = " UNION ALL ".join(
 )
 
 
+# --------------------------------------------------------------------------- per-class views
+
+
+def species_profile(measurements: DataFrame) -> DataFrame:
+    """Per species (NULL a class of its own): rows, and count and mean of each measurement."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in MEASURES:
+        aggs += [F.count(c).alias(f"{c}_count"), F.avg(c).alias(f"{c}_mean")]
+    return measurements.groupBy(LABEL).agg(*aggs)
+
+
+def measurement_species_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and per-measurement count and mean of every species."""
+    return species_profile(_m(spark, tables_dir))
+
+
+def top_distinct_values(df: DataFrame, group: str, column: str, n: int) -> DataFrame:
+    """Rows whose ``column`` is among the ``n`` largest distinct values of their ``group``.
+
+    The ranking runs over the distinct (group, value) pairs - one row per value, not per
+    input row - and the chosen values are joined back, so a large group never lands whole
+    in one task.
+    """
+    values = df.filter(F.col(column).isNotNull()).select(group, column).distinct()
+    ranked = values.withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(column)))
+    ).filter(F.col("_rank") <= n)
+    keep = ranked.select(F.col(group).alias("_g"), F.col(column).alias("_v"), "_rank")
+    joined = df.join(keep, df[group].eqNullSafe(keep["_g"]) & (df[column] == keep["_v"]))
+    return joined.select(*df.columns, F.col("_rank").cast("int").alias("value_rank"))
+
+
+def measurement_top_petal_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per species, the rows with one of its three largest distinct petal lengths."""
+    return top_distinct_values(_m(spark, tables_dir), LABEL, "petal_length", 3)
+
+
+MEASUREMENT_SPECIES_PROFILE_SQL = "SELECT species, count(*) AS rows, " + ", ".join(
+    f"count({c}) AS {c}_count, avg({c}) AS {c}_mean" for c in MEASURES
+) + " FROM measurements GROUP BY species"
+MEASUREMENT_TOP_PETAL_LENGTHS_SQL = """
+WITH v AS (SELECT DISTINCT species, petal_length FROM measurements WHERE petal_length IS NOT NULL),
+r AS (SELECT species, petal_length, dense_rank() OVER (PARTITION BY species ORDER BY petal_length DESC) AS value_rank FROM v)
+SELECT m.*, CAST(r.value_rank AS INTEGER) AS value_rank FROM measurements m
+JOIN r ON m.species IS NOT DISTINCT FROM r.species AND m.petal_length = r.petal_length
+WHERE r.value_rank <= 3
+"""
+
+
 # --------------------------------------------------------------------------- keyed sampling
 
 

@@ -27,7 +27,7 @@ CASES = [
     ("strata.plans.measurements", [
         "measurement_describe", "measurement_corr_cov", "measurement_sample_fraction",
         "measurement_sample_stratified", "measurement_split_weighted", "measurement_train_test_split",
-        "feature_mart",
+        "feature_mart", "measurement_species_profile", "measurement_top_petal_lengths",
     ]),
     ("strata.plans.loads", ["load_listings_max_errors", "load_ticket_sales"]),
     ("strata.plans.lake", ["gold_constraint_check", "sales_day_replace", "lake_catalog_partitions", "profiles_schema_merge"]),
