@@ -68,13 +68,18 @@ def top_actors_in_category(film_category, film_actor, actor, category: str = "Ch
     )
 
 
+def _stocked_ids(inventory: DataFrame) -> DataFrame:
+    """Distinct stocked film ids: a film with many copies is one row on the join side."""
+    return inventory.select("film_id").distinct()
+
+
 def unstocked_films(film: DataFrame, inventory: DataFrame) -> DataFrame:
-    return film.join(inventory.select("film_id"), "film_id", "left_anti").select("film_id", "title")
+    return film.join(_stocked_ids(inventory), "film_id", "left_anti").select("film_id", "title")
 
 
 def unstocked_titles_by_difference(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct titles minus titles of stocked films (a shared title is removed)."""
-    stocked = film.join(inventory.select("film_id"), "film_id", "left_semi").select("title")
+    stocked = film.join(_stocked_ids(inventory), "film_id", "left_semi").select("title")
     return film.select("title").subtract(stocked)
 
 

@@ -328,7 +328,10 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customers that no profile matches by lower-cased e-mail."""
     customers = _customers(spark, tables_dir)
-    profile_keys = _profiles(spark, tables_dir).filter(F.col("email").isNotNull()).select(F.lower("email").alias("_k"))
+    # Deduplicated first, so an e-mail shared by many profiles is one row on the anti-join side.
+    profile_keys = (
+        _profiles(spark, tables_dir).filter(F.col("email").isNotNull()).select(F.lower("email").alias("_k")).distinct()
+    )
     return (
         customers.join(profile_keys, F.lower(customers["email"]) == profile_keys["_k"], "left_anti")
         .select("client_id", "email")
