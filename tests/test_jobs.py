@@ -175,3 +175,13 @@ def test_loaded_rows_are_typed(spark, sf001):
     assert loaded.count() == sum(r.rows_loaded for r in report)
     types = dict(loaded.dtypes)
     assert types["salesid"] == "bigint" and types["pricepaid"] == "decimal(8,2)" and types["saletime"] == "timestamp_ntz"
+
+
+def test_compacted_write_controls_file_count(spark, sf0001):
+    from strata.sinks.files import replace_parquet
+
+    path = f"{new_work_dir(spark, 'compact_test')}/orders"
+    rows = replace_parquet(read_table(spark, sf0001, "purchases_raw"), path, "compacted", files=3)
+    written = spark.read.parquet(path)
+    assert rows == written.count() == read_table(spark, sf0001, "purchases_raw").count()
+    assert len([f for f in written.inputFiles() if f.endswith(".parquet")]) == 3
