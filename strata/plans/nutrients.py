@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from strata.functions.cleaning import band, parse_date_strict
-from strata.session import new_work_dir, read_table
+from strata.session import new_work_dir
 
 # Declared document layout; reading with it avoids schema inference over every file.
 NUTRIENT_SCHEMA = StructType([
