@@ -6,9 +6,9 @@ so it is brought to the driver as model parameters, exactly as Spark ML scalers
 *apply* is then one narrow projection with the parameters as literals: no join, no
 window and no second pass over the data.
 
-Exact percentiles use Spark's ``percentile``, whose buffer holds one count per distinct
-value: cheap for measured quantities with limited resolution.  ``approx=True`` switches to
-``percentile_approx`` for high-cardinality columns.
+Exact percentiles come from ``strata.operators.quantiles.exact_percentiles``, which locates
+the needed ranks with distributed passes instead of one buffer of all distinct values;
+``approx=True`` uses ``percentile_approx`` sketches instead.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.quantiles import exact_percentiles
+
 QUANTILE_EDGES = [0.2, 0.4, 0.6, 0.8]
 QUARTILES = [0.25, 0.5, 0.75]
 UNIFORM_BINS = 5
@@ -40,17 +42,19 @@ class ColumnStats:
 
 
 def fit_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 100000) -> dict[str, ColumnStats]:
-    """Whole-table statistics of each numeric column (non-null values, repeats included), in one pass."""
-    def pct(x: Column, probs: list[float]) -> Column:
-        arr = F.array(*[F.lit(p) for p in probs])
-        return F.percentile_approx(x, arr, accuracy) if approx else F.percentile(x, arr)
+    """Whole-table statistics of each numeric column (non-null values, repeats included).
 
+    Extremes and moments of all columns come from one aggregation; percentiles from the
+    exact distributed operator (or one sketch aggregation with ``approx``).
+    """
+    probs = QUANTILE_EDGES + QUARTILES
     aggs = []
+    if approx:
+        arr = F.array(*[F.lit(p) for p in probs])
+        aggs += [F.percentile_approx(F.col(c).cast("double"), arr, accuracy).alias(f"p{i}") for i, c in enumerate(columns)]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [
-            pct(x, QUANTILE_EDGES).alias(f"e{i}"),
-            pct(x, QUARTILES).alias(f"q{i}"),
             F.min(x).alias(f"mn{i}"),
             F.max(x).alias(f"mx{i}"),
             F.max(F.abs(x)).alias(f"ma{i}"),
@@ -58,11 +62,16 @@ def fit_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False, acc
             F.stddev_samp(x).alias(f"sd{i}"),
         ]
     row = df.agg(*aggs).first()
+    if approx:
+        pcts = {c: list(row[f"p{i}"] or [None] * len(probs)) for i, c in enumerate(columns)}
+    else:
+        pcts = exact_percentiles(df, columns, probs)
     out = {}
     for i, c in enumerate(columns):
-        q = row[f"q{i}"] or [None, None, None]
+        values = pcts[c]
+        q = values[len(QUANTILE_EDGES):]
         out[c] = ColumnStats(
-            edges=list(row[f"e{i}"] or [None] * len(QUANTILE_EDGES)),
+            edges=values[:len(QUANTILE_EDGES)],
             q25=q[0], median=q[1], q75=q[2],
             min=row[f"mn{i}"], max=row[f"mx{i}"], max_abs=row[f"ma{i}"],
             mean=row[f"av{i}"], stddev=row[f"sd{i}"],

@@ -1,6 +1,7 @@
 """Operators against brute-force versions, exact round trips and laws, on small rows built here."""
 
 import datetime as dt
+import math
 from collections import Counter
 
 import pytest
@@ -126,3 +127,31 @@ def test_padded_and_budget_loads(spark):
     assert budget == {"f1": (1, 0, "failed"), "f2": (1, 0, "failed"), "f3": (1, 0, "failed")}
     budget2 = {r.file_name: tuple(r)[1:] for r in budget_load_verdicts(rec, 3, 2).collect()}
     assert budget2["f1"] == (1, 1, "loaded")
+
+
+def _percentile(values, p):
+    v = sorted(values)
+    pos = (len(v) - 1) * p
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return v[lo] if lo == hi else (hi - pos) * v[lo] + (pos - lo) * v[hi]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    a=st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e3, 1e3, allow_nan=False)), max_size=40),
+    hot=st.integers(0, 30),
+)
+def test_exact_percentiles_match_brute_force(spark, a, hot):
+    from strata.operators.quantiles import exact_percentiles
+
+    rows = [(x, 7.0) for x in a] + [(2.5, None)] * hot
+    df = spark.createDataFrame(rows, "x double, y double")
+    probs = [0.0, 0.2, 0.25, 0.5, 0.8, 1.0]
+    got = exact_percentiles(df, ["x", "y"], probs, buckets=4, accuracy=100)
+    for name, idx in (("x", 0), ("y", 1)):
+        values = [r[idx] for r in rows if r[idx] is not None]
+        for p, g in zip(probs, got[name]):
+            if not values:
+                assert g is None
+            else:
+                assert math.isclose(g, _percentile(values, p), rel_tol=1e-9, abs_tol=1e-9), (name, p)
