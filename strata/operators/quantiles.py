@@ -5,11 +5,11 @@ every distinct value of a column in one buffer that a single task merges; this o
 finds the two ranks with distributed passes instead:
 
 1. count each distinct value per column (one shuffle, partial counts on every mapper);
-2. cut the values into about ``buckets`` ranges with approximate quantiles (a bounded sketch);
-3. count rows per range - a table of at most ``buckets`` rows per column, small enough for
-   the driver, where the range holding each wanted rank and the rank's offset inside it
-   are found;
-4. walk only those ranges' distinct values in order (a window per range) to pick the value
+2. when a column has more distinct values than one task should walk, cut them into ranges
+   with approximate quantiles (a bounded sketch) and count rows per range - a table of a
+   few rows per range, small enough for the driver, where the range holding each wanted
+   rank and the rank's offset inside it are found;
+3. walk only those ranges' distinct values in order (a window per range) to pick the value
    at each wanted rank.
 
 A value that holds a large share of all rows is one distinct value, so no step ever puts
@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,27 +32,38 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                      buckets: int = 1024, accuracy: int = 10000) -> dict[str, list[float | None]]:
+                      values_per_task: int = 200_000, accuracy: int = 10000) -> dict[str, list[float | None]]:
     """``{column: [percentile at each p]}`` over non-null values, as Spark's ``percentile`` defines it.
 
     For n values sorted ascending, position ``(n-1)*p`` between ranks ``lo`` and ``hi``
     gives ``(hi-pos)*v[lo] + (pos-lo)*v[hi]``; NULL when the column has no value.
+    ``values_per_task`` bounds the distinct values one task walks in order; columns with
+    fewer distinct values skip the range cutting altogether.
     """
+    # Reused by several passes; the lineage is one aggregation, so a lost block is simply recomputed.
     counts = _long_values(df, columns).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.checkpoint()
-    cuts = [i / buckets for i in range(1, buckets)]
-    edges_rows = counts.groupBy("c").agg(
-        F.percentile_approx("v", F.array(*[F.lit(x) for x in cuts]), accuracy).alias("edges")
-    ).collect()
-    edges = {r["c"]: sorted(set(r["edges"])) for r in edges_rows}
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    shape = {r["c"]: (r["d"], r["n"]) for r in counts.groupBy("c").agg(
+        F.count(F.lit(1)).alias("d"), F.sum("n").alias("n")).collect()}
+    ranges = {c: max(1, math.ceil(d / values_per_task)) for c, (d, _) in shape.items()}
 
-    bucket = F.lit(0)
-    for c, e in edges.items():
-        bucket = F.when(F.col("c") == c, F.size(F.filter(F.array(*[F.lit(x) for x in e]), lambda b: b < F.col("v")))).otherwise(bucket)
-    placed = counts.withColumn("b", bucket)
-    sizes = {}
-    for r in placed.groupBy("c", "b").agg(F.sum("n").alias("n")).collect():
-        sizes.setdefault(r["c"], {})[r["b"]] = r["n"]
+    if all(k == 1 for k in ranges.values()):
+        placed = counts.withColumn("b", F.lit(0))
+        sizes = {c: {0: n} for c, (_, n) in shape.items()}
+    else:
+        edges = {}
+        for c, k in ranges.items():
+            if k > 1:
+                cuts = F.array(*[F.lit(i / k) for i in range(1, k)])
+                row = counts.filter(F.col("c") == c).agg(F.percentile_approx("v", cuts, accuracy).alias("e")).first()
+                edges[c] = sorted(set(row["e"]))
+        bucket = F.lit(0)
+        for c, e in edges.items():
+            bucket = F.when(F.col("c") == c, F.size(F.filter(F.array(*[F.lit(x) for x in e]), lambda b: b < F.col("v")))).otherwise(bucket)
+        placed = counts.withColumn("b", bucket)
+        sizes = {}
+        for r in placed.groupBy("c", "b").agg(F.sum("n").alias("n")).collect():
+            sizes.setdefault(r["c"], {})[r["b"]] = r["n"]
 
     # Wanted ranks (0-based) per column, located as (bucket, offset inside the bucket).
     wanted: dict[tuple[int, int], list[tuple[int, int]]] = {}
@@ -94,6 +106,7 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
         ).select("c", "rank", "v")
         picked = {(r["c"], r["rank"]): r["v"] for r in hits.collect()}
 
+    counts.unpersist()
     out = {}
     for c, name in enumerate(columns):
         if not plan[c]:

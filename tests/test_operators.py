@@ -140,14 +140,15 @@ def _percentile(values, p):
 @given(
     a=st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e3, 1e3, allow_nan=False)), max_size=40),
     hot=st.integers(0, 30),
+    values_per_task=st.sampled_from([3, 10, 200_000]),
 )
-def test_exact_percentiles_match_brute_force(spark, a, hot):
+def test_exact_percentiles_match_brute_force(spark, a, hot, values_per_task):
     from strata.operators.quantiles import exact_percentiles
 
     rows = [(x, 7.0) for x in a] + [(2.5, None)] * hot
     df = spark.createDataFrame(rows, "x double, y double")
     probs = [0.0, 0.2, 0.25, 0.5, 0.8, 1.0]
-    got = exact_percentiles(df, ["x", "y"], probs, buckets=4, accuracy=100)
+    got = exact_percentiles(df, ["x", "y"], probs, values_per_task=values_per_task, accuracy=100)
     for name, idx in (("x", 0), ("y", 1)):
         values = [r[idx] for r in rows if r[idx] is not None]
         for p, g in zip(probs, got[name]):
