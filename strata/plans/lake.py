@@ -63,13 +63,15 @@ def build_customers_silver(spark: SparkSession, bronze_path: str, silver_path: s
     return spark.read.parquet(silver_path)
 
 
-def build_profiles_silver(spark: SparkSession, json_path: str, silver_path: str) -> DataFrame:
+def build_profiles_silver(spark: SparkSession, json_path: str, silver_path: str,
+                          sampling_ratio: float = 1.0) -> DataFrame:
     """Read JSON Lines profiles with inferred fields, clean them, and replace the silver dataset.
 
-    Cleaning maps each raw row to one silver row, so the count observed while writing is
-    both the raw and the silver row count.
+    Field inference costs a pass over the input; on very large inputs ``sampling_ratio``
+    lets it read only a share of the lines.  Cleaning maps each raw row to one silver row,
+    so the count observed while writing is both the raw and the silver row count.
     """
-    raw = spark.read.json(json_path)
+    raw = spark.read.option("samplingRatio", sampling_ratio).json(json_path)
     rows = replace_parquet(m.clean_profiles(raw), silver_path, "profiles silver")
     log.info("profiles raw rows: %d, silver rows: %d", rows, rows)
     return spark.read.parquet(silver_path)
