@@ -52,7 +52,7 @@ def tv_state_report(
     """
     per_client = (
         sales.filter(F.col("purchase_date").between(F.lit(start), F.lit(end)))
-        .filter(F.lower("product_name").contains(product_fragment))
+        .filter(F.lower("product_name").contains(product_fragment.lower()))
         .groupBy("client_id", F.year("purchase_date").alias("purchase_year"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"))
     )

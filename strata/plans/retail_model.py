@@ -53,8 +53,16 @@ GOLD_DDL = [
 
 
 def bronze(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """All columns as text under their source spelling; lookup of ``columns`` is case-insensitive."""
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    """All columns as text under their source spelling; lookup of ``columns`` is case-insensitive.
+
+    The lookup does not depend on the session's case-sensitivity setting: a header spelled
+    ``customerid`` binds to ``CustomerId``.
+    """
+    by_lower = {c.lower(): c for c in raw.columns}
+    missing = [c for c in columns if c.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"landed files lack the columns {missing}; found {raw.columns}")
+    return raw.select(*[F.col(f"`{by_lower[c.lower()]}`").cast("string").alias(c) for c in columns])
 
 
 def parse_sales(raw: DataFrame) -> DataFrame:

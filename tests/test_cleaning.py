@@ -89,3 +89,9 @@ def test_customers_latest_registration_nulls_last(spark):
     assert set(got) == {1, 2}
     assert got[1].state == "S2" and got[1].registration_date == dt.date(2022, 8, 3)
     assert got[2].first_name is None and got[2].state is None and got[2].registration_date is None
+
+
+def test_bronze_binds_headers_case_insensitively(spark):
+    raw = spark.createDataFrame([(" 7 ", "2022-9-1", "TV", "$1")], "customerid string, PURCHASEDATE string, product string, Price string")
+    out = m.bronze(raw, m.SALES_RAW_COLUMNS)
+    assert out.columns == m.SALES_RAW_COLUMNS and out.first()["CustomerId"] == " 7 "
