@@ -156,3 +156,40 @@ def test_exact_percentiles_match_brute_force(spark, a, hot, values_per_task):
                 assert g is None
             else:
                 assert math.isclose(g, _percentile(values, p), rel_tol=1e-9, abs_tol=1e-9), (name, p)
+
+
+def test_nutrient_facts_edge_rows(spark):
+    from strata.plans import nutrients
+
+    # Made-up food documents for the test.
+    docs = spark.createDataFrame(
+        [
+            (1, [(10, "a", "t", None, "2020-01-02", [("N", 10.0, "G"), ("N", 50.0, "G"), ("N", None, "G")]),
+                 (11, "b", "t", "C", "2020/01/02", []),
+                 (12, "c", "t", "C", None, None)]),
+            (2, [(10, "a", "t", None, "2021-02-03", [("K", 5.0, "MG"), ("K", 5.0, "MG"), ("Z", None, "X"), ("N", 51.0, "KJ")])]),
+        ],
+        nutrients.DOCUMENT_SCHEMA,
+    )
+    rows = nutrients.facts(docs).collect()
+    assert len(rows) == 7
+    by = {}
+    for r in rows:
+        by.setdefault((r.nutrientName, r.nutrientValue), []).append(r)
+    n10 = by[("N", 10.0)][0]
+    assert n10.nutrientLevel == "Low" and n10.publicationYear == 2020 and n10.normalizedNutrientValue == 0.0
+    assert by[("N", 50.0)][0].nutrientLevel == "Medium"
+    assert by[("N", 51.0)][0].nutrientLevel == "High" and by[("N", 51.0)][0].normalizedNutrientValue == 1.0
+    assert by[("N", None)][0].nutrientLevel == "Low" and by[("N", None)][0].normalizedNutrientValue is None
+    assert all(r.normalizedNutrientValue == 0.0 for r in by[("K", 5.0)])
+    assert by[("Z", None)][0].normalizedNutrientValue == 0.0
+    years = nutrients.items_per_year(nutrients.facts(docs))
+    assert {r.publicationYear: r.foodItemCount for r in years.collect()} == {2020: 3, 2021: 4}
+
+
+def test_latest_per_key_with_a_hot_key(spark):
+    rows = [(7, dt.date(2022, 1, 1 + i % 28), f"v{i}") for i in range(3000)] + [(8, None, "x")]
+    df = spark.createDataFrame(rows, "k int, d date, v string").repartition(8)
+    got = {r.k: (r.d, r.v) for r in latest_per_key(df, "k", "d", ["v"]).collect()}
+    best = max((r for r in rows if r[0] == 7), key=lambda r: (r[1], r[2]))
+    assert got == {7: (best[1], best[2]), 8: (None, "x")}
