@@ -121,6 +121,16 @@ def merge_into_gold(spark: SparkSession, source: DataFrame, gold_root: str, tabl
     return snapshot
 
 
+def run_gold_merge(spark: SparkSession, customers_silver_path: str, profiles_silver_path: str,
+                   gold_root: str, table: str, now: datetime) -> str:
+    """The daily enrichment step on disk: silver customers and profiles upserted into gold.
+
+    Returns the new snapshot folder; ``table`` points at it once the write has finished.
+    """
+    source = m.enrichment_source(spark.read.parquet(customers_silver_path), spark.read.parquet(profiles_silver_path))
+    return merge_into_gold(spark, source, gold_root, table, now)
+
+
 def _enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.enrichment_source(
         m.clean_customers(read_table(spark, tables_dir, "customer_dumps")),

@@ -185,3 +185,19 @@ def test_compacted_write_controls_file_count(spark, sf0001):
     written = spark.read.parquet(path)
     assert rows == written.count() == read_table(spark, sf0001, "purchases_raw").count()
     assert len([f for f in written.inputFiles() if f.endswith(".parquet")]) == 3
+
+
+def test_gold_merge_from_silver_on_disk_keeps_snapshots(spark, sf0001):
+    from strata.sinks.files import replace_parquet
+
+    work = new_work_dir(spark, "gold_disk_test")
+    replace_parquet(m.clean_customers(read_table(spark, sf0001, "customer_dumps")), f"{work}/customers", "c")
+    replace_parquet(m.clean_profiles(read_table(spark, sf0001, "user_profiles")), f"{work}/profiles", "p")
+    table = "gold_disk_test"
+    first = lake.run_gold_merge(spark, f"{work}/customers", f"{work}/profiles", f"{work}/gold", table, T1)
+    second = lake.run_gold_merge(spark, f"{work}/customers", f"{work}/profiles", f"{work}/gold", table,
+                                 T1 + dt.timedelta(days=1))
+    assert first != second
+    assert spark.read.parquet(first).count() == spark.read.parquet(second).count() == spark.table(table).count()
+    assert spark.table(table).filter(F.col("created_at") != F.lit(T1)).count() == 0
+    assert spark.read.parquet(first).filter(F.col("updated_at") != F.lit(T1)).count() == 0
