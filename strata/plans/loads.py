@@ -1,7 +1,7 @@
 """Bulk loads of delimited event-ticketing files with padding or an error budget.
 
-Each file is one load.  Lines come as ``(file_name, line_no, line)`` rows; line 1 is the
-header.  Verdicts per file are computed and materialised first, then the good records of
+Each file is one load.  Lines come as ``(file_name, line_no, line)`` rows with line 1 the
+header, or as read from files by ``strata.sources.text_files.read_lines`` with a header flag.  Verdicts per file are computed and materialised first, then the good records of
 accepted files are appended to their table.  The three loads differ only in their
 separator, field list and tolerance.
 """
@@ -62,8 +62,13 @@ def _files_with_prefix(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.filter(F.col("file_name").startswith(prefix))
 
 
+def _is_header(lines: DataFrame):
+    """Header lines: flagged by ``is_header`` (files read with ``read_lines``) or line number 1."""
+    return F.col("is_header") if "is_header" in lines.columns else F.col("line_no") == 1
+
+
 def _body(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.col("line_no") > 1)
+    return lines.filter(~_is_header(lines))
 
 
 def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path: str, good=None) -> None:
@@ -83,7 +88,7 @@ def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: st
     kind = F.lit(None).cast("string")
     for prefix in reversed(list(PADDED_TABLES)):
         kind = F.when(F.col("file_name").startswith(prefix), F.lit(prefix)).otherwise(kind)
-    headers = lines.filter(F.col("line_no") == 1).select("file_name", kind.alias("kind"), F.col("line").alias("header"))
+    headers = lines.filter(_is_header(lines)).select("file_name", kind.alias("kind"), F.col("line").alias("header"))
     headers = headers.filter(F.col("kind").isNotNull())
     # One row per distinct (kind, header): files of a kind normally share their header.
     groups = [(r.kind, r.header) for r in headers.select("kind", "header").distinct().orderBy("kind", "header").collect()]

@@ -201,3 +201,41 @@ def test_gold_merge_from_silver_on_disk_keeps_snapshots(spark, sf0001):
     assert spark.read.parquet(first).count() == spark.read.parquet(second).count() == spark.table(table).count()
     assert spark.table(table).filter(F.col("created_at") != F.lit(T1)).count() == 0
     assert spark.read.parquet(first).filter(F.col("updated_at") != F.lit(T1)).count() == 0
+
+
+def test_loads_from_text_files_equal_loads_from_lines(spark, sf0001, tmp_path):
+    from strata.sources.text_files import read_lines
+
+    table = read_table(spark, sf0001, "load_lines")
+    files = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from_files = read_lines(spark, str(tmp_path))
+    assert from_files.filter("is_header").count() == len(files)
+    out = new_work_dir(spark, "text_files_test")
+    a = loads.load_with_budget(from_files, "sales_tab", "\t", loads.TICKET_SALE_FIELDS, 100, f"{out}/a").collect()
+    b = loads.load_with_budget(table, "sales_tab", "\t", loads.TICKET_SALE_FIELDS, 100, f"{out}/b").collect()
+    assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
+    pa = sorted(tuple(r) for r in loads.load_padded(spark, from_files, f"{out}/pa").collect())
+    pb = sorted(tuple(r) for r in loads.load_padded(spark, table, f"{out}/pb").collect())
+    assert pa == pb
+
+
+def test_header_flag_survives_split_files(spark, tmp_path):
+    from strata.sources.text_files import read_lines
+
+    lines = ["id|name"] + [f"{i}|name{i}" for i in range(20000)]
+    (tmp_path / "big_pipe_000.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "small_pipe_000.txt").write_text("a|b\n1|x\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 2
+        headers = {r.file_name: r.line for r in df.filter("is_header").collect()}
+        assert headers == {"big_pipe_000.txt": "id|name", "small_pipe_000.txt": "a|b"}
+        assert df.count() == len(lines) + 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
