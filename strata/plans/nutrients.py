@@ -37,9 +37,17 @@ LEVEL_CUTS = [(50.0, "High"), (10.0, "Medium")]
 MEDIAN_ACCURACY = 50000
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Nested documents from Parquet, bound to the declared document schema."""
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
+def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Nested documents bound to the declared document schema.
+
+    ``fmt="json"`` reads JSON documents: with ``multi_line`` each file holds one document (or
+    an array of them) spread over many lines - such files are read whole, one task each - and
+    without it every line is a document, which splits large files.
+    """
+    reader = spark.read.schema(DOCUMENT_SCHEMA)
+    if fmt == "json":
+        return reader.option("multiLine", multi_line).json(path)
+    return reader.format(fmt).load(path)
 
 
 def flatten(documents: DataFrame) -> DataFrame:

@@ -239,3 +239,18 @@ def test_header_flag_survives_split_files(spark, tmp_path):
         assert df.count() == len(lines) + 2
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_nutrient_facts_from_json_documents(spark, sf0001, tmp_path):
+    docs = nutrients.read_documents(spark, f"{sf0001}/food_docs.parquet")
+    lines_dir = new_work_dir(spark, "docs_json_test")
+    docs.write.json(lines_dir)
+    from_lines = nutrients.facts(nutrients.read_documents(spark, lines_dir, fmt="json", multi_line=False))
+    from_parquet = nutrients.facts(docs)
+    assert from_lines.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_lines).count() == 0
+    # A made-up multi-line document for the test.
+    doc = {"foods": [{"fdcId": 1, "description": "x", "dataType": "t", "foodCategory": "c", "publishedDate": "2020-01-02",
+                      "foodNutrients": [{"nutrientName": "N", "value": 20.0, "unitName": "G"}]}]}
+    (tmp_path / "one.json").write_text(json.dumps(doc, indent=2), encoding="utf-8")
+    rows = nutrients.facts(nutrients.read_documents(spark, str(tmp_path), fmt="json")).collect()
+    assert len(rows) == 1 and rows[0].nutrientLevel == "Medium" and rows[0].publicationYear == 2020
