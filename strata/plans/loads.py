@@ -18,8 +18,12 @@ from strata.operators.delimited import (
     padded_load_verdicts,
     parse_records,
 )
+from strata.operators.joins import broadcast_if_small
 from strata.session import new_work_dir, read_table
 
+# Largest number of accepted files whose names are broadcast to their records.
+MAX_BROADCAST_FILES = 1_000_000
+
 # File-name prefix of each padded load and the table its rows go to.
 PADDED_TABLES = {
     "venue_pipe": "venue",
@@ -72,7 +76,8 @@ def _body(lines: DataFrame) -> DataFrame:
 
 
 def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path: str, good=None) -> None:
-    accepted = verdicts.filter(F.col("status") == "loaded").select("file_name")
+    # One row per file: broadcast after a row-count check.
+    accepted = broadcast_if_small(verdicts.filter(F.col("status") == "loaded").select("file_name"), MAX_BROADCAST_FILES)
     rows = records.join(accepted, "file_name", "left_semi")
     if good is not None:
         rows = rows.filter(good)

@@ -53,3 +53,17 @@ def test_relational_jobs_run_without_python(spark, sf0001):
 def test_nutrient_ranges_use_no_window(spark, sf0001):
     plan = plan_of(nutrients.nutrient_facts(spark, sf0001))
     assert "Window" not in plan
+
+
+def test_checked_broadcast(spark):
+    from strata.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(big.join(broadcast_if_small(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan_of(big.join(broadcast_if_small(small, 5), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
