@@ -238,6 +238,49 @@ def sales_day_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_per_day(read_sales_silver(spark, root))
 
 
+def rebuild_sales_days(spark: SparkSession, raw: DataFrame, silver_root: str, new_folders: list[str],
+                       max_delay_days: int | None = None) -> list[str]:
+    """Bring silver up to date after new landing folders arrived, rewriting only the days they touch.
+
+    The purchase days of the new folders' rows (late rows included) are rebuilt from every
+    raw row of those days and replaced with dynamic partition overwrite; all other days stay
+    as they are.  With ``max_delay_days`` (the latest a row lands after its purchase day),
+    only the landing folders that can hold rows of the touched days are read.  Returns the
+    rebuilt days.
+    """
+    fresh = m.clean_sales(raw.filter(F.col("file_date").isin(new_folders)))
+    days = sorted(r[0] for r in fresh.select("purchase_date").distinct().collect())
+    if not days:
+        return []
+    candidates = raw
+    if max_delay_days is not None:
+        last = max(days) + timedelta(days=max_delay_days)
+        candidates = raw.filter(F.col("file_date").between(min(days).isoformat(), last.isoformat()))
+    rebuilt = m.clean_sales(candidates).filter(F.col("purchase_date").isin(days))
+    (rebuilt.hint("rebalance", "purchase_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_date").parquet(silver_root))
+    return [d.isoformat() for d in days]
+
+
+def sales_silver_incremental(spark: SparkSession, tables_dir: str, new_folder_count: int = 3) -> DataFrame:
+    """Silver built from all but the newest landing folders, then brought up to date day by day.
+
+    The result equals a full rebuild of silver, while the update rewrites only the purchase
+    days that the newest folders touch.
+    """
+    raw = read_table(spark, tables_dir, "purchases_raw")
+    root = f"{new_work_dir(spark, 'sales_silver_incremental')}/sales_silver"
+    folders = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+    new = folders[-new_folder_count:] if new_folder_count else []
+    older = raw.filter(~F.col("file_date").isin(new)) if new else raw
+    replace_parquet(m.clean_sales(older), root, "sales silver", partition_by=["purchase_date"])
+    rebuild_sales_days(spark, raw, root, new)
+    return read_sales_silver(spark, root)
+
+
+SALES_SILVER_INCREMENTAL_SQL = f"WITH {SALES_SILVER_CTE} SELECT client_id, purchase_date, product_name, price FROM sales_silver"
+
+
 def lake_catalog_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the silver sales folders as an external table, recover partitions, count rows per day."""
     root = f"{new_work_dir(spark, 'lake_catalog')}/sales_silver"

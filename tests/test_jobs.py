@@ -254,3 +254,18 @@ def test_nutrient_facts_from_json_documents(spark, sf0001, tmp_path):
     (tmp_path / "one.json").write_text(json.dumps(doc, indent=2), encoding="utf-8")
     rows = nutrients.facts(nutrients.read_documents(spark, str(tmp_path), fmt="json")).collect()
     assert len(rows) == 1 and rows[0].nutrientLevel == "Medium" and rows[0].publicationYear == 2020
+
+
+def test_day_rebuild_with_bounded_delay_reads_only_nearby_folders(spark, sf001):
+    raw = read_table(spark, sf001, "purchases_raw")
+    delay = retail.late_arrivals_per_day(spark, sf001).agg(F.max("max_delay_days")).first()[0]
+    folders = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+    root = f"{new_work_dir(spark, 'rebuild_test')}/silver"
+    from strata.sinks.files import replace_parquet
+
+    replace_parquet(m.clean_sales(raw.filter(~F.col("file_date").isin(folders[-2:]))), root, "s", partition_by=["purchase_date"])
+    days = lake.rebuild_sales_days(spark, raw, root, folders[-2:], max_delay_days=delay)
+    assert days
+    got = {r.purchase_date: r.rows for r in lake.rows_per_day(lake.read_sales_silver(spark, root)).collect()}
+    want = {r.purchase_date: r.rows for r in lake.rows_per_day(m.clean_sales(raw)).collect()}
+    assert got == want

@@ -30,7 +30,8 @@ CASES = [
         "feature_mart", "measurement_species_profile", "measurement_top_petal_lengths",
     ]),
     ("strata.plans.loads", ["load_listings_max_errors", "load_ticket_sales"]),
-    ("strata.plans.lake", ["gold_constraint_check", "sales_day_replace", "lake_catalog_partitions", "profiles_schema_merge"]),
+    ("strata.plans.lake", ["gold_constraint_check", "sales_day_replace", "lake_catalog_partitions", "profiles_schema_merge",
+                           "sales_silver_incremental"]),
 ]
 PARAMS = [(mod, name) for mod, names in CASES for name in names]
 # Queries built on the gold table: the odd tables hold e-mails shared by different profiles,
