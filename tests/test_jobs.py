@@ -36,6 +36,7 @@ def test_gold_merge_from_empty_and_rerun(spark, sf001):
 
 
 def test_gold_check_rejects_repeated_keys(spark):
+    # Made-up customers and e-mail addresses for the test.
     source = spark.createDataFrame(
         [(1, "a@x"), (1, "b@x")], "client_id int, email string"
     )
@@ -124,6 +125,7 @@ def test_json_days_replace_and_fail(spark):
 
 
 def test_paged_api_stops_and_fails(tmp_path, monkeypatch):
+    # Made-up API pages and a made-up token for the test.
     day = tmp_path / "date=2022-08-09"
     for page, records in [(1, [{"client": "a", "purchase_date": "2022-08-09", "product": "TV", "price": 3}]), (2, [])]:
         folder = day / f"page={page}"

@@ -41,6 +41,7 @@ def test_upsert_semantics(spark):
 
 
 def test_enrichment_fails_on_two_profiles(spark):
+    # Made-up customers and profiles for the test.
     customers = spark.createDataFrame(
         [(1, None, None, "A@x", None, None)],
         "client_id int, first_name string, last_name string, email string, registration_date date, state string",
