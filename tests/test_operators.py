@@ -194,3 +194,20 @@ def test_latest_per_key_with_a_hot_key(spark):
     got = {r.k: (r.d, r.v) for r in latest_per_key(df, "k", "d", ["v"]).collect()}
     best = max((r for r in rows if r[0] == 7), key=lambda r: (r[1], r[2]))
     assert got == {7: (best[1], best[2]), 8: (None, "x")}
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    target=st.dictionaries(st.integers(0, 8), st.one_of(st.none(), st.sampled_from(["a", "b"])), max_size=6),
+    source=st.dictionaries(st.integers(0, 8), st.one_of(st.none(), st.sampled_from(["a", "c"])), max_size=6),
+)
+def test_upsert_matches_dictionary_semantics(spark, target, source):
+    t1, t2 = dt.datetime(2022, 1, 1), dt.datetime(2022, 3, 1)
+    tdf = spark.createDataFrame([(k, v, t1, t1) for k, v in target.items()],
+                                "k int, v string, created_at timestamp, updated_at timestamp")
+    sdf = spark.createDataFrame([(k, v) for k, v in source.items()], "k int, v string")
+    got = {r.k: (r.v, r.created_at, r.updated_at) for r in upsert(tdf, sdf, "k", ["v"], t2).collect()}
+    want = {k: (v, t1, t1) for k, v in target.items()}
+    for k, v in source.items():
+        want[k] = (v, t1 if k in target else t2, t2)
+    assert got == want
