@@ -32,18 +32,28 @@ def raw_sales_stream(spark: SparkSession, landing_root: str, max_files_per_trigg
     return reader.csv(landing_root)
 
 
-def run_sales_silver_stream(spark: SparkSession, landing_root: str, silver_path: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> None:
-    """Process every file that has arrived, then stop (``availableNow``); restartable from ``checkpoint``."""
+def start_sales_silver_stream(spark: SparkSession, landing_root: str, silver_path: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None, processing_time: str | None = None):
+    """Start the cleaning stream and return its handle.
+
+    With ``processing_time`` it keeps polling for new folders at that interval until
+    stopped; otherwise it processes what has arrived and stops (``availableNow``).
+    """
     cleaned = m.clean_sales(raw_sales_stream(spark, landing_root, max_files_per_trigger))
-    query = (
+    writer = (
         cleaned.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("purchase_date")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(silver_path)
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start(silver_path)
+
+
+def run_sales_silver_stream(spark: SparkSession, landing_root: str, silver_path: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Process every file that has arrived, then stop (``availableNow``); restartable from ``checkpoint``."""
+    query = start_sales_silver_stream(spark, landing_root, silver_path, checkpoint, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

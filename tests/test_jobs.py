@@ -271,3 +271,27 @@ def test_day_rebuild_with_bounded_delay_reads_only_nearby_folders(spark, sf001):
     got = {r.purchase_date: r.rows for r in lake.rows_per_day(lake.read_sales_silver(spark, root)).collect()}
     want = {r.purchase_date: r.rows for r in lake.rows_per_day(m.clean_sales(raw)).collect()}
     assert got == want
+
+
+def test_sales_stream_stopped_mid_way_then_restarted(spark, sf0001):
+    import time
+
+    from strata.plans.lake import read_sales_silver
+    from strata.streaming.sales_stream import run_sales_silver_stream, start_sales_silver_stream
+
+    work = new_work_dir(spark, "stream_stop_test")
+    raw = read_table(spark, sf0001, "purchases_raw")
+    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).partitionBy("file_date").csv(f"{work}/landing")
+    query = start_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint",
+                                      max_files_per_trigger=2, processing_time="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and len(query.recentProgress) < 2:
+        time.sleep(0.5)
+    query.stop()
+    partial = read_sales_silver(spark, f"{work}/silver").count()
+    run_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint")
+    final = read_sales_silver(spark, f"{work}/silver")
+    expected = m.clean_sales(raw)
+    assert 0 < partial < expected.count()
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
