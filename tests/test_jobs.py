@@ -295,3 +295,48 @@ def test_sales_stream_stopped_mid_way_then_restarted(spark, sf0001):
     expected = m.clean_sales(raw)
     assert 0 < partial < expected.count()
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+def _brute_force_padded(rows):
+    """Padded-load verdicts computed in plain Python from (file_name, line_no, line) rows."""
+    import re
+    from datetime import datetime
+
+    def ok(name, value):
+        n = name.lower()
+        if n.endswith("id") or n in loads.PADDED_BIGINT_NAMES:
+            return re.fullmatch(r"[+-]?[0-9]+", value) is not None and -2**63 <= int(value) < 2**63
+        if n == "caldate":
+            try:
+                return re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value) and datetime.strptime(value, "%Y-%m-%d")
+            except ValueError:
+                return False
+        if n == "starttime":
+            try:
+                return re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", value) and \
+                    datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                return False
+        if n == "holiday":
+            return value.strip().lower() in {"t", "true", "y", "yes", "1", "f", "false", "n", "no", "0"}
+        return True
+
+    files = {}
+    for f, no, line in rows:
+        if any(f.startswith(p) for p in loads.PADDED_TABLES):
+            files.setdefault(f, {})[no] = line
+    out = {}
+    for f, lines in files.items():
+        header = lines[1].split("|")
+        body = [lines[k].split("|") for k in sorted(lines) if k > 1]
+        failed = any(len(p) > len(header) or any(v != "" and not ok(h, v) for h, v in zip(header, p)) for p in body)
+        padded = sum(1 for p in body if len(p) < len(header))
+        out[f] = (0 if failed else len(body), padded, "failed" if failed else "loaded")
+    return out
+
+
+def test_padded_loads_match_brute_force(spark, sf001, odd):
+    for tables in (sf001, odd):
+        rows = [tuple(r) for r in read_table(spark, tables, "load_lines").select("file_name", "line_no", "line").collect()]
+        got = {r.file_name: (r.rows_loaded, r.rows_padded, r.status) for r in loads.load_pad_files(spark, tables).collect()}
+        assert got == _brute_force_padded(rows)
