@@ -340,3 +340,20 @@ def test_padded_loads_match_brute_force(spark, sf001, odd):
         rows = [tuple(r) for r in read_table(spark, tables, "load_lines").select("file_name", "line_no", "line").collect()]
         got = {r.file_name: (r.rows_loaded, r.rows_padded, r.status) for r in loads.load_pad_files(spark, tables).collect()}
         assert got == _brute_force_padded(rows)
+
+
+def test_topic_decoding_restarts_without_loss_or_repeats(spark, sf0001):
+    from strata.streaming.topic import read_record_files, run_decoder
+
+    work = new_work_dir(spark, "topic_test")
+    lines = read_table(spark, sf0001, "load_lines")
+    records = lines.select(F.encode("file_name", "UTF-8").alias("key"), F.encode("line", "UTF-8").alias("value"))
+    # Two deliveries (files named before and after 'l') into one topic folder, decoded after each.
+    records.filter(F.col("k") < "l").drop("line_no", "k").write.mode("append").parquet(f"{work}/topic")
+    run_decoder(read_record_files(spark, f"{work}/topic", max_files_per_trigger=1), f"{work}/out", f"{work}/cp")
+    records.filter(F.col("k") >= "l").drop("line_no", "k").write.mode("append").parquet(f"{work}/topic")
+    run_decoder(read_record_files(spark, f"{work}/topic", max_files_per_trigger=1), f"{work}/out", f"{work}/cp")
+    run_decoder(read_record_files(spark, f"{work}/topic"), f"{work}/out", f"{work}/cp")
+    got = spark.read.parquet(f"{work}/out")
+    want = lines.select(F.col("file_name").alias("key"), F.col("line").alias("value"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
