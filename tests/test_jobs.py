@@ -347,11 +347,12 @@ def test_topic_decoding_restarts_without_loss_or_repeats(spark, sf0001):
 
     work = new_work_dir(spark, "topic_test")
     lines = read_table(spark, sf0001, "load_lines")
-    records = lines.select(F.encode("file_name", "UTF-8").alias("key"), F.encode("line", "UTF-8").alias("value"))
+    records = lines.select("file_name", F.encode("file_name", "UTF-8").alias("key"), F.encode("line", "UTF-8").alias("value"))
     # Two deliveries (files named before and after 'l') into one topic folder, decoded after each.
-    records.filter(F.col("k") < "l").drop("line_no", "k").write.mode("append").parquet(f"{work}/topic")
+    early = F.col("file_name") < "l"
+    records.filter(early).drop("file_name").repartition(3).write.mode("append").parquet(f"{work}/topic")
     run_decoder(read_record_files(spark, f"{work}/topic", max_files_per_trigger=1), f"{work}/out", f"{work}/cp")
-    records.filter(F.col("k") >= "l").drop("line_no", "k").write.mode("append").parquet(f"{work}/topic")
+    records.filter(~early).drop("file_name").repartition(3).write.mode("append").parquet(f"{work}/topic")
     run_decoder(read_record_files(spark, f"{work}/topic", max_files_per_trigger=1), f"{work}/out", f"{work}/cp")
     run_decoder(read_record_files(spark, f"{work}/topic"), f"{work}/out", f"{work}/cp")
     got = spark.read.parquet(f"{work}/out")
