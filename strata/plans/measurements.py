@@ -79,8 +79,9 @@ def top_distinct_values(df: DataFrame, group: str, column: str, n: int) -> DataF
     """Rows whose ``column`` is among the ``n`` largest distinct values of their ``group``.
 
     The ranking runs over the distinct (group, value) pairs - one row per value, not per
-    input row - and the chosen values are joined back, so a large group never lands whole
-    in one task.
+    input row - and Spark keeps only each group's top ``n`` values in every map task before
+    the shuffle (a partial window group limit), so a large group never lands whole in one
+    task; the chosen values are joined back.
     """
     values = df.filter(F.col(column).isNotNull()).select(group, column).distinct()
     ranked = values.withColumn(

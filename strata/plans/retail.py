@@ -131,7 +131,8 @@ def most_bought_per_state(sales: DataFrame, gold: DataFrame) -> DataFrame:
         gold.filter(F.col("state").isNotNull()).select("client_id", "state"), "client_id"
     )
     counts = joined.groupBy("state", "product_name").agg(F.sum("n").alias("purchases"))
-    # One row per (state, product) remains, so the per-state window holds products, not sales.
+    # One row per (state, product) remains, and the rank filter lets Spark keep only each
+    # state's best products in every map task before the shuffle.
     by_state = Window.partitionBy("state").orderBy(F.desc("purchases"))
     return counts.withColumn("_rank", F.rank().over(by_state)).filter(F.col("_rank") == 1).select(
         "state", "product_name", "purchases"

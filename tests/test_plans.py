@@ -67,3 +67,11 @@ def test_checked_broadcast(spark):
         assert "BroadcastHashJoin" not in plan_of(big.join(broadcast_if_small(small, 5), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_per_group_ranks_are_limited_before_the_shuffle(spark, sf0001):
+    from strata.plans import measurements
+
+    for df in (measurements.measurement_top_petal_lengths(spark, sf0001), retail.top_products_per_state(spark, sf0001)):
+        plan = plan_of(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
