@@ -1 +1 @@
-"""operators of strata."""
+"""Reusable DataFrame-to-DataFrame building blocks shared by the jobs."""

@@ -1 +1 @@
-"""sinks of strata."""
+"""Writers that replace whole datasets or single days and count what they wrote."""

@@ -1 +1 @@
-"""sources of strata."""
+"""Readers beyond ``spark.read``: JDBC range and query reads, the paged sales API, text lines with a header flag."""

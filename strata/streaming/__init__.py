@@ -1 +1 @@
-"""streaming of strata."""
+"""Structured Streaming jobs with checkpoints: silver cleaning of arriving files and topic decoding."""
