@@ -22,6 +22,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +57,23 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
             if k > 1:
                 cuts = F.array(*[F.lit(i / k) for i in range(1, k)])
                 row = counts.filter(F.col("c") == c).agg(F.percentile_approx("v", cuts, accuracy).alias("e")).first()
-                edges[c] = sorted(set(row["e"]))
-        bucket = F.lit(0)
-        for c, e in edges.items():
-            bucket = F.when(F.col("c") == c, F.size(F.filter(F.array(*[F.lit(x) for x in e]), lambda b: b < F.col("v")))).otherwise(bucket)
-        placed = counts.withColumn("b", bucket)
+                # Cut points must be finite and strictly increasing.
+                edges[c] = sorted({e for e in row["e"] or [] if e is not None and math.isfinite(e)})
+        # Ranges are found by binary search over the cut points (MLlib's Bucketizer), so a
+        # column cut into many ranges costs log(ranges) comparisons per distinct value.
+        parts = []
+        for c in shape:
+            rows = counts.filter(F.col("c") == c)
+            if c in edges and edges[c]:
+                splits = [float("-inf"), *edges[c], float("inf")]
+                bucketizer = Bucketizer(splits=splits, inputCol="v", outputCol="_b", handleInvalid="keep")
+                rows = bucketizer.transform(rows).withColumn("b", F.col("_b").cast("int")).drop("_b")
+            else:
+                rows = rows.withColumn("b", F.lit(0))
+            parts.append(rows)
+        placed = parts[0]
+        for extra in parts[1:]:
+            placed = placed.unionByName(extra)
         sizes = {}
         for r in placed.groupBy("c", "b").agg(F.sum("n").alias("n")).collect():
             sizes.setdefault(r["c"], {})[r["b"]] = r["n"]

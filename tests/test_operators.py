@@ -211,3 +211,18 @@ def test_upsert_matches_dictionary_semantics(spark, target, source):
     for k, v in source.items():
         want[k] = (v, t1 if k in target else t2, t2)
     assert got == want
+
+
+def test_exact_percentiles_with_infinities_and_many_ranges(spark):
+    from strata.operators.quantiles import exact_percentiles
+
+    values = [float(i) for i in range(200)] + [float("inf"), float("-inf"), float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.1, 0.5, 0.99, 1.0]
+    got = exact_percentiles(df, ["x"], probs, values_per_task=7, accuracy=1000)["x"]
+    s = sorted(values)
+    for p, g in zip(probs, got):
+        pos = (len(s) - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        want = s[lo] if lo == hi else (hi - pos) * s[lo] + (pos - lo) * s[hi]
+        assert g == want or math.isclose(g, want), (p, g, want)
