@@ -100,13 +100,23 @@ def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime
     )
     importances, top5 = importance_frames(spark, ranked)
     logs = log_root or f"{shared_root(spark)}/strata/model_logs"
-    metrics.write.mode("append").parquet(f"{logs}/model_metrics")
-    importances.withColumn("run_timestamp", F.lit(now).cast("timestamp")).write.mode("append").parquet(
-        f"{logs}/feature_importance"
-    )
+    append_run(metrics, f"{logs}/model_metrics", now)
+    append_run(importances.withColumn("run_timestamp", F.lit(now).cast("timestamp")), f"{logs}/feature_importance", now)
     return metrics, importances, top5
 
 
+def append_run(rows: DataFrame, log_path: str, now: datetime) -> None:
+    """Add one run's rows to a log dataset, creating it if absent.
+
+    Each run owns the partition ``run_id=<run time>`` and only that partition is written
+    (dynamic overwrite), so earlier runs' rows never change and a retried run replaces its
+    own rows instead of adding them twice.
+    """
+    run_id = now.strftime("%Y%m%dT%H%M%S%f")
+    (rows.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_path))
+
+
 def forest_train_report(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Accuracies of the full and the top-5 feature forest, logged for this run."""
     clock = (now or datetime.now(timezone.utc)).replace(tzinfo=None)

@@ -358,3 +358,16 @@ def test_topic_decoding_restarts_without_loss_or_repeats(spark, sf0001):
     got = spark.read.parquet(f"{work}/out")
     want = lines.select(F.col("file_name").alias("key"), F.col("line").alias("value"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_run_logs_append_and_replace_their_own_run(spark):
+    from strata.plans.training import append_run
+
+    log = f"{new_work_dir(spark, 'log_test')}/metrics"
+    # Made-up metric rows for the test.
+    rows = spark.createDataFrame([("full_model", 0.9)], "model_type string, test_accuracy double")
+    append_run(rows, log, T1)
+    append_run(rows, log, T1 + dt.timedelta(days=1))
+    append_run(rows, log, T1 + dt.timedelta(days=1))
+    got = spark.read.parquet(log)
+    assert got.count() == 2 and got.select("run_id").distinct().count() == 2
