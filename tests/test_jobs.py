@@ -371,3 +371,18 @@ def test_run_logs_append_and_replace_their_own_run(spark):
     append_run(rows, log, T1 + dt.timedelta(days=1))
     got = spark.read.parquet(log)
     assert got.count() == 2 and got.select("run_id").distinct().count() == 2
+
+
+def test_ingest_days_lands_empty_days_too(spark, tmp_path):
+    # A made-up mirror of the paged API: one day with two pages, one day without pages.
+    for page, n in [(1, 3), (2, 2)]:
+        folder = tmp_path / "api" / "date=2022-08-09" / f"page={page}"
+        folder.mkdir(parents=True)
+        lines = [json.dumps({"client": f"c{page}{i}", "purchase_date": "2022-08-09", "product": "TV", "price": i})
+                 for i in range(n)]
+        (folder / "part-0.json").write_text("\n".join(lines), encoding="utf-8")
+    raw_root = new_work_dir(spark, "ingest_test")
+    out = ingestion.ingest_days(spark, f"file://{tmp_path}/api", ["2022-08-09", "2022-08-10"], "made-up-token", raw_root)
+    assert {r.purchase_date: r.records for r in out.collect()} == {"2022-08-09": 5, "2022-08-10": 0}
+    assert ingestion.read_json_days(spark, raw_root, ["2022-08-10"]).count() == 0
+    assert ingestion.read_json_days(spark, raw_root, ["2022-08-09"]).count() == 5
