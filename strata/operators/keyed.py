@@ -31,10 +31,29 @@ def multiset_counts(df: DataFrame, group: Sequence[str], cols: Sequence[str]) ->
     return df.groupBy(*group, *cols).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def expand_copies(df: DataFrame, copies: Column | str) -> DataFrame:
-    """Repeat each row ``copies`` times (0 or less drops it)."""
-    n = F.col(copies) if isinstance(copies, str) else copies
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.greatest(n.cast("int"), F.lit(0))))).drop("_copy")
+def expand_copies(df: DataFrame, copies: Column | str, block: int = 10_000) -> DataFrame:
+    """Repeat each row ``copies`` times (0 or less drops it).
+
+    A row repeated many times is expanded in blocks of at most ``block`` copies, and the
+    blocks of such rows are spread over the cluster before they are expanded, so a group of
+    identical rows that holds a large share of the data is neither one huge array nor the
+    output of a single task.
+    """
+    n = (F.col(copies) if isinstance(copies, str) else copies).cast("long")
+    marked = df.withColumn("_n", F.greatest(n, F.lit(0))).filter(F.col("_n") > 0)
+    few = marked.filter(F.col("_n") <= block).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
+    )
+    many = (
+        marked.filter(F.col("_n") > block)
+        .withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_n") - 1) / block).cast("long"))))
+        .repartition(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.col("_blk")))
+        .withColumn("_copy", F.explode(F.array_repeat(
+            F.lit(1), F.least(F.lit(block).cast("long"), F.col("_n") - F.col("_blk") * block).cast("int")
+        )))
+        .drop("_blk")
+    )
+    return few.unionByName(many).drop("_n", "_copy")
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import features as fx
+from strata.operators.joins import broadcast_if_small
 from strata.operators.sampling import key_uniform, sample_by_key, sample_strata_by_key, split_index
 from strata.operators.stats import describe, pairwise_corr_cov
 from strata.session import new_work_dir, read_table
@@ -19,6 +20,8 @@ MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 LABEL = "species"
 KEY = "sample_id"
 SEED = 42
+# Largest small side (rows) broadcast to measurement rows after a count.
+MAX_BROADCAST_ROWS = 1_000_000
 SEED_DDL = "sample_id BIGINT, sepal_length DOUBLE, sepal_width DOUBLE, petal_length DOUBLE, petal_width DOUBLE, species STRING"
 
 
@@ -75,19 +78,25 @@ def measurement_species_profile(spark: SparkSession, tables_dir: str) -> DataFra
     return species_profile(_m(spark, tables_dir))
 
 
-def top_distinct_values(df: DataFrame, group: str, column: str, n: int) -> DataFrame:
-    """Rows whose ``column`` is among the ``n`` largest distinct values of their ``group``.
+def ranked_distinct_values(df: DataFrame, group: str, column: str, n: int) -> DataFrame:
+    """The ``n`` largest distinct values of ``column`` per ``group``, with their dense rank.
 
     The ranking runs over the distinct (group, value) pairs - one row per value, not per
     input row - and Spark keeps only each group's top ``n`` values in every map task before
-    the shuffle (a partial window group limit), so a large group never lands whole in one
-    task; the chosen values are joined back.
+    the shuffle (a partial window group limit), so a large group never lands whole in one task.
     """
     values = df.filter(F.col(column).isNotNull()).select(group, column).distinct()
-    ranked = values.withColumn(
+    return values.withColumn(
         "_rank", F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(column)))
     ).filter(F.col("_rank") <= n)
-    keep = ranked.select(F.col(group).alias("_g"), F.col(column).alias("_v"), "_rank")
+
+
+def top_distinct_values(df: DataFrame, group: str, column: str, n: int) -> DataFrame:
+    """Rows whose ``column`` is among the ``n`` largest distinct values of their ``group``."""
+    ranked = ranked_distinct_values(df, group, column, n)
+    # At most n values per group: broadcast after a row-count check, so a value shared by a
+    # large share of the rows is never shuffled into one join partition.
+    keep = broadcast_if_small(ranked.select(F.col(group).alias("_g"), F.col(column).alias("_v"), "_rank"), MAX_BROADCAST_ROWS)
     joined = df.join(keep, df[group].eqNullSafe(keep["_g"]) & (df[column] == keep["_v"]))
     return joined.select(*df.columns, F.col("_rank").cast("int").alias("value_rank"))
 

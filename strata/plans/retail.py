@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import parse_date_loose
+from strata.operators.joins import broadcast_if_small
 from strata.operators.keyed import duplicate_rows, expand_copies
 from strata.plans import retail_model as m
 from strata.plans.retail_sql import GOLD_CTE, SALES_SILVER_CTE
 from strata.session import read_table
 
 
+# Largest number of dumps whose neighbour dates are broadcast to the dump rows.
+MAX_BROADCAST_DUMPS = 1_000_000
+
+
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.clean_sales(read_table(spark, tables_dir, "purchases_raw"))
 
@@ -292,6 +297,9 @@ def dump_changes(dumps: DataFrame, date_col: str, columns: list[str]) -> DataFra
         F.lag(date_col).over(order).alias("_prev"),
         F.lead(date_col).over(order).alias("_next"),
     )
+    # One row per dump: broadcast after a row-count check, so a dump holding most rows is
+    # never shuffled into one join partition.
+    neighbours = broadcast_if_small(neighbours, MAX_BROADCAST_DUMPS)
     placed = counts.join(neighbours, counts[date_col] == neighbours["_d"])
     own = placed.filter(F.col("_prev").isNotNull()).select(date_col, *columns, "_k")
     carried = placed.filter(F.col("_next").isNotNull()).select(

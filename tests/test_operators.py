@@ -226,3 +226,13 @@ def test_exact_percentiles_with_infinities_and_many_ranges(spark):
         lo, hi = math.floor(pos), math.ceil(pos)
         want = s[lo] if lo == hi else (hi - pos) * s[lo] + (pos - lo) * s[hi]
         assert g == want or math.isclose(g, want), (p, g, want)
+
+
+def test_expand_copies_splits_large_groups(spark):
+    from strata.operators.keyed import expand_copies
+
+    df = spark.createDataFrame([("hot", 25_000), ("one", 1), ("none", 0), ("neg", -3), ("edge", 10)],
+                               "k string, n long")
+    got = {r.k: r["count"] for r in expand_copies(df, "n", block=10).groupBy("k").count().collect()}
+    assert got == {"hot": 25_000, "one": 1, "edge": 10}
+    assert expand_copies(df, "n", block=10).columns == ["k", "n"]

@@ -72,6 +72,7 @@ def test_checked_broadcast(spark):
 def test_per_group_ranks_are_limited_before_the_shuffle(spark, sf0001):
     from strata.plans import measurements
 
-    for df in (measurements.measurement_top_petal_lengths(spark, sf0001), retail.top_products_per_state(spark, sf0001)):
+    petals = measurements.ranked_distinct_values(read_table(spark, sf0001, "measurements"), "species", "petal_length", 3)
+    for df in (petals, retail.top_products_per_state(spark, sf0001)):
         plan = plan_of(df)
         assert "WindowGroupLimit" in plan and "Partial" in plan
