@@ -100,7 +100,9 @@ def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: st
     parsed, reports = [], []
     for prefix, header in groups:
         fields = [padded_field(name) for name in header.split(sep)]
-        files = headers.filter((F.col("kind") == prefix) & (F.col("header") == header)).select("file_name")
+        files = broadcast_if_small(
+            headers.filter((F.col("kind") == prefix) & (F.col("header") == header)).select("file_name"), MAX_BROADCAST_FILES
+        )
         records = parse_records(_body(lines).join(files, "file_name", "left_semi"), sep, fields)
         parsed.append((records, fields, PADDED_TABLES[prefix]))
         reports.append(padded_load_verdicts(records, len(fields)))
