@@ -18,12 +18,8 @@ from strata.operators.delimited import (
     padded_load_verdicts,
     parse_records,
 )
-from strata.operators.joins import broadcast_if_small
 from strata.session import new_work_dir, read_table
 
-# Largest number of accepted files whose names are broadcast to their records.
-MAX_BROADCAST_FILES = 1_000_000
-
 # File-name prefix of each padded load and the table its rows go to.
 PADDED_TABLES = {
     "venue_pipe": "venue",
@@ -75,10 +71,13 @@ def _body(lines: DataFrame) -> DataFrame:
     return lines.filter(~_is_header(lines))
 
 
-def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path: str, good=None) -> None:
-    # One row per file: broadcast after a row-count check.
-    accepted = broadcast_if_small(verdicts.filter(F.col("status") == "loaded").select("file_name"), MAX_BROADCAST_FILES)
-    rows = records.join(accepted, "file_name", "left_semi")
+def _accepted_files(verdicts: DataFrame) -> list[str]:
+    """Names of the files whose load is accepted (one verdict row per file; file names only)."""
+    return [r[0] for r in verdicts.filter(F.col("status") == "loaded").select("file_name").collect()]
+
+
+def _append_accepted(records: DataFrame, accepted: list[str], fields, table_path: str, good=None) -> None:
+    rows = records.filter(F.col("file_name").isin(accepted))
     if good is not None:
         rows = rows.filter(good)
     rows.select(*[f.name for f in fields]).write.mode("append").parquet(table_path)
@@ -87,23 +86,21 @@ def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path
 def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: str = "|") -> DataFrame:
     """Load every padded file kind; short records are padded, a long or mistyped one fails its file.
 
-    Headers of all files are read in one small query (one row per file); verdicts of all
-    kinds are computed together and materialised once, before any table is appended to.
+    Headers of all files are read in one small query (one row per file, so the driver sees
+    file names and headers only); verdicts of all kinds are computed together and
+    materialised once, before any table is appended to.
     """
     kind = F.lit(None).cast("string")
     for prefix in reversed(list(PADDED_TABLES)):
         kind = F.when(F.col("file_name").startswith(prefix), F.lit(prefix)).otherwise(kind)
     headers = lines.filter(_is_header(lines)).select("file_name", kind.alias("kind"), F.col("line").alias("header"))
-    headers = headers.filter(F.col("kind").isNotNull())
-    # One row per distinct (kind, header): files of a kind normally share their header.
-    groups = [(r.kind, r.header) for r in headers.select("kind", "header").distinct().orderBy("kind", "header").collect()]
+    groups: dict[tuple[str, str], list[str]] = {}
+    for r in headers.filter(F.col("kind").isNotNull()).collect():
+        groups.setdefault((r.kind, r.header), []).append(r.file_name)
     parsed, reports = [], []
-    for prefix, header in groups:
+    for (prefix, header), files in sorted(groups.items()):
         fields = [padded_field(name) for name in header.split(sep)]
-        files = broadcast_if_small(
-            headers.filter((F.col("kind") == prefix) & (F.col("header") == header)).select("file_name"), MAX_BROADCAST_FILES
-        )
-        records = parse_records(_body(lines).join(files, "file_name", "left_semi"), sep, fields)
+        records = parse_records(_body(lines).filter(F.col("file_name").isin(files)), sep, fields)
         parsed.append((records, fields, PADDED_TABLES[prefix]))
         reports.append(padded_load_verdicts(records, len(fields)))
     if not reports:
@@ -112,8 +109,9 @@ def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: st
     for r in reports[1:]:
         verdicts = verdicts.unionByName(r)
     verdicts = verdicts.checkpoint()
+    accepted = _accepted_files(verdicts)
     for records, fields, table in parsed:
-        _append_accepted(records, verdicts, fields, f"{tables_root}/{table}")
+        _append_accepted(records, accepted, fields, f"{tables_root}/{table}")
     return verdicts
 
 
@@ -122,7 +120,7 @@ def load_with_budget(lines: DataFrame, prefix: str, sep: str, fields, max_errors
     """Load files of one kind, skipping bad records unless a file reaches ``max_errors`` of them."""
     records = parse_records(_body(_files_with_prefix(lines, prefix)), sep, fields)
     verdicts = budget_load_verdicts(records, len(fields), max_errors, extra).checkpoint()
-    _append_accepted(records, verdicts, fields, table_path, good=~is_bad_record(len(fields)))
+    _append_accepted(records, _accepted_files(verdicts), fields, table_path, good=~is_bad_record(len(fields)))
     return verdicts
 
 
