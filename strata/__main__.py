@@ -18,12 +18,24 @@ from strata.plans import lake, loads, measurements, nutrients, rental, retail, t
 JOB_MODULES = [retail, lake, nutrients, rental, text_reports, measurements, loads, training]
 
 
-def find_job(name: str):
+def job_names() -> list[str]:
+    """Functions of ``(spark, tables_dir)`` offered by the job modules."""
+    names = []
     for module in JOB_MODULES:
-        job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
-            return job
-    raise SystemExit(f"unknown job {name!r}")
+        for name, obj in vars(module).items():
+            code = getattr(obj, "__code__", None)
+            if (callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == module.__name__
+                    and code is not None and code.co_varnames[:2] == ("spark", "tables_dir")):
+                names.append(name)
+    return sorted(names)
+
+
+def find_job(name: str):
+    if name in job_names():
+        for module in JOB_MODULES:
+            if hasattr(module, name):
+                return getattr(module, name)
+    raise SystemExit(f"unknown job {name!r}; jobs: {', '.join(job_names())}")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,8 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
+    job = find_job(args.job)
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.tables)
+    result = job(spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
