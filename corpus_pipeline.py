@@ -58,9 +58,9 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     least = rates.agg(F.percentile_approx("rate", 0.05)).first()[0] or 1.0
     copies = F.greatest(F.lit(1), F.floor(F.col("rate") / max(least, 0.1) + F.pmod("key", F.lit(9973)) / 9973).cast("int"))
     repeated = rates.select("key", copies.alias("copies")).where("copies > 1")
-    joined = docs.withColumn("key", name).join(repeated, "key", "left")
+    joined = docs.select(F.struct(*docs.columns).alias("row"), name.alias("key")).join(repeated, "key", "left")
     every = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy")
-    return joined.select(*docs.columns, every).drop("copy")
+    return joined.select("row", every).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
