@@ -11,11 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer with an optional fraction that is cut off: ' 12.7 ' -> 12, '123.0' -> 123.
-_INT_WITH_FRACTION = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+_INT_WITH_FRACTION = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+# Text without control characters or spaces, which a cast would trim away.
+_SOLID = r"^[^\x00-\x20]*\z"
 # Year-month-day with one- or two-digit month and day.
-_LOOSE_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_LOOSE_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Year-month-day with exactly two-digit month and day.
-_STRICT_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_STRICT_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +54,7 @@ def parse_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     too large for the precision -> NULL.
     """
     cleaned = F.replace(trim_spaces(c), F.lit("$"), F.lit(""))
-    return _try_cast(cleaned, f"decimal({precision},{scale})")
+    return F.when(cleaned.rlike(_SOLID), _try_cast(cleaned, f"decimal({precision},{scale})"))
 
 
 def parse_date_loose(c: Column | str) -> Column:

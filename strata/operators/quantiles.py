@@ -128,6 +128,6 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
         values = []
         for pos, lo, hi in plan[c]:
             vlo, vhi = picked[(c, lo)], picked[(c, hi)]
-            values.append(vlo if lo == hi else (hi - pos) * vlo + (pos - lo) * vhi)
+            values.append(vlo if vlo == vhi else (hi - pos) * vlo + (pos - lo) * vhi)
         out[name] = values
     return out
