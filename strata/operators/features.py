@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.quantiles import exact_percentiles
@@ -25,7 +25,6 @@ from strata.operators.quantiles import exact_percentiles
 QUANTILE_EDGES = [0.2, 0.4, 0.6, 0.8]
 QUARTILES = [0.25, 0.5, 0.75]
 UNIFORM_BINS = 5
-MAX_CATEGORIES = 1000
 
 
 @dataclass(frozen=True)
@@ -79,12 +78,9 @@ def fit_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False, acc
     return out
 
 
-def fit_categories(df: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list[str]:
-    """Distinct non-null values in alphabetical order; the list names output columns, so it is capped."""
-    values = df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).limit(limit + 1).collect()
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; too many to encode as columns")
-    return [r[0] for r in values]
+def fit_categories(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-null values in alphabetical order, each of which names an output column."""
+    return [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
 
 
 def _lit(v) -> Column:
@@ -151,14 +147,25 @@ def interactions(columns: Sequence[str]) -> list[Column]:
     return out
 
 
-def label_encoded(c: Column, categories: Sequence[str]) -> Column:
-    """Alphabetical index from 0 of a category; NULL for NULL or an unseen value."""
-    expr = None
-    for i, v in enumerate(categories):
-        expr = F.when(c == F.lit(v), F.lit(i)) if expr is None else expr.when(c == F.lit(v), F.lit(i))
-    return (expr if expr is not None else F.lit(None)).cast("int")
+def category_codes(df: DataFrame, column: str) -> DataFrame:
+    """Table (column, code) of the distinct non-null values with their alphabetical index from 0.
+
+    Only distinct values reach the ordering, and codes are joined to rows, so their number is not limited.
+    """
+    values = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    return values.select(column, (F.row_number().over(Window.orderBy(column)) - 1).cast("int").alias("code"))
 
 
 def one_hot(c: Column, name: str, categories: Sequence[str]) -> list[Column]:
-    """``is_<name>__<value>``: 1 when equal, else 0 (NULL too)."""
-    return [F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)).alias(f"is_{name}__{v}") for v in categories]
+    """``is_<name>__<value>``: 1 when equal, else 0 (NULL too).
+
+    Column names ignore case, so a value that differs from an earlier one in case only gets the suffix ``_2``,
+    ``_3`` and so on.
+    """
+    seen: dict[str, int] = {}
+    flags = []
+    for v in categories:
+        count = seen[v.lower()] = seen.get(v.lower(), 0) + 1
+        flag = F.coalesce((c == F.lit(v)).cast("int"), F.lit(0))
+        flags.append(flag.alias(f"is_{name}__{v}" + (f"_{count}" if count > 1 else "")))
+    return flags

@@ -177,14 +177,13 @@ def feature_columns(categories: list[str]) -> list[str]:
     return names
 
 
-LABEL_REVEALING = [LABEL, f"{LABEL}_label_encoded"]
+def build_mart(staged: DataFrame, stats_source: DataFrame | None = None, flags: bool = True) -> DataFrame:
+    """The mart from a staged measurement frame; statistics come from ``stats_source`` (default: itself).
 
-
-def build_mart(staged: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
-    """The mart from a staged measurement frame; statistics come from ``stats_source`` (default: itself)."""
+    Without ``flags`` the mart has the label code but no column per label value.
+    """
     source = staged if stats_source is None else stats_source
     stats = fx.fit_numeric(source, MEASURES)
-    categories = fx.fit_categories(source, LABEL)
     cols = [F.col(KEY), *[F.col(c) for c in MEASURES], F.col(LABEL)]
     for c in MEASURES:
         x, s = F.col(c), stats[c]
@@ -200,9 +199,10 @@ def build_mart(staged: DataFrame, stats_source: DataFrame | None = None) -> Data
     cols += [fx.binarized(F.col(c), stats[c]).alias(f"{c}_binarized") for c in MEASURES]
     cols += [fx.standardized(F.col(c), stats[c]).alias(f"{c}_standardized") for c in MEASURES]
     cols += fx.interactions(MEASURES)
-    cols.append(fx.label_encoded(F.col(LABEL), categories).alias(f"{LABEL}_label_encoded"))
-    cols += fx.one_hot(F.col(LABEL), LABEL, categories)
-    return staged.select(*cols)
+    cols.append(F.col("code").alias(f"{LABEL}_label_encoded"))
+    if flags:
+        cols += fx.one_hot(F.col(LABEL), LABEL, fx.fit_categories(source, LABEL))
+    return staged.join(fx.category_codes(source, LABEL), LABEL, "left").select(*cols)
 
 
 def stage(measurements: DataFrame) -> DataFrame:
