@@ -8,6 +8,7 @@ appended to log tables, never rewritten.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -59,7 +60,7 @@ def rank_importances(model, features: list[str]) -> list[tuple[str, float]]:
 
 def prepare(measurements: DataFrame) -> tuple[DataFrame, list[str]]:
     """The persisted training frame (mart rows with label and every feature) and the feature names."""
-    mart = meas.build_mart(meas.stage(measurements))
+    mart = meas.build_mart(meas.stage(measurements), flags=False)
     features = meas.feature_columns([])
     return training_frame(mart, features).persist(StorageLevel.MEMORY_AND_DISK), features
 
@@ -80,8 +81,13 @@ def full_model_importances(spark: SparkSession, measurements: DataFrame) -> tupl
     return importance_frames(spark, rank_importances(full, features))
 
 
-def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime, log_root: str | None = None):
-    """Fit the full and top-5 models; append logs; return (metrics, importances, top5) DataFrames."""
+def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime, log_root: str | None = None,
+                     run_id: str | None = None):
+    """Fit the full and top-5 models; append logs; return (metrics, importances, top5) DataFrames.
+
+    A retry that passes the ``run_id`` of the run it repeats replaces that run's log rows.
+    """
+    run_id = run_id or uuid.uuid4().hex
     data, features = prepare(measurements)
     train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
 
@@ -100,26 +106,25 @@ def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime
     )
     importances, top5 = importance_frames(spark, ranked)
     logs = log_root or f"{shared_root(spark)}/strata/model_logs"
-    append_run(metrics, f"{logs}/model_metrics", now)
-    append_run(importances.withColumn("run_timestamp", F.lit(now).cast("timestamp")), f"{logs}/feature_importance", now)
+    append_run(metrics, f"{logs}/model_metrics", run_id)
+    append_run(importances.withColumn("run_timestamp", F.lit(now).cast("timestamp")), f"{logs}/feature_importance", run_id)
     return metrics, importances, top5
 
 
-def append_run(rows: DataFrame, log_path: str, now: datetime) -> None:
+def append_run(rows: DataFrame, log_path: str, run_id: str) -> None:
     """Add one run's rows to a log dataset, creating it if absent.
 
-    Each run owns the partition ``run_id=<run time>`` and only that partition is written
+    Each run owns the partition ``run_id=<run_id>`` and only that partition is written
     (dynamic overwrite), so earlier runs' rows never change and a retried run replaces its
     own rows instead of adding them twice.
     """
-    run_id = now.strftime("%Y%m%dT%H%M%S%f")
     (rows.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_path))
 
 
 def forest_train_report(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Accuracies of the full and the top-5 feature forest, logged for this run."""
-    clock = (now or datetime.now(timezone.utc)).replace(tzinfo=None)
+    clock = now or datetime.now(timezone.utc)
     return train_and_report(spark, read_table(spark, tables_dir, "measurements"), clock)[0]
 
 
