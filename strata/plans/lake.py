@@ -18,6 +18,7 @@ from strata.plans import retail_model as m
 from strata.plans.retail_sql import GOLD_CTE, PROFILES_SILVER_CTE, SALES_SILVER_CTE
 from strata.session import new_work_dir, read_table
 from strata.sinks.files import replace_day, replace_parquet
+from strata.sources.text_files import CSV_TEXT
 
 log = logging.getLogger("strata")
 
@@ -32,14 +33,15 @@ def land_bronze(spark: SparkSession, landing_root: str, bronze_path: str, column
 
     ``recursiveFileLookup`` reads nested dated folders and turns partition discovery off, so
     the folder name never becomes a column.  Without a schema every column is a string;
-    names are looked up case-insensitively and written under their source spelling.
+    names are looked up case-insensitively and written under their source spelling.  Records
+    may span lines, quoted empty text stays empty, and a missing value or ``NULL_TEXT`` is
+    NULL.  A file whose header orders its columns differently fails the job instead of
+    landing values under the wrong name.
     """
     raw = (
         spark.read.option("header", True)
         .option("recursiveFileLookup", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
+        .options(**CSV_TEXT)
         .csv(landing_root)
     )
     replace_parquet(m.bronze(raw, columns), bronze_path, "bronze")
@@ -72,6 +74,8 @@ def build_profiles_silver(spark: SparkSession, json_path: str, silver_path: str,
     so the count observed while writing is both the raw and the silver row count.
     """
     raw = spark.read.option("samplingRatio", sampling_ratio).json(json_path)
+    absent = {c: F.lit(None).cast("string") for c in m.PROFILE_RAW_COLUMNS if c not in raw.columns}
+    raw = raw.withColumns(absent) if absent else raw  # a field that is NULL everywhere is not inferred
     rows = replace_parquet(m.clean_profiles(raw), silver_path, "profiles silver")
     log.info("profiles raw rows: %d, silver rows: %d", rows, rows)
     return spark.read.parquet(silver_path)
@@ -80,7 +84,7 @@ def build_profiles_silver(spark: SparkSession, json_path: str, silver_path: str,
 # --------------------------------------------------------------------------- gold
 
 
-def _check_source(source: DataFrame) -> None:
+def check_source(source: DataFrame) -> None:
     """Fail before writing if a key is NULL or repeated, or an e-mail is NULL."""
     per_key = source.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("email").isNull(), 1)).alias("null_email")
@@ -109,7 +113,7 @@ def merge_into_gold(spark: SparkSession, source: DataFrame, gold_root: str, tabl
     is the catalog table pointed at it.
     """
     staged = source.checkpoint()
-    _check_source(staged)
+    check_source(staged)
     merged = m.merge_gold(current_gold(spark, table), staged, now)
     snapshot = f"{gold_root.rstrip('/')}/snapshot-{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     replace_parquet(merged, snapshot, "gold")
@@ -139,7 +143,7 @@ def _enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_clock(now: datetime | None) -> datetime:
-    return (now or datetime.now(timezone.utc)).replace(tzinfo=None)
+    return now or datetime.now(timezone.utc)
 
 
 def _gold_table_name(prefix: str) -> str:
@@ -238,25 +242,19 @@ def sales_day_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_per_day(read_sales_silver(spark, root))
 
 
-def rebuild_sales_days(spark: SparkSession, raw: DataFrame, silver_root: str, new_folders: list[str],
-                       max_delay_days: int | None = None) -> list[str]:
+def rebuild_sales_days(spark: SparkSession, raw: DataFrame, silver_root: str, new_folders: list[str]) -> list[str]:
     """Bring silver up to date after new landing folders arrived, rewriting only the days they touch.
 
     The purchase days of the new folders' rows (late rows included) are rebuilt from every
     raw row of those days and replaced with dynamic partition overwrite; all other days stay
-    as they are.  With ``max_delay_days`` (the latest a row lands after its purchase day),
-    only the landing folders that can hold rows of the touched days are read.  Returns the
-    rebuilt days.
+    as they are.  Rows are chosen by their purchase day alone, whenever they landed.  Returns
+    the rebuilt days.
     """
     fresh = m.clean_sales(raw.filter(F.col("file_date").isin(new_folders)))
     days = sorted(r[0] for r in fresh.select("purchase_date").distinct().collect())
     if not days:
         return []
-    candidates = raw
-    if max_delay_days is not None:
-        last = max(days) + timedelta(days=max_delay_days)
-        candidates = raw.filter(F.col("file_date").between(min(days).isoformat(), last.isoformat()))
-    rebuilt = m.clean_sales(candidates).filter(F.col("purchase_date").isin(days))
+    rebuilt = m.clean_sales(raw).filter(F.col("purchase_date").isin(days))
     (rebuilt.hint("rebalance", "purchase_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_date").parquet(silver_root))
     return [d.isoformat() for d in days]

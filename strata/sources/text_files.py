@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Text that stands for NULL in landed CSV files; quoted empty text is an empty value.
+NULL_TEXT = "\\N"
+# Reader options that keep landed text as it is and check the header of every file.
+CSV_TEXT = {"nullValue": NULL_TEXT, "escape": '"', "multiLine": True, "enforceSchema": False,
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, file_name, is_header, line`` for every line of every file under ``path``."""
     raw = spark.read.option("recursiveFileLookup", True).text(path).select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans import retail_model as m
+from strata.sources.text_files import CSV_TEXT
 
 SALES_RAW_SCHEMA = StructType([StructField(c, StringType()) for c in m.SALES_RAW_COLUMNS])
 
@@ -24,8 +25,7 @@ def raw_sales_stream(spark: SparkSession, landing_root: str, max_files_per_trigg
         spark.readStream.schema(SALES_RAW_SCHEMA)
         .option("header", True)
         .option("recursiveFileLookup", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
