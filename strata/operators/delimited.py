@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,13 @@ def _guard_for(fmt: str) -> str:
             out.append(f"[0-9]{{{len(token)}}}")
         else:
             out.append(re.escape(token))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
+
+
+def _iso_time(raw: Column, fmt: str) -> Column:
+    """Text in the layout ``fmt`` rearranged as ``yyyy-MM-dd HH:mm:ss``, so that no time zone takes part."""
+    part = {p: F.substring(raw, fmt.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd", "HH", "mm", "ss")}
+    return F.concat(F.concat_ws("-", part["yyyy"], part["MM"], part["dd"]), F.lit(" "), F.concat_ws(":", part["HH"], part["mm"], part["ss"]))
 
 
 def convert(raw: Column, f: Field) -> Column:
@@ -46,7 +52,7 @@ def convert(raw: Column, f: Field) -> Column:
     if f.kind == "date":
         return F.when(raw.rlike(_guard_for(f.fmt)), F.try_to_date(raw, f.fmt))
     if f.kind == "timestamp":
-        return F.when(raw.rlike(_guard_for(f.fmt)), F.try_to_timestamp(raw, F.lit(f.fmt)).cast("timestamp_ntz"))
+        return F.when(raw.rlike(_guard_for(f.fmt)), _iso_time(raw, f.fmt).try_cast("timestamp_ntz"))
     if f.kind == "boolean":
         return raw.try_cast("boolean")
     return raw

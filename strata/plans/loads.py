@@ -71,36 +71,38 @@ def _body(lines: DataFrame) -> DataFrame:
     return lines.filter(~_is_header(lines))
 
 
-def _accepted_files(verdicts: DataFrame) -> list[str]:
-    """Names of the files whose load is accepted (one verdict row per file; file names only)."""
-    return [r[0] for r in verdicts.filter(F.col("status") == "loaded").select("file_name").collect()]
-
-
-def _append_accepted(records: DataFrame, accepted: list[str], fields, table_path: str, good=None) -> None:
-    rows = records.filter(F.col("file_name").isin(accepted))
+def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path: str, good=None) -> None:
+    accepted = verdicts.filter(F.col("status") == "loaded").select("file_name")
+    rows = records.join(accepted, "file_name", "left_semi")
     if good is not None:
         rows = rows.filter(good)
     rows.select(*[f.name for f in fields]).write.mode("append").parquet(table_path)
 
 
+def _one_row_per_file(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Verdicts of all files: one that holds nothing but its header is loaded with no rows."""
+    counts = {c: 0 for c in ("rows_loaded", "rows_padded", "bad_rows") if c in verdicts.columns}
+    return files.join(verdicts, "file_name", "left").fillna({**counts, "status": "loaded"})
+
+
 def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: str = "|") -> DataFrame:
     """Load every padded file kind; short records are padded, a long or mistyped one fails its file.
 
-    Headers of all files are read in one small query (one row per file, so the driver sees
-    file names and headers only); verdicts of all kinds are computed together and
-    materialised once, before any table is appended to.
+    Only the distinct headers of each kind reach the driver, to name the columns; files are matched to their
+    header by a join.  Verdicts of all kinds are materialised once, before any table is appended to.
     """
     kind = F.lit(None).cast("string")
     for prefix in reversed(list(PADDED_TABLES)):
         kind = F.when(F.col("file_name").startswith(prefix), F.lit(prefix)).otherwise(kind)
-    headers = lines.filter(_is_header(lines)).select("file_name", kind.alias("kind"), F.col("line").alias("header"))
-    groups: dict[tuple[str, str], list[str]] = {}
-    for r in headers.filter(F.col("kind").isNotNull()).collect():
-        groups.setdefault((r.kind, r.header), []).append(r.file_name)
+    files = (
+        lines.filter(_is_header(lines)).select("file_name", kind.alias("kind"), F.col("line").alias("header"))
+        .filter(F.col("kind").isNotNull()).checkpoint()
+    )
     parsed, reports = [], []
-    for (prefix, header), files in sorted(groups.items()):
+    for prefix, header in sorted(tuple(r) for r in files.select("kind", "header").distinct().collect()):
         fields = [padded_field(name) for name in header.split(sep)]
-        records = parse_records(_body(lines).filter(F.col("file_name").isin(files)), sep, fields)
+        own = files.filter((F.col("kind") == prefix) & (F.col("header") == header)).select("file_name")
+        records = parse_records(_body(_files_with_prefix(lines, prefix)).join(own, "file_name", "left_semi"), sep, fields)
         parsed.append((records, fields, PADDED_TABLES[prefix]))
         reports.append(padded_load_verdicts(records, len(fields)))
     if not reports:
@@ -108,19 +110,20 @@ def load_padded(spark: SparkSession, lines: DataFrame, tables_root: str, sep: st
     verdicts = reports[0]
     for r in reports[1:]:
         verdicts = verdicts.unionByName(r)
-    verdicts = verdicts.checkpoint()
-    accepted = _accepted_files(verdicts)
+    verdicts = _one_row_per_file(files.select("file_name"), verdicts).checkpoint()
     for records, fields, table in parsed:
-        _append_accepted(records, accepted, fields, f"{tables_root}/{table}")
+        _append_accepted(records, verdicts, fields, f"{tables_root}/{table}")
     return verdicts
 
 
 def load_with_budget(lines: DataFrame, prefix: str, sep: str, fields, max_errors: int, table_path: str,
                      extra=None) -> DataFrame:
     """Load files of one kind, skipping bad records unless a file reaches ``max_errors`` of them."""
-    records = parse_records(_body(_files_with_prefix(lines, prefix)), sep, fields)
-    verdicts = budget_load_verdicts(records, len(fields), max_errors, extra).checkpoint()
-    _append_accepted(records, _accepted_files(verdicts), fields, table_path, good=~is_bad_record(len(fields)))
+    own = _files_with_prefix(lines, prefix)
+    records = parse_records(_body(own), sep, fields)
+    files = own.filter(_is_header(own)).select("file_name").distinct()
+    verdicts = _one_row_per_file(files, budget_load_verdicts(records, len(fields), max_errors, extra)).checkpoint()
+    _append_accepted(records, verdicts, fields, table_path, good=~is_bad_record(len(fields)))
     return verdicts
 
 
