@@ -38,7 +38,8 @@ def top_actors_by_rentals(rental, inventory, film_actor, actor, k: int = 10) ->
         rentals_per_film(rental, inventory).join(pairs, "film_id")
         .groupBy("actor_id").agg(F.sum("rentals").alias("rental_count"))
     )
-    top = per_actor.orderBy(F.desc("rental_count"), F.asc("actor_id")).limit(k)
+    known = per_actor.join(actor.select("actor_id"), "actor_id", "left_semi")
+    top = known.orderBy(F.desc("rental_count"), F.asc("actor_id")).limit(k)
     return top.join(actor.select("actor_id", "first_name", "last_name"), "actor_id").select(
         "actor_id", "first_name", "last_name", "rental_count"
     )
@@ -62,7 +63,8 @@ def top_actors_in_category(film_category, film_actor, actor, category: str = "Ch
     films = film_category.filter(F.col("category_name") == category).select("film_id").distinct()
     pairs = film_actor.select("actor_id", "film_id").distinct()
     per_actor = films.join(pairs, "film_id").groupBy("actor_id").agg(F.count(F.lit(1)).alias("film_count"))
-    top = per_actor.orderBy(F.desc("film_count"), F.asc("actor_id")).limit(k)
+    known = per_actor.join(actor.select("actor_id"), "actor_id", "left_semi")
+    top = known.orderBy(F.desc("film_count"), F.asc("actor_id")).limit(k)
     return top.join(actor.select("actor_id", "first_name", "last_name"), "actor_id").select(
         "actor_id", "first_name", "last_name", "film_count"
     )
