@@ -9,6 +9,7 @@ skews the join.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -105,8 +106,9 @@ def _sales_per_client_product(sales: DataFrame) -> DataFrame:
 def state_product_rollup(sales: DataFrame, gold: DataFrame) -> DataFrame:
     """Purchases and revenue per (state, product), per state, and in total; ``level`` 0, 1, 2."""
     joined = _sales_per_client_product(sales).join(gold.select("client_id", "state"), "client_id")
+    pairs = joined.groupBy("state", "product_name").agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
     return (
-        joined.rollup("state", "product_name")
+        pairs.rollup("state", "product_name")
         .agg(
             (F.grouping("state") + F.grouping("product_name")).cast("int").alias("level"),
             F.sum("n").alias("purchases"),
@@ -192,11 +194,12 @@ def value_quantiles(df: DataFrame, column: str, probabilities: list[float], accu
     """Observed values at the given probabilities, one row per probability.
 
     ``percentile_approx`` merges per-partition sketches, so memory stays bounded at any
-    scale; ``1/accuracy`` is its relative rank error.
+    scale; ``1/accuracy`` is its relative rank error.  Without values the estimates are NULL.
     """
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     est = df.agg(F.percentile_approx(column, probs, accuracy).alias("q"))
-    return est.select(F.inline(F.arrays_zip(probs.alias("p"), F.col("q").alias("q"))))
+    pairs = [F.struct(F.lit(float(p)).alias("p"), F.get("q", F.lit(i)).alias("q")) for i, p in enumerate(probabilities)]
+    return est.select(F.inline(F.array(*pairs)))
 
 
 def sales_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,3 +369,42 @@ SELECT lower(email) AS email FROM customers_silver WHERE email IS NOT NULL
 INTERSECT
 SELECT lower(email) AS email FROM profiles_silver WHERE email IS NOT NULL
 """
+
+
+# --------------------------------------------------------------------------- revenue by cleaned product name
+
+PRODUCT_STEPS = ["lower(product_name)", "split_part(product_name, ' - ', 1)"]
+PRODUCT_NAMES = {"smart tv 55in": "tv", "oled tv": "tv", "": "unknown"}
+
+
+def revenue_share(sales: DataFrame, steps: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+    """Purchases, revenue and percentage of all revenue per product, after the caller's cleaning.
+
+    ``steps`` are SQL expressions over ``product_name``, each applied to the result of the one before; ``names``
+    then maps whole values, and others stay.
+    """
+    cleaned = sales
+    for step in steps:
+        cleaned = cleaned.withColumn("product_name", F.expr(step))
+    if names:
+        cleaned = cleaned.replace(dict(names), subset=["product_name"])
+    products = cleaned.groupBy(F.col("product_name").alias("product")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").cast("decimal(20,2)").alias("revenue"))
+    return sales.sparkSession.sql(
+        """SELECT product, purchases, revenue,
+             CAST(round(100 * revenue / nullif((SELECT sum(revenue) FROM {products}), 0), 2) AS DECIMAL(20,2)) AS revenue_share
+           FROM {products}""", products=products)
+
+
+def product_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of revenue per product, with package and size variants under one name."""
+    return revenue_share(_sales(spark, tables_dir), PRODUCT_STEPS, PRODUCT_NAMES)
+
+
+PRODUCT_REVENUE_SHARE_SQL = f"""
+WITH {SALES_SILVER_CTE},
+cut AS (SELECT split_part(lower(product_name), ' - ', 1) AS name, price FROM sales_silver),
+named AS (SELECT CASE WHEN name IN ('smart tv 55in', 'oled tv') THEN 'tv' WHEN name = '' THEN 'unknown' ELSE name END AS product, price FROM cut),
+sums AS (SELECT product, count(*) AS purchases, CAST(sum(price) AS DECIMAL(20,2)) AS revenue FROM named GROUP BY product)
+SELECT *, CAST(round(100 * revenue::DOUBLE / nullif((SELECT sum(revenue) FROM sums), 0)::DOUBLE, 2) AS DECIMAL(20,2)) AS revenue_share FROM sums
+"""
