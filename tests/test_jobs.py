@@ -41,7 +41,7 @@ def test_gold_check_rejects_repeated_keys(spark):
         [(1, "a@x"), (1, "b@x")], "client_id int, email string"
     )
     with pytest.raises(ValueError, match="repeated_keys"):
-        lake._check_source(source)
+        lake.check_source(source)
 
 
 def test_day_replace_is_repeatable(spark, sf001):
@@ -161,8 +161,8 @@ def test_sales_stream_restart_adds_nothing(spark, sf0001):
 
     work = new_work_dir(spark, "stream_test")
     raw = read_table(spark, sf0001, "purchases_raw")
-    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False).partitionBy("file_date").csv(f"{work}/landing")
+    raw.write.option("header", True).option("nullValue", "\\N").option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("file_date").csv(f"{work}/landing")
     run_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint")
     first = read_sales_silver(spark, f"{work}/silver").count()
     run_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint")
@@ -258,19 +258,17 @@ def test_nutrient_facts_from_json_documents(spark, sf0001, tmp_path):
     assert len(rows) == 1 and rows[0].nutrientLevel == "Medium" and rows[0].publicationYear == 2020
 
 
-def test_day_rebuild_with_bounded_delay_reads_only_nearby_folders(spark, sf001):
-    raw = read_table(spark, sf001, "purchases_raw")
-    delay = retail.late_arrivals_per_day(spark, sf001).agg(F.max("max_delay_days")).first()[0]
-    folders = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+def test_day_rebuild_equals_a_full_rebuild_for_early_and_late_rows(spark):
+    # Made-up sales: one row landed before its purchase day, one ten days after it.
+    rows = [("2022-09-01", "1", "2022-9-5", "TV", "1"), ("2022-09-05", "2", "2022-9-5", "TV", "2"),
+            ("2022-09-15", "3", "2022-9-5", "TV", "3"), ("2022-09-02", "4", "2022-9-2", "TV", "4")]
+    raw = spark.createDataFrame(rows, "file_date string, CustomerId string, PurchaseDate string, Product string, Price string")
     root = f"{new_work_dir(spark, 'rebuild_test')}/silver"
     from strata.sinks.files import replace_parquet
 
-    replace_parquet(m.clean_sales(raw.filter(~F.col("file_date").isin(folders[-2:]))), root, "s", partition_by=["purchase_date"])
-    days = lake.rebuild_sales_days(spark, raw, root, folders[-2:], max_delay_days=delay)
-    assert days
-    got = {r.purchase_date: r.rows for r in lake.rows_per_day(lake.read_sales_silver(spark, root)).collect()}
-    want = {r.purchase_date: r.rows for r in lake.rows_per_day(m.clean_sales(raw)).collect()}
-    assert got == want
+    replace_parquet(m.clean_sales(raw.filter("file_date < '2022-09-05'")), root, "s", partition_by=["purchase_date"])
+    assert lake.rebuild_sales_days(spark, raw, root, ["2022-09-05", "2022-09-15"]) == ["2022-09-05"]
+    assert sorted(r.client_id for r in lake.read_sales_silver(spark, root).collect()) == [1, 2, 3, 4]
 
 
 def test_sales_stream_stopped_mid_way_then_restarted(spark, sf0001):
@@ -281,8 +279,8 @@ def test_sales_stream_stopped_mid_way_then_restarted(spark, sf0001):
 
     work = new_work_dir(spark, "stream_stop_test")
     raw = read_table(spark, sf0001, "purchases_raw")
-    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False).partitionBy("file_date").csv(f"{work}/landing")
+    raw.write.option("header", True).option("nullValue", "\\N").option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("file_date").csv(f"{work}/landing")
     query = start_sales_silver_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/checkpoint",
                                       max_files_per_trigger=2, processing_time="1 second")
     deadline = time.time() + 120
@@ -366,9 +364,9 @@ def test_run_logs_append_and_replace_their_own_run(spark):
     log = f"{new_work_dir(spark, 'log_test')}/metrics"
     # Made-up metric rows for the test.
     rows = spark.createDataFrame([("full_model", 0.9)], "model_type string, test_accuracy double")
-    append_run(rows, log, T1)
-    append_run(rows, log, T1 + dt.timedelta(days=1))
-    append_run(rows, log, T1 + dt.timedelta(days=1))
+    append_run(rows, log, "first")
+    append_run(rows, log, "second")
+    append_run(rows, log, "second")
     got = spark.read.parquet(log)
     assert got.count() == 2 and got.select("run_id").distinct().count() == 2
 
@@ -386,3 +384,101 @@ def test_ingest_days_lands_empty_days_too(spark, tmp_path):
     assert {r.purchase_date: r.records for r in out.collect()} == {"2022-08-09": 5, "2022-08-10": 0}
     assert ingestion.read_json_days(spark, raw_root, ["2022-08-10"]).count() == 0
     assert ingestion.read_json_days(spark, raw_root, ["2022-08-09"]).count() == 5
+
+
+def test_days_that_become_empty_are_emptied_and_others_stay(spark):
+    root = new_work_dir(spark, "avro_test")
+    sale = [("c", "2022-08-09", "TV", 1)]  # made up
+    for day in ("2022-08-09", "2022-08-10"):
+        ingestion.land_json_day(spark.createDataFrame(sale * 2, ingestion.SALE_DDL), f"{root}/raw", day)
+    ingestion.convert_days_to_avro(spark, f"{root}/raw", f"{root}/stg", ["2022-08-09", "2022-08-10"])
+    ingestion.land_json_day(spark.createDataFrame([], ingestion.SALE_DDL), f"{root}/raw", "2022-08-09")
+    counts = ingestion.convert_days_to_avro(spark, f"{root}/raw", f"{root}/stg", ["2022-08-09"]).collect()
+    assert [tuple(r) for r in counts] == [("2022-08-09", 0)]
+    assert {r.date for r in ingestion.read_avro_days(spark, f"{root}/stg").collect()} == {"2022-08-10"}
+
+
+def test_indented_json_arrays_load_as_whole_files(spark, tmp_path):
+    folder = tmp_path / "sales" / "date=2022-08-09"
+    folder.mkdir(parents=True)
+    sales = [{"client": f"c{i}", "purchase_date": "2022-08-09", "product": "TV", "price": i} for i in range(3)]  # made up
+    (folder / "day.json").write_text(json.dumps(sales, indent=4), encoding="utf-8")
+    assert [r.price for r in ingestion.read_json_days(spark, str(tmp_path), ["2022-08-09"], whole_files=True).collect()] == [0, 1, 2]
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingestion.read_json_days(spark, str(tmp_path), ["2022-08-09"]).collect()
+
+
+def test_lake_run_keeps_odd_text_and_answers_from_its_tables(spark, tmp_path):
+    from strata.plans import lake_run
+
+    # Made-up landing files: empty and missing values, quotes, a line break inside a record.
+    (tmp_path / "in" / "sales" / "file_date=2022-09-01").mkdir(parents=True)
+    (tmp_path / "in" / "customers" / "dump_date=2022-08-01").mkdir(parents=True)
+    (tmp_path / "in" / "user_profiles").mkdir()
+    (tmp_path / "in" / "sales" / "file_date=2022-09-01" / "a.csv").write_text(
+        'CustomerId,PurchaseDate,Product,Price\n1,2022-9-1,TV,$10\n1,2022-9-2,"",5\n1,2022-9-2,"big ""tv""\nset",\\N\n1,2022-9-3,\\N,1\n')
+    (tmp_path / "in" / "customers" / "dump_date=2022-08-01" / "a.csv").write_text(
+        "Id,FirstName,LastName,Email,RegistrationDate,State\n1,A,B,a@example.org,2022-8-1,\\N\n")
+    (tmp_path / "in" / "user_profiles" / "a.json").write_text('{"email": "A@example.org", "state": "Idaho", "birth_date": "1997-01-01"}\n')
+    for _ in range(2):
+        rows = {(r.layer, r.entity): r.rows for r in lake_run.run_lake(spark, f"{tmp_path}/in", f"{tmp_path}/lake").collect()}
+        assert rows == {("raw", "sales"): 4, ("bronze", "sales"): 4, ("silver", "sales"): 3, ("raw", "customers"): 1,
+                        ("bronze", "customers"): 1, ("silver", "customers"): 1, ("raw", "user_profiles"): 1,
+                        ("silver", "user_profiles"): 1, ("gold", "user_profiles"): 1}
+    products = {r.Product for r in spark.read.parquet(f"{tmp_path}/lake/bronze/sales").collect()}
+    assert products == {"TV", "", 'big "tv"\nset', None}
+    assert tuple(lake_run.top_tv_state(spark, f"{tmp_path}/lake").first())[:3] == ("Idaho", 2, 1)
+
+
+def test_files_in_another_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("CustomerId,PurchaseDate,Product,Price\n1,2022-9-1,TV,1\n")
+    (tmp_path / "b.csv").write_text("Product,CustomerId,PurchaseDate,Price\nTV,1,2022-9-1,1\n")
+    with pytest.raises(Exception, match="header"):
+        lake.land_bronze(spark, str(tmp_path), f"{new_work_dir(spark, 'order_test')}/bronze", m.SALES_RAW_COLUMNS)
+
+
+def test_file_with_only_a_header_gets_a_row(spark):
+    lines = [("listings_pipe_9.txt", 1, "listid|sellerid"), ("venue_pipe_9.txt", 1, "venueid|venuename")]  # made up
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    work = new_work_dir(spark, "header_test")
+    budget = loads.load_with_budget(df, "listings_pipe", "|", loads.LISTING_FIELDS, 5, f"{work}/l").collect()
+    assert [(r.file_name, r.bad_rows, r.rows_loaded, r.status) for r in budget] == [("listings_pipe_9.txt", 0, 0, "loaded")]
+    assert [tuple(r) for r in loads.load_padded(spark, df, f"{work}/p").collect()] == [("venue_pipe_9.txt", 0, 0, "loaded")]
+
+
+def test_ranks_and_estimates_on_sparse_tables(spark):
+    empty = spark.createDataFrame([], "price double")
+    assert [(r.p, r.q) for r in retail.value_quantiles(empty, "price", [0.5, 0.9]).collect()] == [(0.5, None), (0.9, None)]
+
+
+def test_percentiles_between_equal_values_are_exact(spark):
+    from strata.operators.quantiles import exact_percentiles
+
+    for count in (7, 103, 104):
+        df = spark.createDataFrame([(1.7,)] * count, "x double")
+        assert exact_percentiles(df, ["x"], [0.2, 0.25, 0.6, 0.8])["x"] == [1.7] * 4
+
+
+def test_many_labels_and_labels_that_differ_in_case(spark):
+    from strata.plans import measurements as meas
+
+    rows = [(i, 1.0 * i, 1.0, 1.0, 1.0, f"s{i:04d}") for i in range(1001)]  # made up
+    ddl = "sample_id long, sepal_length double, sepal_width double, petal_length double, petal_width double, species string"
+    mart = meas.build_mart(spark.createDataFrame(rows, ddl), flags=False)
+    assert mart.agg(F.max("species_label_encoded")).first()[0] == 1000
+    few = meas.build_mart(spark.createDataFrame([(*r[:5], s) for r, s in zip(rows, ("Rosa", "rosa", None))], ddl))
+    assert [c for c in few.columns if c.startswith("is_")] == ["is_species__Rosa", "is_species__rosa_2"]
+    assert few.count() == 3
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    from strata.operators.delimited import Field, convert
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("03/09/2008 02:30:00",), ("13/09/2008 02:30:00",)], "t string")
+        got = [r[0] for r in df.select(convert(F.col("t"), Field("t", "timestamp", "MM/dd/yyyy HH:mm:ss"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2008, 3, 9, 2, 30), None]

@@ -10,7 +10,7 @@ CASES = [
     ("strata.plans.retail", [
         "top_tv_state", "sales_state_product_rollup", "top_products_per_state", "top_customers_by_spend",
         "sales_file_row_counts", "sales_duplicate_lines", "late_arrivals_per_day", "sales_rejects",
-        "customer_dump_changes", "customers_without_profile", "customer_profile_common_emails",
+        "product_revenue_share", "customer_dump_changes", "customers_without_profile", "customer_profile_common_emails",
     ]),
     ("strata.plans.nutrients", [
         "nutrient_facts", "nutrient_average", "nutrient_median", "nutrient_unique_foods",
