@@ -26,10 +26,6 @@ def latest_per_key(df: DataFrame, key: str, order: str, tie_breakers: Sequence[s
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in payload])
 
 
-def multiset_counts(df: DataFrame, group: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Count identical rows of ``cols`` within each ``group`` (NULL equals NULL)."""
-    return df.groupBy(*group, *cols).agg(F.count(F.lit(1)).alias("_copies"))
-
 
 def expand_copies(df: DataFrame, copies: Column | str, block: int = 10_000) -> DataFrame:
     """Repeat each row ``copies`` times (0 or less drops it).
@@ -56,13 +52,6 @@ def expand_copies(df: DataFrame, copies: Column | str, block: int = 10_000) -> D
     return few.unionByName(many).drop("_n", "_copy")
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
 
 def duplicate_rows(df: DataFrame, cols: Sequence[str], count_name: str = "copies") -> DataFrame:
     """Distinct rows of ``cols`` that occur at least twice, with their number of copies."""

@@ -47,10 +47,3 @@ def split_index(key: str, weights: Sequence[float], seed: int) -> Column:
     for i in reversed(range(len(bounds))):
         expr = F.when(u < F.lit(bounds[i]), F.lit(i)).otherwise(expr)
     return expr.cast("int")
-
-
-def split_by_key(df: DataFrame, key: str, weights: Sequence[float], seed: int) -> list[DataFrame]:
-    """Disjoint parts that together are the input, by cumulative weight of the key's ``u``."""
-    idx = split_index(key, weights, seed)
-    tagged = df.withColumn("_part", idx)
-    return [tagged.filter(F.col("_part") == i).drop("_part") for i in range(len(weights))]
