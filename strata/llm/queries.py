@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import ann, bpe, html_text, language, mixing, pii, quality, repeats, simhash, topk
+from strata.llm.samples import sample_labels
 from strata.session import read_table, shared_root
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -86,8 +87,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; the labels of a fifth of the documents never serve training."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (remainder("doc_id", 5) == 0).alias("held_out"))
-    labels = _table(spark, tables_dir, "labels").where(remainder("doc_id", 5) != 0).select("doc_id", "quality")
-    model = quality.fit_quality_model(docs.join(labels, "doc_id"), F.col("text"), F.col("quality"))
+    labels = _table(spark, tables_dir, "labels").where(remainder("doc_id", 5) != 0)
+    chosen = sample_labels(labels, F.col("doc_id"), F.col("quality"), per_label=4000)
+    examples = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["key"])
+    model = quality.fit_quality_model(examples, F.col("text"), F.col("label"))
     found = docs.select("doc_id", "held_out", quality.score_quality(model, F.col("text")).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= model.cut_score).cast("int"))
 

@@ -8,6 +8,26 @@ from pyspark.sql import functions as F
 STEPS = 1_000_000
 
 
+def _share(counts: DataFrame, per_label: int, max_labels: int) -> tuple[Column, int]:
+    """Hash steps below which a row of its label is taken, and a limit on all taken rows."""
+    found = counts.where(F.col("label").isNotNull()).orderBy(F.desc("rows"), "label").limit(max_labels).collect()
+    share = F.lit(0)
+    for row in found:
+        part = min(STEPS, int(STEPS * per_label / row["rows"]) + 1)
+        share = F.when(F.col("label") == F.lit(row["label"]), F.lit(part)).otherwise(share)
+    return share, 2 * per_label * len(found)
+
+
+def sample_labels(labels: DataFrame, key: Column, label: Column, per_label: int, max_labels: int = 200, seed: int = 7) -> DataFrame:
+    """Rows (key, label) of about ``per_label`` keys of each label, to be joined to their texts by broadcast.
+
+    At most ``2 * per_label`` rows for each of the ``max_labels`` most frequent labels, whatever the table's size.
+    """
+    rows = labels.select(key.alias("key"), label.alias("label"))
+    share, limit = _share(rows.groupBy("label").agg(F.count("*").alias("rows")), per_label, max_labels)
+    return rows.where(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(STEPS)) < share).limit(limit)
+
+
 def labelled_sample(df: DataFrame, text: Column, label: Column, per_label: int, max_chars: int,
                     max_labels: int = 200, seed: int = 7) -> list[tuple[str, object]]:
     """About ``per_label`` distinct texts of each label, as (text, label) pairs in a fixed order.
@@ -20,18 +40,14 @@ def labelled_sample(df: DataFrame, text: Column, label: Column, per_label: int,
     rows = df.select(text.alias("text"), label.alias("label")).where(
         F.col("label").isNotNull() & F.length("text").between(1, max_chars)
     ).withColumn("pick", F.xxhash64("text", F.lit(seed)))
-    counts = rows.groupBy("label").agg(F.approx_count_distinct("pick").alias("texts"))
-    found = counts.orderBy(F.desc("texts"), "label").limit(max_labels).collect()
-    if not found:
+    counts = rows.groupBy("label").agg(F.approx_count_distinct("pick").alias("rows"))
+    share, limit = _share(counts, per_label, max_labels)
+    if not limit:
         return []
-    share = F.lit(0)
-    for row in found:
-        share = F.when(F.col("label") == F.lit(row["label"]),
-                       F.lit(min(STEPS, int(STEPS * per_label / row["texts"]) + 1))).otherwise(share)
     chosen = (
         rows.where(F.pmod("pick", F.lit(STEPS)) < share)
         .dropDuplicates(["pick", "label"])
-        .limit(2 * per_label * len(found))
+        .limit(limit)
         .collect()
     )
     return [(r["text"], r["label"]) for r in sorted(chosen, key=lambda r: (str(r["label"]), r["pick"]))]
