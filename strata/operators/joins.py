@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
+MAX_BYTES = 32 << 20
 
-    The side is materialised once with ``checkpoint()`` (so counting it does not compute it
-    twice), then counted.  Beyond the bound the join stays a shuffle join, where adaptive
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows measure at most ``max_bytes`` as text, else as it is.
+
+    The side is materialised once with ``checkpoint()`` (so measuring it does not compute it
+    twice), then measured.  Beyond the bound the join stays a shuffle join, where adaptive
     execution still splits a partition that a hot key makes too large.
     """
     fixed = df.checkpoint()
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+    size = fixed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(fixed) if size <= max_bytes else fixed

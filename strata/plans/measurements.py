@@ -20,8 +20,6 @@ MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 LABEL = "species"
 KEY = "sample_id"
 SEED = 42
-# Largest small side (rows) broadcast to measurement rows after a count.
-MAX_BROADCAST_ROWS = 1_000_000
 SEED_DDL = "sample_id BIGINT, sepal_length DOUBLE, sepal_width DOUBLE, petal_length DOUBLE, petal_width DOUBLE, species STRING"
 
 
@@ -96,7 +94,7 @@ def top_distinct_values(df: DataFrame, group: str, column: str, n: int) -> DataF
     ranked = ranked_distinct_values(df, group, column, n)
     # At most n values per group: broadcast after a row-count check, so a value shared by a
     # large share of the rows is never shuffled into one join partition.
-    keep = broadcast_if_small(ranked.select(F.col(group).alias("_g"), F.col(column).alias("_v"), "_rank"), MAX_BROADCAST_ROWS)
+    keep = broadcast_if_small(ranked.select(F.col(group).alias("_g"), F.col(column).alias("_v"), "_rank"))
     joined = df.join(keep, df[group].eqNullSafe(keep["_g"]) & (df[column] == keep["_v"]))
     return joined.select(*df.columns, F.col("_rank").cast("int").alias("value_rank"))
 

@@ -36,8 +36,6 @@ DOCUMENT_SCHEMA = StructType([StructField("doc_id", LongType()), StructField("fo
 # Value bands: above 50 is High, above 10 is Medium, anything else (NULL included) is Low.
 LEVEL_CUTS = [(50.0, "High"), (10.0, "Medium")]
 MEDIAN_ACCURACY = 50000
-# Largest number of nutrient names whose value ranges are broadcast to the fact rows.
-MAX_BROADCAST_NUTRIENTS = 1_000_000
 
 
 def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
@@ -78,9 +76,9 @@ def normalized(flat: DataFrame) -> DataFrame:
     ranges = flat.groupBy(F.col("nutrientName").alias("_name")).agg(
         F.min("nutrientValue").alias("_min"), F.max("nutrientValue").alias("_max")
     )
-    # One row per nutrient name: broadcast after a row-count check, so the fact rows of a
+    # One row per nutrient name: broadcast after its size is checked, so the fact rows of a
     # popular nutrient are never shuffled into one join partition.
-    ranges = broadcast_if_small(ranges, MAX_BROADCAST_NUTRIENTS)
+    ranges = broadcast_if_small(ranges)
     joined = flat.join(ranges, flat["nutrientName"].eqNullSafe(ranges["_name"]), "left")
     spread = F.col("_max") - F.col("_min")
     place = F.when(spread.isNull() | (spread == 0), F.lit(0.0)).otherwise(

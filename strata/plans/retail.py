@@ -23,10 +23,6 @@ from strata.plans.retail_sql import GOLD_CTE, SALES_SILVER_CTE
 from strata.session import read_table
 
 
-# Largest number of dumps whose neighbour dates are broadcast to the dump rows.
-MAX_BROADCAST_DUMPS = 1_000_000
-
-
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.clean_sales(read_table(spark, tables_dir, "purchases_raw"))
 
@@ -302,7 +298,7 @@ def dump_changes(dumps: DataFrame, date_col: str, columns: list[str]) -> DataFra
     )
     # One row per dump: broadcast after a row-count check, so a dump holding most rows is
     # never shuffled into one join partition.
-    neighbours = broadcast_if_small(neighbours, MAX_BROADCAST_DUMPS)
+    neighbours = broadcast_if_small(neighbours)
     placed = counts.join(neighbours, counts[date_col] == neighbours["_d"])
     own = placed.filter(F.col("_prev").isNotNull()).select(date_col, *columns, "_k")
     carried = placed.filter(F.col("_next").isNotNull()).select(

@@ -3,7 +3,8 @@
 Jobs that write intermediate or output datasets put them under the shared folder the
 cluster names in ``spark.checkpoint.dir``.  When a session leaves that setting unset
 (a local session, a test), a folder beside the session's warehouse is used instead and
-registered as the checkpoint folder, so ``DataFrame.checkpoint()`` works as well.
+registered as the checkpoint folder, so ``DataFrame.checkpoint()`` works as well.  On a
+cluster that folder may be local to one machine, so the setting is required there.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_strata_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

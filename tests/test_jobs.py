@@ -482,3 +482,27 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2008, 3, 9, 2, 30), None]
+
+
+def test_actors_missing_from_the_actor_table_take_no_place(spark):
+    from strata.plans import rental
+
+    # Made-up catalog: actor 1 has the most rentals but no name.
+    make = spark.createDataFrame
+    rentals, stock = make([(i, 1) for i in range(3)], "rental_id int, inventory_id int"), make([(1, 1)], "inventory_id int, film_id int")
+    cast, actors = make([(1, 1), (2, 1)], "actor_id int, film_id int"), make([(2, "A", "B")], "actor_id int, first_name string, last_name string")
+    assert [r.actor_id for r in rental.top_actors_by_rentals(rentals, stock, cast, actors, k=1).collect()] == [2]
+
+
+def test_stamps_keep_the_time_zone_of_now(spark, sf0001):
+    now = dt.datetime(2022, 10, 1, 8, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    stamp = lake.gold_profiles_merge(spark, sf0001, now=now).select(F.unix_timestamp(F.max("updated_at"))).first()[0]
+    assert stamp == now.timestamp()
+
+
+def test_text_that_ends_in_a_line_break_is_no_value(spark):
+    from strata.functions import cleaning
+
+    df = spark.createDataFrame([("12\n", "2022-09-01\n")], "n string, d string")
+    assert tuple(df.select(cleaning.parse_int("n"), cleaning.parse_money("n"), cleaning.parse_date_loose("d"),
+                           cleaning.parse_date_strict("d")).first()) == (None, None, None, None)

@@ -63,8 +63,8 @@ def test_checked_broadcast(spark):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" in plan_of(big.join(broadcast_if_small(small, 100), "k"))
-        assert "BroadcastHashJoin" not in plan_of(big.join(broadcast_if_small(small, 5), "k"))
+        assert "BroadcastHashJoin" in plan_of(big.join(broadcast_if_small(small, 1000), "k"))
+        assert "BroadcastHashJoin" not in plan_of(big.join(broadcast_if_small(small, 50), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
