@@ -7,7 +7,7 @@ film rather than one row per rental and the bridge fan-out multiplies counts ins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import concat_with_space
@@ -85,6 +85,41 @@ def unstocked_titles_by_difference(film: DataFrame, inventory: DataFrame) -> Dat
     return film.select("title").subtract(stocked)
 
 
+def peak_loans(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per film its stocked copies, the most loans open at one moment, and the first such moment.
+
+    A loan is open from its start to just before its return; one that is not returned stays open, one returned no
+    later than it began never was.  Starts count +1 and ends -1, summed per film and moment.  The running count adds
+    the balance of earlier days to a running sum within the day, so no task holds all loans of a popular film.
+    """
+    real = F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date"))
+    edges = F.array(
+        F.struct(F.col("rental_date").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("return_date").alias("moment"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        rental.filter(real).join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .select("film_id", F.inline(edges)).filter(F.col("moment").isNotNull())
+        .groupBy("film_id", "moment").agg(F.sum("change").alias("change"))
+        .withColumn("day", F.to_date("moment"))
+    )
+    earlier = Window.partitionBy("film_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = changes.groupBy("film_id", "day").agg(F.sum("change").alias("change")).select(
+        "film_id", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")
+    )
+    so_far = Window.partitionBy("film_id", "day").orderBy("moment")
+    loans = changes.withColumn("within", F.sum("change").over(so_far)).join(before, ["film_id", "day"])
+    levels = loans.groupBy("film_id", (F.col("before") + F.col("within")).alias("peak_loans")).agg(
+        F.min("moment").alias("first_peak")
+    )
+    peaks = levels.groupBy("film_id").agg(F.max(F.struct("peak_loans", "first_peak")).alias("peak"))
+    copies = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    return film.select("film_id", "title").join(copies, "film_id", "left").join(peaks, "film_id", "left").select(
+        "film_id", "title", F.coalesce("copies", F.lit(0)).alias("copies"),
+        F.coalesce("peak.peak_loans", F.lit(0)).alias("peak_loans"), F.col("peak.first_peak").alias("first_peak"),
+    )
+
+
 # --------------------------------------------------------------------------- registered queries
 
 
@@ -121,6 +156,11 @@ def rental_actor_full_names(spark, tables_dir):
     return actor.select("actor_id", concat_with_space("first_name", "last_name").alias("full_name"))
 
 
+def film_peak_loans(spark, tables_dir):
+    """Stocked copies of every film against the most loans it ever had open at once."""
+    return peak_loans(*_tables(spark, tables_dir, "film", "inventory", "rental"))
+
+
 RENTAL_FILMS_PER_CATEGORY_SQL = """
 SELECT category_name, count(DISTINCT film_id) AS film_count FROM film_category GROUP BY category_name
 """
@@ -151,3 +191,15 @@ GROUP BY a.actor_id, a.first_name, a.last_name ORDER BY film_count DESC, a.actor
 RENTAL_ACTOR_FULL_NAMES_SQL = """
 SELECT actor_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS full_name FROM actor
 """
+FILM_PEAK_LOANS_SQL = """
+WITH loans AS (
+  SELECT i.film_id, r.rental_date AS opened, r.return_date AS closed FROM rental r JOIN inventory i USING (inventory_id)
+  WHERE r.return_date IS NULL OR r.return_date > r.rental_date),
+open_loans AS (
+  SELECT a.film_id, a.opened, count(*) AS n FROM (SELECT DISTINCT film_id, opened FROM loans) a
+  JOIN loans b ON a.film_id = b.film_id AND b.opened <= a.opened AND (b.closed IS NULL OR b.closed > a.opened) GROUP BY ALL),
+peaks AS (SELECT film_id, max(n) AS n FROM open_loans GROUP BY film_id),
+firsts AS (SELECT o.film_id, o.n, min(opened) AS first_peak FROM open_loans o JOIN peaks USING (film_id, n) GROUP BY ALL)
+SELECT f.film_id, f.title, (SELECT count(*) FROM inventory i WHERE i.film_id = f.film_id) AS copies,
+  coalesce(p.n, 0) AS peak_loans, p.first_peak FROM film f LEFT JOIN firsts p ON f.film_id = p.film_id
+"""

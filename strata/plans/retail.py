@@ -404,3 +404,61 @@ named AS (SELECT CASE WHEN name IN ('smart tv 55in', 'oled tv') THEN 'tv' WHEN n
 sums AS (SELECT product, count(*) AS purchases, CAST(sum(price) AS DECIMAL(20,2)) AS revenue FROM named GROUP BY product)
 SELECT *, CAST(round(100 * revenue::DOUBLE / nullif((SELECT sum(revenue) FROM sums), 0)::DOUBLE, 2) AS DECIMAL(20,2)) AS revenue_share FROM sums
 """
+
+
+# --------------------------------------------------------------------------- products bought together
+
+
+def bought_together(sales: DataFrame, baskets_per_pair: int = 1000) -> DataFrame:
+    """Pairs of products that share at least one in ``baskets_per_pair`` baskets, with support and lift.
+
+    A basket holds the distinct lower-cased products of a customer on a day.  Products too rare to be in such a pair
+    leave the baskets first, which bounds a basket by the number of frequent products; equal baskets are then counted
+    once with their number, so a few popular combinations do not multiply the pairs.
+    """
+    items = (
+        sales.filter(F.col("product_name") != "")
+        .select("client_id", "purchase_date", F.lower("product_name").alias("product")).distinct().checkpoint()
+    )
+    total = items.select("client_id", "purchase_date").distinct().count()
+    common = items.groupBy("product").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") * baskets_per_pair >= total)
+    common = broadcast_if_small(common)
+    baskets = (
+        items.join(common.select("product"), "product")
+        .groupBy("client_id", "purchase_date").agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .filter(F.size("products") > 1)
+        .groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    )
+    firsts = baskets.select("n", "products", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = (
+        firsts.select("n", "product_a", F.explode(later).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(F.sum("n").alias("baskets"))
+        .filter(F.col("baskets") * baskets_per_pair >= total)
+    )
+    a, b = (common.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    share = F.col("baskets").cast("double")
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "baskets", (share / total).alias("support"),
+        (share * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers often buy on the same day, and how much more often than by chance."""
+    return bought_together(_sales(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {SALES_SILVER_CTE},
+items AS (SELECT DISTINCT client_id, purchase_date, lower(product_name) AS product FROM sales_silver WHERE product_name <> ''),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT client_id, purchase_date FROM items)),
+counts AS (SELECT product, count(*) AS n FROM items GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets
+  FROM items a JOIN items b USING (client_id, purchase_date) WHERE a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, baskets, baskets::DOUBLE / total.n AS support,
+  baskets::DOUBLE * total.n / (ca.n::DOUBLE * cb.n) AS lift
+FROM pairs CROSS JOIN total JOIN counts ca ON ca.product = product_a JOIN counts cb ON cb.product = product_b
+WHERE baskets * 1000 >= total.n
+"""

@@ -10,7 +10,7 @@ CASES = [
     ("strata.plans.retail", [
         "top_tv_state", "sales_state_product_rollup", "top_products_per_state", "top_customers_by_spend",
         "sales_file_row_counts", "sales_duplicate_lines", "late_arrivals_per_day", "sales_rejects",
-        "product_revenue_share", "customer_dump_changes", "customers_without_profile", "customer_profile_common_emails",
+        "product_revenue_share", "products_bought_together", "customer_dump_changes", "customers_without_profile", "customer_profile_common_emails",
     ]),
     ("strata.plans.nutrients", [
         "nutrient_facts", "nutrient_average", "nutrient_median", "nutrient_unique_foods",
@@ -19,6 +19,7 @@ CASES = [
     ("strata.plans.rental", [
         "rental_films_per_category", "rental_top_actors", "rental_top_category", "rental_unstocked_films",
         "rental_unstocked_titles_except", "rental_top_actors_in_category", "rental_actor_full_names",
+        "film_peak_loans",
     ]),
     ("strata.plans.text_reports", [
         "film_description_word_counts", "film_description_top_words", "film_description_vocabulary",
