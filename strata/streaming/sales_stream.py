@@ -11,6 +11,7 @@ readers of the sink only see files the commit log lists.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans import retail_model as m
@@ -57,3 +58,32 @@ def run_sales_silver_stream(spark: SparkSession, landing_root: str, silver_path:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_daily_revenue_stream(spark: SparkSession, landing_root: str, totals_path: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> None:
+    """Bring the daily sale totals up to date with every file that has arrived, then stop.
+
+    The state holds one row per purchase day and has no watermark, so a late row corrects its own day whenever it
+    arrives.  Each micro-batch writes all totals to a folder of its own, as one file that appears when it is
+    complete: readers never see half a batch, and a batch repeated after a stop replaces its own folder.
+    """
+    totals = m.clean_sales(raw_sales_stream(spark, landing_root, max_files_per_trigger)).groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").cast("decimal(20,2)").alias("revenue")
+    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{totals_path}/batch={number}")
+
+    query = (
+        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(store).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+def read_daily_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The totals after the latest complete micro-batch."""
+    stored = spark.read.parquet(totals_path)
+    latest = stored.agg(F.max("batch")).first()[0]
+    return stored.filter(F.col("batch") == F.lit(latest)).drop("batch")

@@ -15,6 +15,7 @@ CASES = [
     ("strata.plans.nutrients", [
         "nutrient_facts", "nutrient_average", "nutrient_median", "nutrient_unique_foods",
         "nutrient_category_totals", "nutrient_items_per_year",
+        "food_catalog_export",
     ]),
     ("strata.plans.rental", [
         "rental_films_per_category", "rental_top_actors", "rental_top_category", "rental_unstocked_films",
