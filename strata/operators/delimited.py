@@ -60,16 +60,20 @@ def convert(raw: Column, f: Field) -> Column:
 
 def parse_records(lines: DataFrame, sep: str, fields: Sequence[Field], file_col: str = "file_name",
                   line_col: str = "line") -> DataFrame:
-    """Typed fields of each line plus ``_n`` (field count) and ``_type_error`` flags."""
+    """Typed fields of each line plus ``_n`` (field count) and ``_type_error`` flags.
+
+    ``source_line`` is the line's number in its file, NULL for lines that carry none.
+    """
     parts = F.split(F.col(line_col), re.escape(sep), -1)
     raws = [F.nullif(F.get(F.col("_parts"), i), F.lit("")) for i in range(len(fields))]
     typed = [convert(r, f).alias(f.name) for r, f in zip(raws, fields)]
     type_error = F.lit(False)
     for r, f in zip(raws, fields):
         type_error = type_error | (r.isNotNull() & convert(r, f).isNull())
-    staged = lines.select(F.col(file_col).alias("file_name"), parts.alias("_parts"))
+    number = F.col("line_no") if "line_no" in lines.columns else F.lit(None)
+    staged = lines.select(F.col(file_col).alias("file_name"), number.cast("bigint").alias("source_line"), parts.alias("_parts"))
     return staged.select(
-        "file_name", *typed, F.size("_parts").alias("_n"), type_error.alias("_type_error")
+        "file_name", "source_line", *typed, F.size("_parts").alias("_n"), type_error.alias("_type_error")
     )
 
 

@@ -117,12 +117,17 @@ def merge_into_gold(spark: SparkSession, source: DataFrame, gold_root: str, tabl
     merged = m.merge_gold(current_gold(spark, table), staged, now)
     snapshot = f"{gold_root.rstrip('/')}/snapshot-{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     replace_parquet(merged, snapshot, "gold")
+    point_table(spark, table, snapshot)
+    return snapshot
+
+
+def point_table(spark: SparkSession, table: str, snapshot: str) -> None:
+    """Let the catalog table read the Parquet folder ``snapshot``, creating the table if it is new."""
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path=snapshot, source="parquet")
-    return snapshot
 
 
 def run_gold_merge(spark: SparkSession, customers_silver_path: str, profiles_silver_path: str,

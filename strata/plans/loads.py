@@ -76,7 +76,8 @@ def _append_accepted(records: DataFrame, verdicts: DataFrame, fields, table_path
     rows = records.join(accepted, "file_name", "left_semi")
     if good is not None:
         rows = rows.filter(good)
-    rows.select(*[f.name for f in fields]).write.mode("append").parquet(table_path)
+    source = [F.col("file_name").alias("source_file"), "source_line"]
+    rows.select(*[f.name for f in fields], *source).write.mode("append").parquet(table_path)
 
 
 def _one_row_per_file(files: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -127,6 +128,55 @@ def load_with_budget(lines: DataFrame, prefix: str, sep: str, fields, max_errors
     return verdicts
 
 
+# Columns of the padded tables, for a warehouse that has no file of some kind yet.
+PADDED_HEADERS = {
+    "venue": "venueid|venuename|venuecity|venuestate|venueseats",
+    "category": "catid|catgroup|catname|catdesc",
+    "date": "dateid|caldate|day|week|month|qtr|year|holiday",
+    "event": "eventid|venueid|catid|dateid|eventname|starttime",
+    "users": "userid|username|firstname|lastname|city|state|email|phone",
+}
+
+# Sales are summed per event and day before they meet the events, categories and days.  Of rows that repeat an id the
+# first one by file and line counts.
+CATEGORY_QUARTERS = """
+WITH sums AS (
+  SELECT eventid, dateid, count(*) AS sales, sum(qtysold) AS tickets, sum(pricepaid) AS revenue, sum(commission) AS commission
+  FROM {sales} GROUP BY eventid, dateid),
+events AS (
+  SELECT eventid, min_by(catid, struct(source_file, source_line)) AS catid FROM {event} WHERE eventid IS NOT NULL GROUP BY eventid),
+categories AS (
+  SELECT catid, min_by(struct(catgroup, catname), struct(source_file, source_line)) AS c FROM {category} WHERE catid IS NOT NULL GROUP BY catid),
+days AS (
+  SELECT dateid, min_by(struct(year, qtr), struct(source_file, source_line)) AS d FROM {date} WHERE dateid IS NOT NULL GROUP BY dateid)
+SELECT c.catgroup, c.catname, d.year, d.qtr, sum(sales) AS sales, sum(tickets) AS tickets,
+  CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(commission) AS DECIMAL(18,2)) AS commission
+FROM sums LEFT JOIN events USING (eventid) LEFT JOIN categories USING (catid) LEFT JOIN days USING (dateid)
+GROUP BY c.catgroup, c.catname, d.year, d.qtr
+"""
+
+
+def load_warehouse(spark: SparkSession, lines: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Load all seven kinds of ticket file below ``root`` and return the typed tables by name.
+
+    Each table keeps the file and line of its rows in ``source_file`` and ``source_line``.
+    """
+    declared = {table: [padded_field(n) for n in header.split("|")] for table, header in PADDED_HEADERS.items()}
+    for table, fields in declared.items():
+        kinds = {"timestamp": "timestamp_ntz"}
+        ddl = ", ".join(f"{f.name} {kinds.get(f.kind, f.kind)}" for f in fields)
+        spark.createDataFrame([], f"{ddl}, source_file string, source_line bigint").write.mode("append").parquet(f"{root}/{table}")
+    load_padded(spark, lines, root)
+    load_with_budget(lines, "listings_pipe", "|", LISTING_FIELDS, 5, f"{root}/listing")
+    load_with_budget(lines, "sales_tab", "\t", TICKET_SALE_FIELDS, 100, f"{root}/sales")
+    return {table: spark.read.option("mergeSchema", True).parquet(f"{root}/{table}") for table in (*declared, "listing", "sales")}
+
+
+def query_warehouse(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run SQL text over the warehouse; ``{sales}``, ``{event}`` and so on name its tables."""
+    return spark.sql(sql, **{name: df for name, df in tables.items() if f"{{{name}}}" in sql})
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_lines")
 
@@ -153,6 +203,12 @@ def load_ticket_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                             f"{out}/sales", extra=total)
 
 
+def ticket_warehouse_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket sales by event category and quarter, from a warehouse loaded with all ticket files."""
+    tables = load_warehouse(spark, _lines(spark, tables_dir), new_work_dir(spark, "ticket_warehouse"))
+    return query_warehouse(spark, tables, CATEGORY_QUARTERS)
+
+
 def _duck_fmt(fmt: str) -> str:
     return fmt.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d").replace("HH", "%H").replace("mm", "%M").replace("ss", "%S")
 

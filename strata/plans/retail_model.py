@@ -98,9 +98,10 @@ def sales_reject_reason():
     )
 
 
-def parse_customers(raw: DataFrame) -> DataFrame:
-    """Typed customer rows from all dump rows, before choosing the current one."""
+def parse_customers(raw: DataFrame, *keep: str) -> DataFrame:
+    """Typed customer rows from all dump rows, before choosing the current one; ``keep`` names further raw columns."""
     return raw.select(
+        *keep,
         parse_int("Id").alias("client_id"),
         blank_to_null("FirstName").alias("first_name"),
         blank_to_null("LastName").alias("last_name"),
@@ -110,11 +111,14 @@ def parse_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Silver customers: drop rows without id or e-mail, then keep the latest registration per id."""
-    typed = parse_customers(raw).filter(F.col("client_id").isNotNull() & F.col("email").isNotNull())
+def clean_customers(raw: DataFrame, *newest: str) -> DataFrame:
+    """Silver customers: drop rows without id or e-mail, then keep the latest registration per id.
+
+    Among equal registrations the largest values of the raw columns ``newest`` win, then those of the customer.
+    """
+    typed = parse_customers(raw, *newest).filter(F.col("client_id").isNotNull() & F.col("email").isNotNull())
     latest = latest_per_key(
-        typed, "client_id", "registration_date", ["email", "first_name", "last_name", "state"]
+        typed, "client_id", "registration_date", [*newest, "email", "first_name", "last_name", "state"]
     )
     return latest.select(*CUSTOMER_SILVER_COLUMNS)
 

@@ -25,15 +25,22 @@ sales_silver AS (
   WHERE client_id IS NOT NULL AND purchase_date IS NOT NULL AND product_name IS NOT NULL)
 """
 
-CUSTOMERS_SILVER_CTE = f"""
+
+def customers_typed_sql(*keep: str) -> str:
+    """Typed rows of all customer dumps, with the raw columns ``keep`` first."""
+    return f"""
 customers_typed AS (
-  SELECT {_INT.format(c='Id')} AS client_id,
+  SELECT {"".join(c + ", " for c in keep)}{_INT.format(c='Id')} AS client_id,
     NULLIF(trim(FirstName, ' '), '') AS first_name,
     NULLIF(trim(LastName, ' '), '') AS last_name,
     trim(Email, ' ') AS email,
     {_LOOSE_DATE.format(c='RegistrationDate')} AS registration_date,
     NULLIF(trim(State, ' '), '') AS state
-  FROM customer_dumps),
+  FROM customer_dumps)"""
+
+
+CUSTOMERS_SILVER_CTE = f"""
+{customers_typed_sql()},
 customers_silver AS (
   SELECT client_id, first_name, last_name, email, registration_date, state FROM (
     SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY registration_date DESC NULLS LAST,

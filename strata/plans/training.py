@@ -12,13 +12,16 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.features import fit_categories
 from strata.plans import measurements as meas
-from strata.session import read_table, shared_root
+from strata.session import new_work_dir, read_table, shared_root
 
 LABEL_COL = "species_label_encoded"
 TREES = 100
@@ -111,6 +114,30 @@ def train_and_report(spark: SparkSession, measurements: DataFrame, now: datetime
     return metrics, importances, top5
 
 
+def store_species_model(measurements: DataFrame, path: str) -> None:
+    """Train the full forest on the training side and store it with its feature list and species names."""
+    data, features = prepare(measurements)
+    assembler, forest = fit_forest(data.filter(~F.col("is_test")), features)
+    data.unpersist()
+    names = IndexToString(inputCol="prediction", outputCol="predicted_species",
+                          labels=fit_categories(meas.stage(measurements), meas.LABEL))
+    PipelineModel([assembler, forest, names]).write().overwrite().save(path)
+
+
+def score_species(measurements: DataFrame, model_path: str) -> DataFrame:
+    """Species and confidence that the stored model gives each sample; NULL where a feature is missing."""
+    model = PipelineModel.load(model_path)
+    mart = meas.build_mart(meas.stage(measurements.dropDuplicates([meas.KEY])), measurements, flags=False).checkpoint()
+    complete = F.lit(True)
+    for name in meas.feature_columns([]):
+        complete = complete & F.col(name).isNotNull()
+    chance = F.array_max(vector_to_array("probability")).alias("confidence")
+    scored = model.transform(mart.filter(complete)).select(meas.KEY, meas.LABEL, "predicted_species", chance)
+    missing = mart.filter(~complete).select(
+        meas.KEY, meas.LABEL, F.lit(None).cast("string").alias("predicted_species"), F.lit(None).cast("double").alias("confidence"))
+    return scored.unionByName(missing)
+
+
 def append_run(rows: DataFrame, log_path: str, run_id: str) -> None:
     """Add one run's rows to a log dataset, creating it if absent.
 
@@ -136,3 +163,11 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
 def forest_top5_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five features kept by the retrained model, ranked by full-model importance."""
     return full_model_importances(spark, read_table(spark, tables_dir, "measurements"))[1]
+
+
+def species_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the species of every sample, labelled or not, with a stored forest."""
+    measurements = read_table(spark, tables_dir, "measurements")
+    path = f"{new_work_dir(spark, 'species_model')}/forest"
+    store_species_model(measurements, path)
+    return score_species(measurements, path)

@@ -34,11 +34,14 @@ CASES = [
     ("strata.plans.loads", ["load_listings_max_errors", "load_ticket_sales"]),
     ("strata.plans.lake", ["gold_constraint_check", "sales_day_replace", "lake_catalog_partitions", "profiles_schema_merge",
                            "sales_silver_incremental"]),
+    ("strata.plans.history", ["gold_history"]),
+    ("strata.plans.crawl", ["landing_schema_crawl"]),
 ]
 PARAMS = [(mod, name) for mod, names in CASES for name in names]
 # Queries built on the gold table: the odd tables hold e-mails shared by different profiles,
 # which the gold enrichment must refuse.
-NEEDS_GOLD = {"top_tv_state", "sales_state_product_rollup", "top_products_per_state", "gold_constraint_check"}
+NEEDS_GOLD = {"top_tv_state", "sales_state_product_rollup", "top_products_per_state", "gold_constraint_check",
+              "gold_history"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
