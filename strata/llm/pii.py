@@ -28,7 +28,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\W\d_]+|\d+|\S")
 HINT = re.compile(r"[0-9@]|[\[(]\s?at\s?[\])]", re.I)
 AT_SIGN = re.compile(r"@|[\[(]\s?at\s?[\])]", re.I)
-DIGIT = re.compile(r"[0-9]")
+FEWEST_DIGITS = {"ip": 1, "card": 12, "phone": 7}
 SPAN = re.compile(r"\[(email|ip|card|phone)\|((?:[^\[\]]|\[[a-z]+\])+)\]")
 REACH = 40  # characters of context around a hint
 CUES = frozenset("at dot call phone tel telefon fax mobile number mail write contact card visa host server".split())
@@ -141,11 +141,18 @@ def _windows(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
+def _possible(kind: str, found: str) -> bool:
+    """Whether a tagged span has what its kind cannot lack, and no letters where its kind has none."""
+    if kind == "email":
+        return AT_SIGN.search(found) is not None
+    return sum(c in "0123456789" for c in found) >= FEWEST_DIGITS[kind] and (kind == "ip" or not any(map(str.isalpha, found)))
+
+
 def find_spans(chain: crf.Chain, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
     """All spans of each text by kind and start; ``True`` marks those that the tagger added.
 
     A tagged span is added only where it touches no plain span and holds what its kind cannot lack: an "at"
-    sign for an address, a digit for the others.
+    sign for an address, enough digits for the others, and no letters in a card or phone number.
     """
     plain = [plain_spans(t) for t in texts]
     places = [(i, *_tokens(t, a, b)) for i, t in enumerate(texts) for a, b in _windows(t)]
@@ -160,7 +167,7 @@ def find_spans(chain: crf.Chain, texts: Sequence[str]) -> list[list[tuple[str, i
             open_kind = None if label == "O" or label.startswith("I-") and open_kind != label[2:] else label[2:]
     out = []
     for text, own, more in zip(texts, plain, added):
-        free = [m for m in more if (AT_SIGN if m[0] == "email" else DIGIT).search(text, m[1], m[2])
+        free = [m for m in more if _possible(m[0], text[m[1]:m[2]])
                 and not any(m[1] < e and s < m[2] for _, s, e in own)]
         out.append(sorted([(*s, False) for s in own] + [(*s, True) for s in free], key=lambda s: (KINDS.index(s[0]), *s[1:])))
     return out

@@ -90,14 +90,15 @@ def test_plain_personal_data_equals_the_patterns():
 
 
 def test_disguised_personal_data(spark):
+    # made up for this test
     texts = ["my mail is peter.pan [at] neverland.example.com ok", "ring (555) 555-0199 today", None, "",
-             "on 2021-05-06 at 10:30 we met. 17 came.", "see é a@b.org, or +1 (301) 555-0346"]
+             'key A8E5949719B6B82BC439E9329B"!! AND!! SO!! ON!! 12', "on 2021-05-06 at 10:30 we met. 17 came.", "see é a@b.org, or +1 (301) 555-0346"]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     rows = df.select("text", pii.personal_data(F.col("text")).alias("s"), pii.redact(F.col("text")).alias("r")).collect()
     spans = [[(s.kind, r.text[s.start:s.end], s.added) for s in r.s] for r in rows]
-    assert spans == [[("email", "peter.pan [at] neverland.example.com", True)], [("phone", "(555) 555-0199", True)], [], [], [],
+    assert spans == [[("email", "peter.pan [at] neverland.example.com", True)], [("phone", "(555) 555-0199", True)], [], [], [], [],
                      [("email", "a@b.org", False), ("phone", "+1 (301) 555-0346", False)]]
-    assert [r.r for r in rows][2:] == [None, "", texts[4], "see é <email>, or <phone>"]
+    assert [r.r for r in rows][2:] == [None, "", texts[4], texts[5], "see é <email>, or <phone>"]
 
 
 @pytest.fixture(scope="module")
