@@ -4,7 +4,8 @@ A table projects each vector on a few Gaussian directions and cuts every project
 The difference of two vectors at distance r is, on each direction, normal with deviation r, so the chance that a
 neighbour lies in a perturbed cell follows from where the query stands in its own cell.  A query visits cells in
 the order of that chance until they hold a neighbour with the wanted probability; the candidates of all tables
-are merged and ranked by their exact distance.
+are merged and ranked by their exact distance.  That chance holds up to the distance the tables were drawn for;
+queries whose neighbours lie farther away are compared with all rows.
 """
 
 from __future__ import annotations
@@ -61,20 +62,21 @@ class HashTables:
 
 def fit_tables(rows: DataFrame, k: int, tables: int = 2, projections: int = 4, recall: float = 0.97,
                sample: int = 2048, seed: int = 3) -> HashTables | None:
-    """Draw the tables, with cells as wide as the distance at which neighbours lie; None without two vectors.
+    """Draw the tables, with cells as wide as the distance at which neighbours lie; None without vectors.
 
-    That distance comes from ``sample`` vectors.  Neighbours in the whole set are nearer than in a sample, so the
-    visited cells hold at least the share ``recall`` of them if the tables fail independently.
+    That distance comes from ``sample`` distinct vectors, as copies would draw it to zero.  The visited cells hold at
+    least the share ``recall`` of the neighbours within it if the tables fail independently.
     """
-    taken = rows.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
-    if len(taken) < 2:
+    distinct = rows.groupBy("vector").agg(F.min("id").alias("id"))
+    taken = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
+    if not len(taken):
         return None
     points = matrix(taken)
     square = (points**2).sum(axis=1)
     apart = np.sqrt(np.maximum(square[:, None] + square - 2 * points @ points.T, 0))
     np.fill_diagonal(apart, np.inf)
-    near = np.sort(apart, axis=1)[:, min(k, len(points) - 1) - 1]
-    distance = float(np.median(near)) or float(apart[np.isfinite(apart)].max()) or 1.0
+    near = np.sort(apart, axis=1)[:, min(k, len(points) - 1) - 1] if len(points) > 1 else np.zeros(1)
+    distance = float(np.median(near)) or float(apart[np.isfinite(apart)].max(initial=0.0)) or 1.0
     rng = np.random.default_rng(seed)
     return HashTables(rng.normal(size=(tables, points.shape[1], projections)), rng.random((tables, projections)),
                       1.25 * distance, distance, 1 - (1 - recall) ** (1 / tables))
@@ -102,7 +104,8 @@ def nearest_neighbours(df: DataFrame, key: Column, vector: Column, is_query: Col
     """Rows (query_id, rank, vec_id, score): about the ``k`` nearest other rows of each query, nearest first.
 
     ``is_query`` is a condition on the column ``id``.  Every usable row is indexed; zero vectors and those that
-    ``usable_vectors`` leaves out take no part.  Ties go to the smaller id; repeated ids count once.
+    ``usable_vectors`` leaves out take no part.  Ties go to the smaller id; repeated ids count once.  Queries that
+    found fewer than ``k`` rows, or the last of them beyond the reach of the tables, are searched again in all rows.
     """
     rows = usable_vectors(df, key, vector, allow_zero=False)
     tables = fit_tables(rows, k, recall=recall)
@@ -121,7 +124,17 @@ def nearest_neighbours(df: DataFrame, key: Column, vector: Column, is_query: Col
         points = np.stack(vectors.to_numpy())
         return pd.Series([np.concatenate(c) for c in zip(*(tables.visits(points, t) for t in count))])
 
-    indexed = without_spare_copies(rows, k + 1).select(F.explode(own_cells("vector")).alias("cell"), "id", "vector")
-    visits = rows.where(is_query).select(F.explode(visited_cells("vector")).alias("cell"), "id", "vector")
-    found = search_blocks(indexed, visits, lambda r, q: _nearest(k, r, q))
-    return best_results(found, k, largest=False)
+    def search(indexed: DataFrame, visits: DataFrame) -> DataFrame:
+        return best_results(search_blocks(indexed, visits, lambda r, q: _nearest(k, r, q)), k, largest=False)
+
+    data, queries = without_spare_copies(rows, k + 1), rows.where(is_query)
+    found = search(data.select(F.explode(own_cells("vector")).alias("cell"), "id", "vector"),
+                   queries.select(F.explode(visited_cells("vector")).alias("cell"), "id", "vector")).checkpoint()
+    settled = (
+        found.groupBy("query_id").agg(F.count("*").alias("rows"), F.max("score").alias("last"))
+        .where((F.col("rows") == k) & (F.col("last") <= tables.distance)).select("query_id")
+    )
+    missed = queries.join(settled, queries["id"] == settled["query_id"], "left_anti")
+    everywhere = F.lit(0).cast("long").alias("cell")
+    again = search(data.select(everywhere, "id", "vector"), missed.select(everywhere, "id", "vector"))
+    return found.join(settled, "query_id", "left_semi").union(again)

@@ -172,6 +172,29 @@ def test_neighbours_reach_the_wanted_recall(vectors):
     assert found[100][1] == (101, 0.0) and found[200][1] == (100, 0.0)
 
 
+@pytest.mark.parametrize("jitter", [0.0, 1e-6])
+def test_many_copies_do_not_hide_the_neighbours_of_other_vectors(spark, jitter):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(800, 12))
+    points[:480] = np.repeat(points[:16], 30, axis=0) + jitter * rng.normal(size=(480, 12))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in ann.nearest_neighbours(df, F.col("vec_id"), F.col("embedding"), F.col("id") % 8 == 0, k=10).collect():
+        found.setdefault(r.query_id, []).append(r.score)
+    hits = 0
+    for q in range(480, 800, 8):
+        apart = np.sort(np.sqrt(((points - points[q]) ** 2).sum(axis=1)))[1:11]
+        assert len(found[q]) == 10
+        hits += sum(s <= apart[-1] + 1e-9 for s in found[q])
+    assert hits >= 0.9 * 400
+
+
+def test_all_vectors_alike(spark):
+    df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(5)], "vec_id long, embedding array<double>")
+    found = ann.nearest_neighbours(df, F.col("vec_id"), F.col("embedding"), F.col("id") == 2, k=3).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(1, 0, 0.0), (2, 1, 0.0), (3, 3, 0.0)]
+
+
 def test_largest_products_are_exact(vectors):
     points, df = vectors
     whole = np.vstack([np.floor(points * 256), np.zeros((1, 12))])
