@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = frozenset("script style noscript template textarea title iframe svg object select button".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -26,12 +26,15 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                  "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("article aside body div footer form header main nav ol section table ul".split())
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer discussion disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination pager popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toc toolbar widget".split())
+REPLY_WORDS = frozenset("comment comments discussion disqus replies reply".split())
+STATE = re.compile(r"^(?:has|with|no|without)[-_]", re.I)  # says what an element has, not what it is
 
 
 @dataclass
@@ -44,16 +47,97 @@ class Block:
     linked: int
 
 
-def _is_aside(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
+@dataclass
+class Element:
+    """An open or closed element: whether it looks like being beside the article, and the running text below it."""
+
+    parent: int
+    tag: str
+    words: frozenset[str]
+    aside: bool
+    weight: float = 0.0
+
+
+def _tag_of(step: str) -> str:
+    return step.split(".")[0]
+
+
+def _aside_words(tag: str, attributes: str, path: tuple[str, ...]) -> frozenset[str]:
+    """Words in an element's class, id and role that name things beside an article.
+
+    Headings and paragraphs are judged by whole classes and roles only, as their ids name topics; so do the ids of
+    sections inside an article.
+    """
+    if "=" not in attributes:
+        return frozenset()
+    topics = tag in PROSE or tag == "section" and any(_tag_of(p) in ("article", "main") for p in path)
+    words: set[str] = set()
+    for kind, *values in NAMES.findall(attributes):
+        for name in "".join(values).split():
+            if topics and kind.lower() == "id":
+                if tag == "section" and name.lower() != "discussion":
+                    words.add(name.lower())
+            elif tag in PROSE:
+                words.add(name.lower())
+            elif not STATE.match(name):
+                words.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return ASIDE_WORDS & words
+
+
+def _is_aside(tag: str, words: frozenset[str], path: tuple[str, ...]) -> bool:
     if tag in ASIDE_TAGS:
         return True
-    if tag == "header" and not any(p.split(".")[0] in ("article", "main") for p in path):
+    if tag == "header" and not any(_tag_of(p) in ("article", "main") for p in path):
         return True
-    if "=" not in attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join(filter(None, (v for m in NAMES.findall(attributes) for v in m)))
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-    return not ASIDE_WORDS.isdisjoint(words)
+    return bool(words) and tag not in ("html", "body", "article", "main")
+
+
+def _running(text: str, linked: int) -> float:
+    """Weight of a block as running text: one that is mostly links counts little."""
+    return len(text) * (0.1 if 2 * linked > len(text) else 1)
+
+
+def _clear_wrappers(elements: list[Element], blocks: Sequence[tuple[int, float]]) -> None:
+    """Take back the mark of elements that hold the article itself, given the element and weight of each block.
+
+    Such an element is around the page's article or main element, or is a form or has a telling name but leaves
+    next to no running text outside.  Comments can outgrow an article, so they must leave none at all.
+    """
+    count = [0] * len(elements)
+    for at, weight in blocks:
+        elements[at].weight += weight
+        while at >= 0:
+            count[at] += 1
+            at = elements[at].parent
+    for element in reversed(elements[1:]):
+        if not element.aside:
+            elements[element.parent].weight += element.weight
+    around: dict[int, str] = {}
+    for tag in ("article", "main"):
+        own = [i for i, e in enumerate(elements) if e.tag == tag and not e.words]
+        at = max(own, key=lambda i: (elements[i].weight, -i), default=0)
+        while at > 0:
+            at = elements[at].parent
+            around[at] = tag
+    for i in range(len(elements) - 1, 0, -1):
+        element = elements[i]
+        if not element.aside or not element.weight:
+            continue
+        outside, child, at = 0.0, i, element.parent
+        while at >= 0:
+            outside += elements[at].weight - (0 if elements[child].aside else elements[child].weight)
+            child, at = at, elements[at].parent
+        if i in around:
+            wraps = around[i] == "main" or outside <= element.weight
+        else:
+            named = element.tag == "form" or element.tag not in ASIDE_TAGS and element.tag != "header"
+            share = 0 if element.words & REPLY_WORDS else 0.1
+            wraps = named and count[i] > 1 and outside <= share * element.weight
+        if wraps:
+            element.aside, at = False, element.parent
+            while at >= 0:
+                elements[at].weight += element.weight
+                at = -1 if elements[at].aside else elements[at].parent
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -64,8 +148,9 @@ def _step(tag: str, attributes: str) -> str:
 
 def read_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order.  Unclosed and stray tags are tolerated; hidden content is left out."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]  # tag, path, whether it is beside the article
+    blocks: list[tuple[str, tuple[str, ...], int, int]] = []  # text, path, element, linked
+    elements = [Element(-1, "", frozenset(), False)]
+    stack: list[tuple[str, tuple[str, ...], int]] = [("", (), 0)]  # tag, path, element
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -73,7 +158,7 @@ def read_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, stack[-1][1], stack[-1][2], linked))
+            blocks.append((text, stack[-1][1], stack[-1][2], linked))
         parts.clear()
         linked = 0
 
@@ -110,11 +195,22 @@ def read_blocks(html: str) -> list[Block]:
                     break
                 if stack[i][0] in SCOPES:
                     break
-            _, path, aside = stack[-1]
-            stack.append((tag, (*path, _step(tag, attributes)), aside or _is_aside(tag, attributes, path)))
+            _, path, parent = stack[-1]
+            words = _aside_words(tag, attributes, path)
+            elements.append(Element(parent, tag, words, _is_aside(tag, words, path)))
+            stack.append((tag, (*path, _step(tag, attributes)), len(elements) - 1))
     parts.append(html[at:])
     flush()
-    return blocks
+    if any(e.aside for e in elements):
+        _clear_wrappers(elements, [(element, _running(text, linked)) for text, _, element, linked in blocks])
+    for element in elements[1:]:
+        element.aside = element.aside or elements[element.parent].aside
+    return [Block(text, path, elements[element].aside, linked) for text, path, element, linked in blocks]
+
+
+def _container(block: Block) -> tuple[str, ...]:
+    """Path of the container that a block stands in."""
+    return block.path[:-1] if block.path and _tag_of(block.path[-1]) not in SCOPES else block.path
 
 
 def best_container(blocks: Sequence[Block]) -> tuple[str, float]:
@@ -126,8 +222,7 @@ def best_container(blocks: Sequence[Block]) -> tuple[str, float]:
     scores: dict[tuple[str, ...], float] = {}
     for block in blocks:
         if not block.aside:
-            weight = len(block.text) * (0.1 if 2 * block.linked > len(block.text) else 1)
-            own = block.path[:-1] if block.path and block.path[-1].split(".")[0] not in SCOPES else block.path
+            weight, own = _running(block.text, block.linked), _container(block)
             for depth in range(len(own), 0, -1):
                 scores[own[:depth]] = scores.get(own[:depth], 0) + weight
                 weight *= 0.7
@@ -143,9 +238,8 @@ def main_text(html: str, agreed: str | None) -> str:
     for path in (agreed, best_container(blocks)[0]):
         if path:
             steps = tuple(path.split("/"))
-            found = [b.text for b in blocks if not b.aside and b.path[: len(steps)] == steps]
-            if found:
-                return "\n\n".join(found)
+            if any(not b.aside and b.path[: len(steps)] == steps for b in blocks):
+                return "\n\n".join(b.text for b in blocks if not b.aside and b.path[: len(steps)] == steps)
     return "\n\n".join(b.text for b in blocks if not b.aside)
 
 

@@ -150,6 +150,23 @@ def test_main_text_of_a_page_with_everything_around_it(spark):
         assert texts == {0: story, 1: story, 2: story, 3: story, 10: "", 11: "alone", 12: "", 13: "tiny"}
 
 
+LONG = "Running text of the article goes on and on. " * 8
+
+
+@pytest.mark.parametrize("page, want", [
+    (f'<div class="layout has-sidebar"><article><h1>T</h1><p>{LONG}</article><div class="sidebar"><p>Other</div></div>', ["T", LONG]),
+    (f'<div class="page sidebar-right"><article><h1>T</h1><p>{LONG}</article><nav><a href=/>Home</a></nav></div>', ["T", LONG]),
+    (f'<form id="all"><div class="text"><h1>T</h1><p>{LONG}</div><div class="share">Share</div></form>', ["T", LONG]),
+    (f'<article><h2 id="related-work">Related</h2><p>{LONG}<section id="discussion"><p>We discuss</section><p class="notice-period">Ten days'
+     f'<div class="related-posts"><p>Other</div></article>', ["Related", LONG, "We discuss", "Ten days"]),
+    (f'<article><p>{LONG}</article><div id="comments"><article class="comment-body"><p>{LONG * 3}</article></div>', [LONG]),
+    ('<div class="cookie-notice">We use cookies</div><footer>Imprint</footer>', []),
+])
+def test_names_do_not_hide_the_article(page, want):
+    html = f"<html><body>{page}</body></html>"
+    assert html_text.main_text(html, html_text.best_container(html_text.read_blocks(html))[0]) == "\n\n".join(w.strip() for w in want)
+
+
 def test_mixing_reaches_the_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     targets = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
