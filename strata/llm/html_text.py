@@ -2,7 +2,8 @@
 
 Pages of one host share a template.  Each page scores its containers by the running text below them and votes
 for the path of the best one; paths are made of tags and classes with numbers generalised.  The path with the
-most votes of a host names its article container, and every page is extracted again from there.
+most votes of a host names its article container.  Every page is extracted again from there, and from the
+containers around it as far as their text belongs to the article.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                  "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("article aside body div footer form header main nav ol section table ul".split())
+LISTS = frozenset("dl li ol table tbody tfoot thead tr ul".split())  # parts of an article, never its container
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset(
@@ -217,28 +219,55 @@ def best_container(blocks: Sequence[Block]) -> tuple[str, float]:
     """Path of the container with the most running text, and that text's weight.
 
     A block counts fully for the container around it and less for each one further out; a block that is mostly
-    links counts little.
+    links counts little.  Lists and tables are parts of what is around them.
     """
     scores: dict[tuple[str, ...], float] = {}
     for block in blocks:
         if not block.aside:
             weight, own = _running(block.text, block.linked), _container(block)
             for depth in range(len(own), 0, -1):
-                scores[own[:depth]] = scores.get(own[:depth], 0) + weight
-                weight *= 0.7
+                if _tag_of(own[depth - 1]) not in LISTS:
+                    scores[own[:depth]] = scores.get(own[:depth], 0) + weight
+                    weight *= 0.7
     if not scores:
         return "", 0.0
     path = max(scores, key=lambda p: (scores[p], p))
     return "/".join(path), scores[path]
 
 
+def widened(blocks: Sequence[Block], steps: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container around ``steps`` that still belongs to the article.
+
+    That is the article or main element, if there is one.  Otherwise a container belongs to the article if it has
+    headings or paragraphs of its own; one that adds only other containers, and the body, do not.
+    """
+    for name in ("article", "main"):
+        for depth, step in enumerate(steps, 1):
+            if _tag_of(step) == name:
+                return steps[:depth]
+    best = steps
+    for depth in range(len(steps) - 1, 0, -1):
+        outer = steps[:depth]
+        if _tag_of(outer[-1]) in ("html", "body"):
+            break
+        if _tag_of(outer[-1]) in LISTS:
+            continue
+        added = [b for b in blocks if not b.aside and b.path[:depth] == outer and b.path[:len(best)] != best]
+        if any(_container(b) == outer and 2 * b.linked <= len(b.text) for b in added):
+            best = outer
+        elif added:
+            break
+    return best
+
+
 def main_text(html: str, agreed: str | None) -> str:
-    """Article text below the agreed container path, or below the page's own best container if it lacks that path."""
+    """Article text around the agreed container path, or around the page's own best container if it lacks that path."""
     blocks = read_blocks(html)
     for path in (agreed, best_container(blocks)[0]):
         if path:
             steps = tuple(path.split("/"))
             if any(not b.aside and b.path[: len(steps)] == steps for b in blocks):
+                steps = widened(blocks, steps)
                 return "\n\n".join(b.text for b in blocks if not b.aside and b.path[: len(steps)] == steps)
     return "\n\n".join(b.text for b in blocks if not b.aside)
 

@@ -167,6 +167,17 @@ def test_names_do_not_hide_the_article(page, want):
     assert html_text.main_text(html, html_text.best_container(html_text.read_blocks(html))[0]) == "\n\n".join(w.strip() for w in want)
 
 
+@pytest.mark.parametrize("page, want", [
+    (f'<article><h1>T</h1><p>Intro<div class="content"><p>{LONG}</div></article>', ["T", "Intro", LONG]),
+    (f'<div class="post"><h1>T</h1><p>Intro<div class="content"><p>{LONG}</div></div><div class="box"><p>Other</div>', ["T", "Intro", LONG]),
+    (f'<article><p>Before<ul><li>{LONG}<li>{LONG}</ul><p>After</article>', ["Before", LONG, LONG, "After"]),
+    (f'<div class="post"><p>Before<table><tr><td><p>{LONG}</table><p>After</div>', ["Before", LONG, "After"]),
+])
+def test_the_whole_article_is_kept(page, want):
+    html = f"<html><body>{page}</body></html>"
+    assert html_text.main_text(html, html_text.best_container(html_text.read_blocks(html))[0]) == "\n\n".join(w.strip() for w in want)
+
+
 def test_mixing_reaches_the_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     targets = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
