@@ -124,8 +124,9 @@ def nearest_neighbours(df: DataFrame, key: Column, vector: Column, is_query: Col
         points = np.stack(vectors.to_numpy())
         return pd.Series([np.concatenate(c) for c in zip(*(tables.visits(points, t) for t in count))])
 
-    def search(indexed: DataFrame, visits: DataFrame) -> DataFrame:
-        return best_results(search_blocks(indexed, visits, lambda r, q: _nearest(k, r, q)), k, largest=False)
+    def search(indexed: DataFrame, visits: DataFrame, few_cells: bool = False) -> DataFrame:
+        found = search_blocks(indexed, visits, lambda r, q: _nearest(k, r, q), few_cells=few_cells)
+        return best_results(found, k, largest=False)
 
     data, queries = without_spare_copies(rows, k + 1), rows.where(is_query)
     found = search(data.select(F.explode(own_cells("vector")).alias("cell"), "id", "vector"),
@@ -136,5 +137,5 @@ def nearest_neighbours(df: DataFrame, key: Column, vector: Column, is_query: Col
     )
     missed = queries.join(settled, queries["id"] == settled["query_id"], "left_anti")
     everywhere = F.lit(0).cast("long").alias("cell")
-    again = search(data.select(everywhere, "id", "vector"), missed.select(everywhere, "id", "vector"))
+    again = search(data.select(everywhere, "id", "vector"), missed.select(everywhere, "id", "vector"), few_cells=True)
     return found.join(settled, "query_id", "left_semi").union(again)

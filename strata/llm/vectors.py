@@ -16,7 +16,8 @@ def usable_vectors(df: DataFrame, key: Column, vector: Column, allow_zero: bool
     """Rows (id, vector) with double components, without those that no search can place.
 
     Left out are NULL keys, vectors that are NULL or empty or hold NULL or non-finite components, zero vectors
-    unless allowed, and vectors whose length is not the most common one.
+    unless allowed, and vectors whose length is not the most common one.  Rows that repeat an id with its vector
+    count once, so they take no places from other results.
     """
     limit = F.lit(float("inf"))
     rows = df.select(key.cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
@@ -25,7 +26,7 @@ def usable_vectors(df: DataFrame, key: Column, vector: Column, allow_zero: bool
     if not allow_zero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
     length = rows.agg(F.mode(F.size("vector"), True)).first()[0]
-    return rows.where(F.size("vector") == F.lit(length or 0))
+    return rows.where(F.size("vector") == F.lit(length or 0)).dropDuplicates(["id", "vector"])
 
 
 def without_spare_copies(rows: DataFrame, keep: int) -> DataFrame:
@@ -35,16 +36,18 @@ def without_spare_copies(rows: DataFrame, keep: int) -> DataFrame:
 
 
 def search_blocks(rows: DataFrame, visits: DataFrame, search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-                  row_block: int = 8192, visit_block: int = 2048) -> DataFrame:
+                  row_block: int = 8192, visit_block: int = 2048, few_cells: bool = False) -> DataFrame:
     """Run ``search`` on rows and visiting queries that share a ``cell``, in blocks of bounded size.
 
     Both inputs have columns (cell, id, vector).  A crowded cell is dealt into blocks, and each block of its
-    queries meets each block of its rows in a task of its own, so no task grows with the size of a cell.
+    queries meets each block of its rows in a task of its own, so no task grows with the size of a cell.  With
+    ``few_cells`` their sizes are broadcast, so that no row moves before it has its block.
     """
     def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
         return df.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
     plan = blocks(rows, row_block, "row_blocks").join(blocks(visits, visit_block, "visit_blocks"), "cell").checkpoint()
+    plan = F.broadcast(plan) if few_cells else plan
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(own)

@@ -211,6 +211,14 @@ def test_largest_products_are_exact(vectors):
         assert [found[q][r + 1] for r in range(5)] == [(ids[b], score[b]) for b in best]
 
 
+@pytest.mark.parametrize("search", [ann.nearest_neighbours, topk.largest_inner_products])
+def test_repeated_rows_take_no_places(spark, search):
+    points = np.random.default_rng(7).normal(size=(60, 4)).round(2)
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    once, twice = (sorted(search(d, F.col("vec_id"), F.col("embedding"), F.col("id") % 9 == 0, k=5).collect()) for d in (df, df.union(df)))
+    assert len(once) == 35 and twice == once
+
+
 def test_searches_over_few_or_no_vectors(vectors):
     _, df = vectors
     for search in (ann.nearest_neighbours, topk.largest_inner_products):
