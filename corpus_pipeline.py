@@ -48,15 +48,19 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that the languages' tokens reach smoothed shares.
 
-    Rates are scaled so that the most frequent language keeps a rate of one: no document is lost, and the others
-    are repeated.  The fraction of a rate decides by a hash of the document whether one more copy is made.
+    Rates are scaled so that the language with the lowest rate of its tokens keeps a rate of one: no document is
+    lost, and the others are repeated.  The fraction of a rate decides by a hash of the document whether one more copy is made.
     """
     shared_root(spark)
     name = F.xxhash64("doc_id", "text")
     rates = mixing.mixing_rates(docs, name, F.col("text"), F.col("lang"))
-    rates = rates.groupBy("key").agg(F.first("rate").alias("rate")).checkpoint()
-    least = rates.agg(F.percentile_approx("rate", 0.05)).first()[0] or 1.0
-    copies = F.greatest(F.lit(1), F.floor(F.col("rate") / max(least, 0.1) + F.pmod("key", F.lit(9973)) / 9973).cast("int"))
+    rates = rates.groupBy("key").agg(F.first("rate").alias("rate"), F.sum("tokens").alias("tokens"),
+                                     F.first("chances").alias("chances")).checkpoint()
+    some = rates.select(F.size("chances")).first()
+    share = [F.col("tokens") * F.col("chances")[i] for i in range(some[0] if some else 0)]
+    by_language = rates.agg(F.count("*"), *[F.try_divide(F.sum(s * F.col("rate")), F.sum(s)) for s in share]).first()[1:]
+    least = min((r for r in by_language if r), default=1.0)
+    copies = F.greatest(F.lit(1), F.floor(F.col("rate") / least + F.pmod("key", F.lit(9973)) / 9973).cast("int"))
     repeated = rates.select("key", copies.alias("copies")).where("copies > 1")
     joined = docs.select(F.struct(*docs.columns).alias("row"), name.alias("key")).join(repeated, "key", "left")
     every = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy")

@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents, odd rows included."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,3 +43,13 @@ def test_stages_take_effect(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_mixing_repeats_the_rarer_language_beside_few_long_texts(spark):
+    german, english = "der hund lag auf der matte und sah die katze", "the cat sat on the mat and looked away"
+    rows = [(i, f"{english} w{i}", "en", "s", 1, "k") for i in range(960)]
+    rows += [(i, " ".join([german] * (1 if i < 980 else 912) + [f"w{i}"]), "de", "s", 1, "k") for i in range(960, 1000)]
+    mixed = corpus_pipeline.mixed_to_targets(spark, spark.createDataFrame(rows, SCHEMA), None)
+    tokens = {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert mixed.select("doc_id").distinct().count() == 1000
+    assert tokens["de"] / sum(tokens.values()) == pytest.approx(0.887, abs=0.015)
