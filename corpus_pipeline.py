@@ -68,10 +68,14 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, checked to decode to the text they came from."""
+    """Token ids of every document; the job fails if they do not decode to the text they came from."""
     ranks = bpe.Ranks(rank_file())
-    found = bpe.encode_documents(docs, F.col("doc_id"), F.col("text"), ranks)
-    return found.select(F.col("key").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest")
+    found = bpe.encode_documents(docs, F.struct("doc_id", digest), F.col("text"), ranks)
+    same = F.sha2(bpe.decode_ids(spark, F.col("ids"), ranks), 256) == F.col("key.digest")
+    wrong = F.raise_error(F.concat(F.lit("token ids do not decode to the text of document "),
+                                   F.coalesce(F.col("key.doc_id").cast("string"), F.lit("NULL"))))
+    return found.select("key.doc_id", F.size("ids").alias("n_tokens"), F.when(same, F.col("ids")).otherwise(wrong).alias("ids"))
 
 
 STAGES = [

@@ -53,3 +53,11 @@ def test_mixing_repeats_the_rarer_language_beside_few_long_texts(spark):
     tokens = {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
     assert mixed.select("doc_id").distinct().count() == 1000
     assert tokens["de"] / sum(tokens.values()) == pytest.approx(0.887, abs=0.015)
+
+
+def test_encoding_fails_on_ids_of_another_text(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_documents()[:3], SCHEMA)
+    encode = bpe.encode_documents
+    monkeypatch.setattr(bpe, "encode_documents", lambda *a: encode(*a).withColumn("ids", F.slice("ids", 2, 1000)))
+    with pytest.raises(Exception, match="do not decode to the text of document"):
+        corpus_pipeline.encoded(spark, docs, None).collect()
