@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import ann, bpe, html_text, language, mixing, pii, quality, repeats, simhash, topk
+from strata.llm import (ann, bpe, collocations, html_text, language, lexical, mixing, pii, quality, repeats, simhash, token_cache,
+                        topk)
 from strata.llm.samples import sample_labels
 from strata.session import read_table, shared_root
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+COUNTING_FILE = "byte_bpe_50k.json"
 
 
 def remainder(key: str, parts: int) -> Column:
@@ -123,3 +125,23 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens; counts are kept for later runs."""
+    docs = _table(spark, tables_dir, "documents")
+    tokenizer = token_cache.Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_FILE))
+    found = token_cache.count_tokens(docs, F.col("doc_id"), F.col("text"), tokenizer, f"{shared_root(spark)}/strata/token_counts")
+    return found.select(F.col("key").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    docs, items = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    found = lexical.ranked_search(docs, F.col("doc_id"), F.col("text"), items, F.col("item_id"), F.col("text"), k=50)
+    return found.withColumnsRenamed({"query_id": "item_id", "key": "doc_id"})
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The firmest phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), F.col("lang"), F.col("text"))
