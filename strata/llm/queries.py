@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm import (ann, bpe, collocations, html_text, language, lexical, mixing, pii, quality, repeats, simhash, token_cache,
                         topk)
 from strata.llm.samples import sample_labels
-from strata.session import read_table, shared_root
+from strata.session import new_work_dir, read_table, shared_root
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_FILE = "byte_bpe_50k.json"
@@ -127,11 +127,15 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds 512 tokens; counts are kept for later runs."""
+def document_token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens.
+
+    ``cache`` names a lasting folder of counts, so that later runs encode new texts only; without it the run fills a
+    cache of its own and encodes every distinct text.
+    """
     docs = _table(spark, tables_dir, "documents")
     tokenizer = token_cache.Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_FILE))
-    found = token_cache.count_tokens(docs, F.col("doc_id"), F.col("text"), tokenizer, f"{shared_root(spark)}/strata/token_counts")
+    found = token_cache.count_tokens(docs, F.col("doc_id"), F.col("text"), tokenizer, cache or new_work_dir(spark, "token_counts"))
     return found.select(F.col("key").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 
