@@ -9,7 +9,7 @@ containers around it as far as their text belongs to the article.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S)
+MARKUP = re.compile(r"<!--|<(/?)([A-Za-z][^\s/>]*)|<[!?]")
+TAG_END = re.compile(r"""(?:"[^"]*+"|'[^']*+'|[^>"'])*+>""")  # a > inside quotes does not end a tag
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = frozenset("script style noscript template textarea title iframe svg object select button".split())
@@ -36,19 +37,72 @@ ASIDE_WORDS = frozenset(
     "notice notices pagination pager popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toc toolbar widget".split())
 REPLY_WORDS = frozenset("comment comments discussion disqus replies reply".split())
+DEEPEST = 512  # as in browsers, elements nested deeper stand beside each other
 STATE = re.compile(r"^(?:has|with|no|without)[-_]", re.I)  # says what an element has, not what it is
 
 
+class Paths:
+    """The container paths of a page as a tree; the number of a path leads to its last step and its parent's number."""
+
+    def __init__(self) -> None:
+        self.steps, self.tags, self.parents, self.depths, self.articles = [""], [""], [0], [0], [False]
+        self.numbers: dict[tuple[int, str], int] = {}
+
+    def below(self, parent: int, step: str) -> int:
+        number = self.numbers.get((parent, step))
+        if number is None:
+            number = self.numbers[parent, step] = len(self.steps)
+            tag = _tag_of(step)
+            self.steps.append(step)
+            self.tags.append(tag)
+            self.parents.append(parent)
+            self.depths.append(self.depths[parent] + 1)
+            self.articles.append(self.articles[parent] or tag in ("article", "main"))  # whether inside an article
+        return number
+
+    def chain(self, number: int) -> list[int]:
+        """Numbers of all parts of a path, outermost first."""
+        found = []
+        while number:
+            found.append(number)
+            number = self.parents[number]
+        return found[::-1]
+
+    def find(self, path: str) -> int:
+        """Number of a path written with slashes; 0 if the page lacks it."""
+        number = 0
+        for step in path.split("/"):
+            number = self.numbers.get((number, step), 0)
+            if not number:
+                break
+        return number
+
+    def meeting(self, chain: Sequence[int]) -> list[int]:
+        """For every path, how many steps of ``chain`` it shares."""
+        shared = [0] * len(self.steps)
+        for number in chain:
+            shared[number] = self.depths[number]
+        for number in range(1, len(shared)):
+            shared[number] = shared[number] or shared[self.parents[number]]
+        return shared
+
+
 @dataclass
 class Block:
-    """One block of text, the containers around it (outermost first) and how much of it is links."""
+    """One block of text, the path of the element it stands in and how much of it is links."""
 
     text: str
-    path: tuple[str, ...]
+    path: int
     aside: bool
     linked: int
 
 
+@dataclass
+class Page:
+    blocks: list[Block]
+    paths: Paths
+
+
 @dataclass
 class Element:
     """An open or closed element: whether it looks like being beside the article, and the running text below it."""
@@ -64,7 +118,7 @@ def _tag_of(step: str) -> str:
     return step.split(".")[0]
 
 
-def _aside_words(tag: str, attributes: str, path: tuple[str, ...]) -> frozenset[str]:
+def _aside_words(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
     """Words in an element's class, id and role that name things beside an article.
 
     Headings and paragraphs are judged by whole classes and roles only, as their ids name topics; so do the ids of
@@ -72,7 +126,7 @@ def _aside_words(tag: str, attributes: str, path: tuple[str, ...]) -> frozenset[
     """
     if "=" not in attributes:
         return frozenset()
-    topics = tag in PROSE or tag == "section" and any(_tag_of(p) in ("article", "main") for p in path)
+    topics = tag in PROSE or tag == "section" and in_article
     words: set[str] = set()
     for kind, *values in NAMES.findall(attributes):
         for name in "".join(values).split():
@@ -86,10 +140,10 @@ def _aside_words(tag: str, attributes: str, path: tuple[str, ...]) -> frozenset[
     return ASIDE_WORDS & words
 
 
-def _is_aside(tag: str, words: frozenset[str], path: tuple[str, ...]) -> bool:
+def _is_aside(tag: str, words: frozenset[str], in_article: bool) -> bool:
     if tag in ASIDE_TAGS:
         return True
-    if tag == "header" and not any(_tag_of(p) in ("article", "main") for p in path):
+    if tag == "header" and not in_article:
         return True
     return bool(words) and tag not in ("html", "body", "article", "main")
 
@@ -108,10 +162,10 @@ def _clear_wrappers(elements: list[Element], blocks: Sequence[tuple[int, float]]
     count = [0] * len(elements)
     for at, weight in blocks:
         elements[at].weight += weight
-        while at >= 0:
-            count[at] += 1
-            at = elements[at].parent
-    for element in reversed(elements[1:]):
+        count[at] += 1
+    for i in range(len(elements) - 1, 0, -1):
+        element = elements[i]
+        count[element.parent] += count[i]
         if not element.aside:
             elements[element.parent].weight += element.weight
     around: dict[int, str] = {}
@@ -125,17 +179,17 @@ def _clear_wrappers(elements: list[Element], blocks: Sequence[tuple[int, float]]
         element = elements[i]
         if not element.aside or not element.weight:
             continue
+        if i in around:
+            most = float("inf") if around[i] == "main" else element.weight
+        elif count[i] > 1 and (element.tag == "form" or element.tag not in ASIDE_TAGS and element.tag != "header"):
+            most = 0 if element.words & REPLY_WORDS else 0.1 * element.weight
+        else:
+            continue
         outside, child, at = 0.0, i, element.parent
-        while at >= 0:
+        while at >= 0 and outside <= most:
             outside += elements[at].weight - (0 if elements[child].aside else elements[child].weight)
             child, at = at, elements[at].parent
-        if i in around:
-            wraps = around[i] == "main" or outside <= element.weight
-        else:
-            named = element.tag == "form" or element.tag not in ASIDE_TAGS and element.tag != "header"
-            share = 0 if element.words & REPLY_WORDS else 0.1
-            wraps = named and count[i] > 1 and outside <= share * element.weight
-        if wraps:
+        if outside <= most:
             element.aside, at = False, element.parent
             while at >= 0:
                 elements[at].weight += element.weight
@@ -148,11 +202,31 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *(re.sub(r"\d+", "#", n) for n in names)])
 
 
-def read_blocks(html: str) -> list[Block]:
+def _markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, closing slash, name and attributes of every tag; comments and declarations have no name.
+
+    Every character is passed a fixed number of times: a ``<`` with no ``>`` behind it ends the search, and once
+    a quote inside a tag proves unclosed, quotes no longer protect a ``>``.
+    """
+    at, last, quoted = 0, html.rfind(">"), True
+    while (match := MARKUP.search(html, at)) and (match.start() < last or match[0] == "<!--"):
+        begin, at = match.span()
+        if match[0] == "<!--":
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+            yield begin, at, "", "", ""
+            continue
+        end = TAG_END.match(html, at) if quoted and match[2] else None
+        quoted = quoted and (end is not None or not match[2])
+        start, at = at, end.end() if end else html.index(">", at) + 1
+        yield begin, at, match[1] or "", (match[2] or "").lower(), html[start:at - 1] if match[2] else ""
+
+
+def read_blocks(html: str) -> Page:
     """Text blocks of a page in order.  Unclosed and stray tags are tolerated; hidden content is left out."""
-    blocks: list[tuple[str, tuple[str, ...], int, int]] = []  # text, path, element, linked
-    elements = [Element(-1, "", frozenset(), False)]
-    stack: list[tuple[str, tuple[str, ...], int]] = [("", (), 0)]  # tag, path, element
+    blocks: list[tuple[str, int, int, int]] = []  # text, path, element, linked
+    elements, paths = [Element(-1, "", frozenset(), False)], Paths()
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, path, element
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -164,18 +238,19 @@ def read_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    while match := TAG.search(html, at):
-        if match.start() > at:
-            parts.append(html[at:match.start()])
-            linked += links and match.start() - at
-        at = match.end()
-        if match[2] is None:
+    for start, end, closing, tag, attributes in _markup(html):
+        if start < at:  # inside hidden content
+            continue
+        if start > at:
+            parts.append(html[at:start])
+            linked += links and start - at
+        at = end
+        if not tag:
             continue
-        tag, closing, attributes = match[2].lower(), match[1], match[3]
         if tag in HIDDEN:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                found = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+                at = found.end() if found else len(html)
             continue
         if tag in INLINE:
             if tag == "a":
@@ -197,79 +272,93 @@ def read_blocks(html: str) -> list[Block]:
                     break
                 if stack[i][0] in SCOPES:
                     break
+            del stack[DEEPEST:]
             _, path, parent = stack[-1]
-            words = _aside_words(tag, attributes, path)
-            elements.append(Element(parent, tag, words, _is_aside(tag, words, path)))
-            stack.append((tag, (*path, _step(tag, attributes)), len(elements) - 1))
+            words = _aside_words(tag, attributes, paths.articles[path])
+            elements.append(Element(parent, tag, words, _is_aside(tag, words, paths.articles[path])))
+            stack.append((tag, paths.below(path, _step(tag, attributes)), len(elements) - 1))
     parts.append(html[at:])
     flush()
     if any(e.aside for e in elements):
         _clear_wrappers(elements, [(element, _running(text, linked)) for text, _, element, linked in blocks])
     for element in elements[1:]:
         element.aside = element.aside or elements[element.parent].aside
-    return [Block(text, path, elements[element].aside, linked) for text, path, element, linked in blocks]
+    return Page([Block(text, path, elements[element].aside, linked) for text, path, element, linked in blocks], paths)
 
 
-def _container(block: Block) -> tuple[str, ...]:
+def _container(block: Block, paths: Paths) -> int:
     """Path of the container that a block stands in."""
-    return block.path[:-1] if block.path and _tag_of(block.path[-1]) not in SCOPES else block.path
+    return block.path if paths.tags[block.path] in SCOPES else paths.parents[block.path]
 
 
-def best_container(blocks: Sequence[Block]) -> tuple[str, float]:
-    """Path of the container with the most running text, and that text's weight.
+def best_container(page: Page) -> tuple[str, float]:
+    """Path of the container with the most running text, and that text's weight; the first one of equals.
 
     A block counts fully for the container around it and less for each one further out; a block that is mostly
     links counts little.  Lists and tables are parts of what is around them.
     """
-    scores: dict[tuple[str, ...], float] = {}
-    for block in blocks:
+    paths = page.paths
+    scores = [0.0] * len(paths.steps)
+    for block in page.blocks:
         if not block.aside:
-            weight, own = _running(block.text, block.linked), _container(block)
-            for depth in range(len(own), 0, -1):
-                if _tag_of(own[depth - 1]) not in LISTS:
-                    scores[own[:depth]] = scores.get(own[:depth], 0) + weight
-                    weight *= 0.7
-    if not scores:
-        return "", 0.0
-    path = max(scores, key=lambda p: (scores[p], p))
-    return "/".join(path), scores[path]
+            scores[_container(block, paths)] += _running(block.text, block.linked)
+    best, top = 0, 0.0
+    for number in range(len(scores) - 1, 0, -1):  # parents come before their children
+        listed = paths.tags[number] in LISTS
+        if not listed and scores[number] and scores[number] >= top:
+            best, top = number, scores[number]
+        scores[paths.parents[number]] += scores[number] * (1 if listed else 0.7)
+    return "/".join(paths.steps[n] for n in paths.chain(best)), top
 
 
-def widened(blocks: Sequence[Block], steps: tuple[str, ...]) -> tuple[str, ...]:
-    """The outermost container around ``steps`` that still belongs to the article.
+def widened(page: Page, inner: int) -> int:
+    """The outermost container around ``inner`` that still belongs to the article.
 
     That is the article or main element, if there is one.  Otherwise a container belongs to the article if it has
     headings or paragraphs of its own; one that adds only other containers, and the body, do not.
     """
+    paths, chain = page.paths, page.paths.chain(inner)
     for name in ("article", "main"):
-        for depth, step in enumerate(steps, 1):
-            if _tag_of(step) == name:
-                return steps[:depth]
-    best = steps
-    for depth in range(len(steps) - 1, 0, -1):
-        outer = steps[:depth]
-        if _tag_of(outer[-1]) in ("html", "body"):
+        for number in chain:
+            if paths.tags[number] == name:
+                return number
+    shared = paths.meeting(chain)
+    outer_blocks = [b for b in page.blocks if not b.aside and shared[b.path] < len(chain)]
+    texts = {shared[b.path] for b in outer_blocks}
+    prose: dict[int, int] = {}  # container: fewest steps that a paragraph of its own shares with the chain
+    for b in outer_blocks:
+        if 2 * b.linked <= len(b.text):
+            own = _container(b, paths)
+            prose[own] = min(shared[b.path], prose.get(own, len(chain)))
+    best, passed = len(chain), False
+    for depth in range(len(chain) - 1, 0, -1):
+        number = chain[depth - 1]
+        passed = passed or depth in texts
+        if paths.tags[number] in ("html", "body"):
             break
-        if _tag_of(outer[-1]) in LISTS:
+        if paths.tags[number] in LISTS:
             continue
-        added = [b for b in blocks if not b.aside and b.path[:depth] == outer and b.path[:len(best)] != best]
-        if any(_container(b) == outer and 2 * b.linked <= len(b.text) for b in added):
-            best = outer
-        elif added:
+        if prose.get(number, best) < best:
+            best, passed = depth, False
+        elif passed:
             break
-    return best
+    return chain[best - 1]
+
+
+def _text_below(page: Page, number: int) -> list[str]:
+    """Texts of the blocks in the container ``number`` that belong to the article."""
+    below = page.paths.meeting([number])
+    return [b.text for b in page.blocks if not b.aside and below[b.path]]
 
 
 def main_text(html: str, agreed: str | None) -> str:
     """Article text around the agreed container path, or around the page's own best container if it lacks that path."""
-    blocks = read_blocks(html)
-    for path in (agreed, best_container(blocks)[0]):
-        if path:
-            steps = tuple(path.split("/"))
-            if any(not b.aside and b.path[: len(steps)] == steps for b in blocks):
-                steps = widened(blocks, steps)
-                return "\n\n".join(b.text for b in blocks if not b.aside and b.path[: len(steps)] == steps)
-    return "\n\n".join(b.text for b in blocks if not b.aside)
+    page = read_blocks(html)
+    for path in (agreed, best_container(page)[0]):
+        inner = page.paths.find(path) if path else 0
+        if inner and _text_below(page, inner):
+            return "\n\n".join(_text_below(page, widened(page, inner)))
+    return "\n\n".join(b.text for b in page.blocks if not b.aside)
 
 
 def extract_main_text(pages: DataFrame, key: Column, url: Column, html: Column, broadcast_bytes: int = 1 << 24) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -191,3 +192,20 @@ def test_mixing_reaches_the_targets(spark, sf001):
 def test_mixing_of_odd_rows(odd_texts):
     rows = mixing.mixing_rates(odd_texts, F.col("doc_id"), F.col("text"), F.lit(None).cast("string")).collect()
     assert sorted(map(str, (r.key for r in rows))) == sorted(str(k) for k, _ in ODD) and {r.rate for r in rows} == {1.0}
+
+
+@pytest.mark.parametrize("page", [
+    "<div>a" * 20000, "<div>a" * 20000 + "</div>" * 20000, "<div class=ad>a" * 20000, "<form>" * 20000 + "a<p>b", "<b " * 350000,
+    "<b " * 300000 + "' >x", "<p '>'" * 20000 + "'", "<!--" * 250000, "<script>" * 100000])
+def test_malformed_pages_take_linear_time(page):
+    """Made-up pages of nested or unclosed markup; quadratic work would take minutes."""
+    start = time.process_time()
+    html_text.main_text(page, None)
+    assert time.process_time() - start < 10
+
+
+def test_markup_in_quotes_and_unclosed_tags():
+    page = "<body><div><p title='a > b'>One two</p><p data-x=\"it's\">three <i>four</i></p>five < six <!-- > --> seven</div></body>"
+    assert html_text.main_text(page, None) == "One two\n\nthree four\n\nfive < six seven"
+    deep = "<article>" + "<div>" * 2000 + "<p>deep</p>" + "</div>" * 2000 + "<p>after</p></article>"
+    assert html_text.main_text(deep, None) == "deep\n\nafter"
