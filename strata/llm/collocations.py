@@ -1,10 +1,10 @@
 """Phrases whose words keep company, mined level by level over a stored relation of occurrences.
 
-The relation lists where words occur: one row for each document, its occurrences in order.  Places count the words
-of a document and skip one at the end of every piece of a sentence, so two words stand side by side in one piece
-exactly if their places differ by one.  Each level keeps the occurrences of frequent phrases (a semi-join), joins
-every one with the phrase that starts one place later (a merge of sorted lists), stores the longer occurrences and
-counts their groups.
+The relation lists which words occur where: one row for each document, its words in order, with a gap at the end of
+every piece of a sentence.  Each level takes the occurrences of frequent phrases (a semi-join), joins every one with
+the phrase that starts at the next place of the same piece (a merge of sorted lists) and counts the longer phrases by
+group.  Occurrences of longer phrases are derived from the stored words when they are counted; writing and reading
+them took more time and disk.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ LETTERS = bytes(0x0A if b in MARKS else 0x20 if b == 0x09 else b for b in range(
 PIECE_END = b"\xff"  # no byte of UTF-8
 SLICE = 1 << 22
 BITS = 26  # the filter of frequent phrases has 2**26 bits, 8 MB, whatever their number
-RELATION = "lang string, places array<int>, words array<long>"
+COUNTED = 1 << 21  # words that a task counts at once
 
 
 class WordIds(dict):
@@ -48,8 +48,8 @@ class WordIds(dict):
         return [{"id": i, "word": w} for i, w in new]
 
 
-def _occurrences(text: bytes, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
-    """Places and ids of all words of a text, in order."""
+def _occurrences(text: bytes, ids: WordIds) -> np.ndarray:
+    """Ids of all words of a text in order, and 0 after every piece."""
     text, start, parts = text.translate(LETTERS), 0, []
     while start < len(text):
         end = text.find(b" ", start + SLICE)
@@ -57,9 +57,7 @@ def _occurrences(text: bytes, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
         words = text[start:end].replace(b"\n", b" " + PIECE_END + b" ").split()
         parts.append(np.fromiter(map(ids.__getitem__, words), np.int64, len(words)))
         start = end
-    found = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    places = np.flatnonzero(found)
-    return places.astype(np.int32), found[places]
+    return np.append(np.concatenate(parts), 0) if parts else np.zeros(0, np.int64)
 
 
 def _write_relation(batches: Iterator[pa.RecordBatch], seed: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -70,9 +68,8 @@ def _write_relation(batches: Iterator[pa.RecordBatch], seed: int, bits: int) ->
         if rows:
             news[0] = ids.news()
         yield pa.record_batch(
-            [batch["lang"], pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-             pa.array(news, pa.list_(pa.struct([("id", pa.int64()), ("word", pa.binary())])))],
-            ["lang", "places", "words", "news"])
+            [batch["lang"], pa.array(rows, pa.list_(pa.int64())), pa.array(news, pa.list_(pa.struct([("id", pa.int64()), ("word", pa.binary())])))],
+            ["lang", "words", "news"])
 
 
 def _slots(langs: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -84,10 +81,8 @@ def _slots(langs: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(7)) & np.uint64((1 << BITS) - 1)
 
 
-def _lang_codes(langs: pa.Array) -> np.ndarray:
-    coded = langs.dictionary_encode()
-    codes = np.array([xxhash.xxh64_intdigest(lang) for lang in coded.dictionary.to_pylist()], np.uint64)
-    return codes[coded.indices.to_numpy()] if len(codes) else np.zeros(0, np.uint64)
+def _lang_codes(langs: pa.DictionaryArray) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(lang) for lang in langs.dictionary.to_pylist()], np.uint64)
 
 
 def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +90,8 @@ def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not len(batch):
             continue
         words = batch["words"].flatten().to_numpy().reshape(len(batch), -1)
-        slots = np.unique(_slots(_lang_codes(batch["lang"]), words))
+        langs = batch["lang"].dictionary_encode()
+        slots = np.unique(_slots(_lang_codes(langs)[langs.indices.to_numpy()], words))
         place, first = np.unique(slots >> np.uint64(6), return_index=True)
         bits = np.bitwise_or.reduceat(np.uint64(1) << (slots & np.uint64(63)), first) if len(slots) else slots
         yield pa.record_batch([pa.array(place.astype(np.int64)), pa.array(bits.view(np.int64))], ["place", "bits"])
@@ -113,43 +109,56 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _extend(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Occurrences of phrases of ``size + 1`` words, from those of frequent phrases of ``size`` words."""
-    for batch in batches:
-        counts = batch["places"].value_lengths().to_numpy()
-        rows = np.repeat(np.arange(len(batch)), counts)
-        places = batch["places"].flatten().to_numpy()
-        words = batch["words"].flatten().to_numpy().reshape(-1, size)
-        slots = _slots(_lang_codes(batch["lang"])[rows], words)
-        kept = np.flatnonzero(frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
-        rows, places, words = rows[kept], places[kept], words[kept]
-        pair = np.flatnonzero((rows[1:] == rows[:-1]) & (places[1:] == places[:-1] + 1))
-        longer = np.column_stack([words[pair], words[pair + 1, -1]])
-        ends = np.concatenate(([0], np.cumsum(np.bincount(rows[pair], minlength=len(batch))))).astype(np.int32)
-        yield pa.record_batch([batch["lang"], pa.ListArray.from_arrays(ends, pa.array(places[pair])),
-                               pa.ListArray.from_arrays(ends * np.int32(size + 1), pa.array(longer.ravel()))],
-                              ["lang", "places", "words"])
-
-
-def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences of every phrase within a batch."""
+def _frequent_places(words: np.ndarray, langs: np.ndarray, size: int, frequent: np.ndarray | None) -> np.ndarray:
+    """Sorted places where a phrase of ``size`` words starts that passes the filter."""
+    whole = words[: len(words) - size + 1] != 0
+    for shift in range(1, size):
+        whole &= words[shift: len(whole) + shift] != 0
+    places = np.flatnonzero(whole)
+    if frequent is None:
+        return places
+    slots = _slots(langs[places], np.column_stack([words[places + i] for i in range(size)]))
+    return places[(frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)]
+
+
+def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Phrases of ``size`` words with their occurrences in a part of the relation.
+
+    Beyond single words, a phrase joins two that are one word shorter, both pass the filter and start side by side.
+    """
     for batch in batches:
-        langs = batch["lang"].dictionary_encode()
-        words = batch["words"].flatten().to_numpy().reshape(-1, size)
-        group = np.repeat(langs.indices.to_numpy(), batch["places"].value_lengths().to_numpy()).astype(np.int64)
-        for column in words.T:
-            values, own = np.unique(column, return_inverse=True)
-            group = np.unique(group * len(values) + own, return_inverse=True)[1]
-        _, first, number = np.unique(group, return_index=True, return_counts=True)
-        row = np.searchsorted(np.cumsum(batch["places"].value_lengths().to_numpy()), first, side="right")
-        ends = np.arange(0, size * len(first) + 1, size, dtype=np.int32)
-        yield pa.record_batch([batch["lang"].take(pa.array(row)), pa.ListArray.from_arrays(ends, pa.array(words[first].ravel())),
-                               pa.array(number)], ["lang", "words", "number"])
-
-
-def count_phrases(relation: DataFrame, size: int) -> DataFrame:
-    """Rows (lang, words, number) of the phrases of ``size`` words in a relation; tasks count before they shuffle."""
-    counted = relation.mapInArrow(lambda b: _count(b, size), "lang string, words array<long>, number long")
+        lengths = batch["words"].value_lengths().to_numpy()
+        part = np.cumsum(lengths) // COUNTED
+        for start, end in zip(np.searchsorted(part, np.unique(part)), np.searchsorted(part, np.unique(part), side="right")):
+            langs = batch["lang"].slice(start, end - start).dictionary_encode()
+            words = batch["words"].slice(start, end - start).flatten().to_numpy()
+            row_lang = np.repeat(langs.indices.to_numpy(), lengths[start:end]).astype(np.int64)
+            if frequent is None:
+                places = _frequent_places(words, row_lang, size, None)
+            else:
+                places = _frequent_places(words, _lang_codes(langs)[row_lang], size - 1, frequent)
+                places = places[:-1][places[1:] == places[:-1] + 1]
+            group = row_lang[places]
+            ids, own = np.unique(words, return_inverse=True)
+            for shift in range(size):
+                group = group * len(ids) + own[places + shift]
+                if shift:  # small numbers again, so that products stay exact
+                    group = np.unique(group, return_inverse=True)[1]
+            _, first, number = np.unique(group, return_index=True, return_counts=True)
+            found = np.column_stack([words[places[first] + i] for i in range(size)])
+            ends = np.arange(0, size * len(first) + 1, size, dtype=np.int32)
+            yield pa.record_batch([langs.dictionary.take(pa.array(row_lang[places[first]])),
+                                   pa.ListArray.from_arrays(ends, pa.array(found.ravel())), pa.array(number)],
+                                  ["lang", "words", "number"])
+
+
+def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """Rows (lang, words, number) of the phrases of ``size`` words in a relation (lang, words).
+
+    ``frequent`` is the filter of frequent phrases one word shorter; without it all phrases count.
+    """
+    sent = relation.sparkSession.sparkContext.broadcast(frequent)
+    counted = relation.mapInArrow(lambda b: _count(b, size, sent.value), "lang string, words array<long>, number long")
     return counted.groupBy("lang", "words").agg(F.sum("number").alias("number"))
 
 
@@ -161,23 +170,19 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, max_words: int
     """
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "collocations")
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), text.cast("binary").alias("text"))
-    rows.mapInArrow(lambda b: _write_relation(b, seed, id_bits), f"{RELATION}, news array<struct<id:long,word:binary>>") \
+    rows.mapInArrow(lambda b: _write_relation(b, seed, id_bits), "lang string, words array<long>, news array<struct<id:long,word:binary>>") \
         .write.parquet(f"{work}/words")
     written = spark.read.parquet(f"{work}/words")
     names = written.select(F.inline("news")).distinct().checkpoint()
     if names.groupBy("id").count().where("count > 1").take(1):  # two words with one id: choose other ids
         return frequent_phrases(docs, lang, text, max_words, min_count, seed + 1, id_bits)
 
-    relation = written.select("lang", "places", "words")
+    relation = written.select("lang", "words")
     counts = count_phrases(relation, 1).checkpoint()
     sizes = counts.groupBy("lang").agg(F.sum("number").alias("n"))
     levels = [counts.where(F.col("number") >= min_count)]
-    for size in range(1, max_words):
-        sent = spark.sparkContext.broadcast(phrase_filter(levels[-1]))
-        relation.mapInArrow(lambda b, size=size, sent=sent: _extend(b, size, sent.value), RELATION) \
-            .write.parquet(f"{work}/phrases_{size + 1}")
-        relation = spark.read.schema(RELATION).parquet(f"{work}/phrases_{size + 1}")
-        levels.append(count_phrases(relation, size + 1).where(F.col("number") >= min_count).checkpoint())
+    for size in range(2, max_words + 1):
+        levels.append(count_phrases(relation, size, phrase_filter(levels[-1])).where(F.col("number") >= min_count).checkpoint())
     found = levels[0]
     for level in levels[1:]:
         found = found.union(level)

@@ -180,12 +180,11 @@ def test_phrases_when_words_share_an_id_at_first(spark):
 def test_long_texts_are_split_alike_in_parts(monkeypatch):
     text = ("Some words. of é漢 " * 30 + "x" * 90 + " tail,end").encode()
     terms = [t for part in lexical.split_terms(text) for t in part]
-    places, words = collocations._occurrences(text, collocations.WordIds(0))
+    words = collocations._occurrences(text, collocations.WordIds(0))
     monkeypatch.setattr(lexical, "SLICE", 25)
     monkeypatch.setattr(collocations, "SLICE", 25)
     assert [t for part in lexical.split_terms(text) for t in part] == terms == [t.encode() for t in slow_terms(text.decode())]
-    again = collocations._occurrences(text, collocations.WordIds(0))
-    assert again[0].tolist() == places.tolist() and again[1].tolist() == words.tolist()
+    assert collocations._occurrences(text, collocations.WordIds(0)).tolist() == words.tolist()
 
 
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
