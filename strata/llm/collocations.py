@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ LETTERS = bytes(0x0A if b in MARKS else 0x20 if b == 0x09 else b for b in range(
 PIECE_END = b"\xff"  # no byte of UTF-8
 SLICE = 1 << 22
 BITS = 26  # the filter of frequent phrases has 2**26 bits, 8 MB, whatever their number
-COUNTED = 1 << 21  # words that a task counts at once
+PORTION = 1 << 22  # bytes of text or of word ids that a task handles at once
 
 
 class WordIds(dict):
@@ -60,9 +61,19 @@ def _occurrences(text: bytes, ids: WordIds) -> np.ndarray:
     return np.append(np.concatenate(parts), 0) if parts else np.zeros(0, np.int64)
 
 
+def _portions(batches: Iterator[pa.RecordBatch], column: str, width: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, each of about ``PORTION`` bytes in ``column`` (or one longer row)."""
+    for batch in batches:
+        sizes = pc.coalesce(pc.binary_length(batch[column]) if width == 1 else pc.list_value_length(batch[column]), 0)
+        portion = np.cumsum(sizes.to_numpy(), dtype=np.int64) * width // PORTION
+        starts = np.flatnonzero(np.append(True, portion[1:] != portion[:-1])[:len(portion)])
+        for start, end in zip(starts, np.append(starts[1:], len(portion))):
+            yield batch.slice(start, end - start)
+
+
 def _write_relation(batches: Iterator[pa.RecordBatch], seed: int, bits: int) -> Iterator[pa.RecordBatch]:
     ids = WordIds(seed, bits)
-    for batch in batches:
+    for batch in _portions(batches, "text", 1):
         rows = [_occurrences(text.as_py() or b"", ids) for text in batch["text"]]
         news = [[] for _ in rows]
         if rows:
@@ -97,6 +108,10 @@ def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(place.astype(np.int64)), pa.array(bits.view(np.int64))], ["place", "bits"])
 
 
+def _passes(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
     """Bit filter that lets all ``phrases`` (lang, words) of one length pass, and few others.
 
@@ -118,7 +133,7 @@ def _frequent_places(words: np.ndarray, langs: np.ndarray, size: int, frequent:
     if frequent is None:
         return places
     slots = _slots(langs[places], np.column_stack([words[places + i] for i in range(size)]))
-    return places[(frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)]
+    return places[_passes(frequent, slots)]
 
 
 def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -126,30 +141,27 @@ def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray |
 
     Beyond single words, a phrase joins two that are one word shorter, both pass the filter and start side by side.
     """
-    for batch in batches:
-        lengths = batch["words"].value_lengths().to_numpy()
-        part = np.cumsum(lengths) // COUNTED
-        for start, end in zip(np.searchsorted(part, np.unique(part)), np.searchsorted(part, np.unique(part), side="right")):
-            langs = batch["lang"].slice(start, end - start).dictionary_encode()
-            words = batch["words"].slice(start, end - start).flatten().to_numpy()
-            row_lang = np.repeat(langs.indices.to_numpy(), lengths[start:end]).astype(np.int64)
-            if frequent is None:
-                places = _frequent_places(words, row_lang, size, None)
-            else:
-                places = _frequent_places(words, _lang_codes(langs)[row_lang], size - 1, frequent)
-                places = places[:-1][places[1:] == places[:-1] + 1]
-            group = row_lang[places]
-            ids, own = np.unique(words, return_inverse=True)
-            for shift in range(size):
-                group = group * len(ids) + own[places + shift]
-                if shift:  # small numbers again, so that products stay exact
-                    group = np.unique(group, return_inverse=True)[1]
-            _, first, number = np.unique(group, return_index=True, return_counts=True)
-            found = np.column_stack([words[places[first] + i] for i in range(size)])
-            ends = np.arange(0, size * len(first) + 1, size, dtype=np.int32)
-            yield pa.record_batch([langs.dictionary.take(pa.array(row_lang[places[first]])),
-                                   pa.ListArray.from_arrays(ends, pa.array(found.ravel())), pa.array(number)],
-                                  ["lang", "words", "number"])
+    for batch in _portions(batches, "words", 8):
+        langs = batch["lang"].dictionary_encode()
+        words = batch["words"].flatten().to_numpy()
+        row_lang = np.repeat(langs.indices.to_numpy(), batch["words"].value_lengths().to_numpy()).astype(np.int64)
+        if frequent is None:
+            places = _frequent_places(words, row_lang, size, None)
+        else:
+            places = _frequent_places(words, _lang_codes(langs)[row_lang], size - 1, frequent)
+            places = places[:-1][places[1:] == places[:-1] + 1]
+        group = row_lang[places]
+        ids, own = np.unique(words, return_inverse=True)
+        for shift in range(size):
+            group = group * len(ids) + own[places + shift]
+            if shift:  # small numbers again, so that products stay exact
+                group = np.unique(group, return_inverse=True)[1]
+        _, first, number = np.unique(group, return_index=True, return_counts=True)
+        found = np.column_stack([words[places[first] + i] for i in range(size)])
+        ends = np.arange(0, size * len(first) + 1, size, dtype=np.int32)
+        yield pa.record_batch([langs.dictionary.take(pa.array(row_lang[places[first]])),
+                               pa.ListArray.from_arrays(ends, pa.array(found.ravel())), pa.array(number)],
+                              ["lang", "words", "number"])
 
 
 def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
@@ -162,6 +174,17 @@ def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None =
     return counted.groupBy("lang", "words").agg(F.sum("number").alias("number"))
 
 
+def word_names(news: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Distinct rows (id, word) of all ids among the ``frequent`` words, and of few others."""
+    passing = news.sparkSession.sparkContext.broadcast(phrase_filter(frequent.select(F.lit("").alias("lang"), "words")))
+
+    def known(ids: pa.Array) -> pa.Array:
+        code = np.full(len(ids), xxhash.xxh64_intdigest(""), np.uint64)
+        return pa.array(_passes(passing.value, _slots(code, ids.to_numpy()[:, None])))
+
+    return news.where(F.arrow_udf(known, "boolean")("id")).distinct()
+
+
 def frequent_phrases(docs: DataFrame, lang: Column, text: Column, max_words: int, min_count: int,
                      seed: int = 0, id_bits: int = 63) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Phrases of up to ``max_words`` words that occur ``min_count`` times in a language, its size, and the words by id.
@@ -173,14 +196,13 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, max_words: int
     rows.mapInArrow(lambda b: _write_relation(b, seed, id_bits), "lang string, words array<long>, news array<struct<id:long,word:binary>>") \
         .write.parquet(f"{work}/words")
     written = spark.read.parquet(f"{work}/words")
-    names = written.select(F.inline("news")).distinct().checkpoint()
-    if names.groupBy("id").count().where("count > 1").take(1):  # two words with one id: choose other ids
-        return frequent_phrases(docs, lang, text, max_words, min_count, seed + 1, id_bits)
-
     relation = written.select("lang", "words")
     counts = count_phrases(relation, 1).checkpoint()
     sizes = counts.groupBy("lang").agg(F.sum("number").alias("n"))
     levels = [counts.where(F.col("number") >= min_count)]
+    names = word_names(written.select(F.inline("news")), levels[0]).checkpoint()
+    if names.groupBy("id").count().where("count > 1").take(1):  # two words with one id: choose other ids
+        return frequent_phrases(docs, lang, text, max_words, min_count, seed + 1, id_bits)
     for size in range(2, max_words + 1):
         levels.append(count_phrases(relation, size, phrase_filter(levels[-1])).where(F.col("number") >= min_count).checkpoint())
     found = levels[0]
