@@ -26,7 +26,7 @@ LETTERS = bytes(0x0A if b in MARKS else 0x20 if b == 0x09 else b for b in range(
 PIECE_END = b"\xff"  # no byte of UTF-8
 SLICE = 1 << 22
 BITS = 26  # the filter of frequent phrases has 2**26 bits, 8 MB, whatever their number
-PORTION = 1 << 22  # bytes of text or of word ids that a task handles at once
+PORTION = 1 << 21  # bytes of text or of word ids that a task handles at once
 
 
 class WordIds(dict):
@@ -43,7 +43,7 @@ class WordIds(dict):
 
     def news(self) -> list[dict]:
         new, self.new = self.new, []
-        if len(self) > 1_000_000:
+        if len(self) > 1 << 17:
             self.clear()
             self[PIECE_END] = 0
         return [{"id": i, "word": w} for i, w in new]
