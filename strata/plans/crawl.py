@@ -8,23 +8,27 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
+from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
 from strata.session import new_work_dir, read_table
+from strata.sources.split_csv import header_names, parsed, read_csv_records, read_headed_csv
 
 
-def _fits(value: Column) -> dict[str, Column]:
-    """Whether a text fits each type, in order of preference."""
+def _fits(value: Column, fraction: str = "") -> dict[str, Column]:
+    """Whether a text fits each type, in order of preference; ``fraction`` is a pattern for parts of a second."""
     day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
     return {
         "boolean": F.lower(value).isin("true", "false"),
         "bigint": value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
         "double": value.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"),
         "date": value.rlike(rf"^{day}\z") & value.try_cast("date").isNotNull(),
-        "timestamp": value.rlike(rf"^{day} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z") & value.try_cast("timestamp_ntz").isNotNull(),
+        "timestamp": value.rlike(rf"^{day} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{fraction}\z") & value.try_cast("timestamp_ntz").isNotNull(),
     }
 
 
@@ -84,6 +88,57 @@ def landing_schema_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return columns
 
 
+def profile_csv_files(spark: SparkSession, root: str, options: Mapping[str, Any], view_prefix: str = "") -> DataFrame:
+    """Profile of every column of the headed CSV files under ``root``, whose contents become typed views for SQL.
+
+    A file below ``root``, or a folder of files with one header, is a table named after it (without an extension).
+    Rows (file_name, column_name, data_type, filled, distinct_values, least, greatest): types are those that all
+    values fit, untrimmed; values that are equal in that type count once; extremes are given for numbers.
+    """
+    base = f"{root.rstrip('/')}/"
+    records = read_csv_records(spark, root, options.get("escape", "\\"))
+    records = records.withColumn("entry", F.regexp_extract("file_path", re.escape(urlparse(base).path) + "([^/]+)", 1))
+    headers = {r["entry"]: header_names(r["record"], options.get("escape", "\\"))
+               for r in records.where("is_header").groupBy("entry").agg(F.min("record").alias("record")).collect()}
+    width = max(map(len, headers.values()), default=1)
+    names = spark.createDataFrame([(e, re.sub(r"\.\w+$", "", e), n) for e, n in headers.items()],
+                                  "entry string, file_name string, names array<string>")
+    fields = parsed([f"c{i}" for i in range(width)], options).alias("row")
+    values = (
+        records.where("not is_header").select("entry", fields)
+        .select("entry", F.array(*[F.col(f"row.c{i}") for i in range(width)]).alias("values")).join(F.broadcast(names), "entry")
+        .select("file_name", F.inline(F.arrays_zip("names", F.slice("values", 1, F.size("names")).alias("values"))))
+        .toDF("file_name", "column_name", "value").groupBy("file_name", "column_name", F.nullif("value", F.lit("")).alias("value"))
+        .agg(F.count("*").alias("rows")).checkpoint()
+    )
+    listed = names.select("file_name", F.explode("names").alias("column_name"))
+    fits = _fits(F.col("value"), r"(\.[0-9]+)?")
+    known = values.where("value is not null").groupBy("file_name", "column_name").agg(
+        F.sum("rows").alias("filled"), *[F.bool_and(ok).alias(name) for name, ok in fits.items()])
+    kind = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in fits], F.lit("string"))
+    types = listed.join(known, ["file_name", "column_name"], "left").select(
+        "file_name", "column_name", kind.alias("data_type"), F.coalesce("filled", F.lit(0)).alias("filled")).checkpoint()
+
+    number = F.when(F.col("data_type").isin("bigint", "double"), F.col("value").try_cast("double") + 0.0)
+    same = F.coalesce(*[F.when(F.col("data_type") == name, F.col("value").try_cast(as_type).cast("string")) for name, as_type in
+                        (("boolean", "boolean"), ("bigint", "bigint"), ("date", "date"), ("timestamp", "timestamp_ntz"))],
+                      F.when(F.col("data_type") == "double", number.cast("string")), "value")
+    counted = (
+        values.where("value is not null").join(F.broadcast(types), ["file_name", "column_name"])
+        .groupBy("file_name", "column_name", same.alias("same")).agg(F.min(number).alias("least"), F.max(number).alias("greatest"))
+        .groupBy("file_name", "column_name").agg(F.count("*").alias("distinct_values"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    )
+    found = {(r["file_name"], r["column_name"]): r["data_type"] for r in types.collect()}
+    for entry_name, columns in headers.items():
+        name = re.sub(r"\.\w+$", "", entry_name)
+        kinds = [(c, found[name, c].replace("timestamp", "timestamp_ntz")) for c in columns]
+        rows = read_headed_csv(spark, f"{base}{entry_name}", options)
+        rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).try_cast(k).alias(c) for c, k in kinds]) \
+            .createOrReplaceTempView(f"{view_prefix}{re.sub(r'[^0-9A-Za-z_]', '_', name)}")
+    return types.join(counted, ["file_name", "column_name"], "left").select(
+        "file_name", "column_name", "data_type", "filled", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "least", "greatest")
+
+
 LANDING_SCHEMA_CRAWL_SQL = r"""
 WITH files AS (
   SELECT file_name, CASE WHEN contains(line, chr(9)) THEN chr(9) ELSE '|' END AS sep, line AS header,

@@ -18,6 +18,7 @@ from strata.plans import retail_model as m
 from strata.plans.retail_sql import GOLD_CTE, PROFILES_SILVER_CTE, SALES_SILVER_CTE
 from strata.session import new_work_dir, read_table
 from strata.sinks.files import replace_day, replace_parquet
+from strata.sources.split_csv import read_headed_csv
 from strata.sources.text_files import CSV_TEXT
 
 log = logging.getLogger("strata")
@@ -36,15 +37,9 @@ def land_bronze(spark: SparkSession, landing_root: str, bronze_path: str, column
     names are looked up case-insensitively and written under their source spelling.  Records
     may span lines, quoted empty text stays empty, and a missing value or ``NULL_TEXT`` is
     NULL.  A file whose header orders its columns differently fails the job instead of
-    landing values under the wrong name.
+    landing values under the wrong name.  Large files are read by many tasks.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("recursiveFileLookup", True)
-        .options(**CSV_TEXT)
-        .csv(landing_root)
-    )
-    replace_parquet(m.bronze(raw, columns), bronze_path, "bronze")
+    replace_parquet(m.bronze(read_headed_csv(spark, landing_root, CSV_TEXT), columns), bronze_path, "bronze")
     return spark.read.parquet(bronze_path)
 
 

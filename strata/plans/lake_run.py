@@ -15,6 +15,7 @@ from strata.plans import retail_model as m
 from strata.plans.retail_sql import GOLD_CTE, SALES_SILVER_CTE
 from strata.session import shared_root
 from strata.sinks.files import replace_parquet
+from strata.sources.split_csv import read_headed_csv
 from strata.sources.text_files import CSV_TEXT
 
 
@@ -33,7 +34,7 @@ def run_lake(spark: SparkSession, landing: str, lake_root: str, now: datetime |
     rows = []
     for entity, columns, build in (("sales", m.SALES_RAW_COLUMNS, lake.build_sales_silver),
                                    ("customers", m.CUSTOMER_RAW_COLUMNS, lake.build_customers_silver)):
-        raw = spark.read.option("header", True).option("recursiveFileLookup", True).options(**CSV_TEXT).csv(f"{landing}/{entity}")
+        raw = read_headed_csv(spark, f"{landing}/{entity}", CSV_TEXT)
         rows += [("raw", entity, raw.count()),
                  ("bronze", entity, lake.land_bronze(spark, f"{landing}/{entity}", path("bronze", entity), columns).count()),
                  ("silver", entity, build(spark, path("bronze", entity), path("silver", entity)).count())]

@@ -1,5 +1,6 @@
 """Discovered schemas: type preference, headers that differ between files, and catalog tables that gain columns."""
 
+from strata.plans import crawl
 from strata.plans.crawl import discover_columns, register_tables
 
 # Made-up files of one table; the second one has a further column.
@@ -24,3 +25,17 @@ def test_types_and_columns_of_all_files(spark, tmp_path):
     assert "late" not in spark.table("crawl_test.t").columns
     register_tables(spark, both, "crawl_test", str(tmp_path))
     assert dict(spark.table("crawl_test.t").dtypes)["late"] == "double" and len(spark.table("crawl_test.t").columns) == 7
+
+
+def test_profile_of_csv_files_and_their_views(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text('id,Fare,"when, local",note\n1,1.50,2024-01-02 03:04:05.5,"two\nlines"\n2,1.5,,""\n3,-2,2024-01-02 03:04:05,\n')
+    (tmp_path / "days").mkdir()
+    (tmp_path / "days" / "a.csv").write_text("day,ok\n2024-02-29,true\n")
+    (tmp_path / "days" / "b.csv").write_text("day,ok\n2024-03-01,FALSE\n2024-03-01, \n")
+    got = {(r.file_name, r.column_name): tuple(r)[2:] for r in crawl.profile_csv_files(spark, str(tmp_path), {}, "seen_").collect()}
+    assert got == {
+        ("trips", "id"): ("bigint", 3, 3, 1.0, 3.0), ("trips", "Fare"): ("double", 3, 2, -2.0, 1.5),
+        ("trips", "when, local"): ("timestamp", 2, 2, None, None), ("trips", "note"): ("string", 1, 1, None, None),
+        ("days", "day"): ("date", 3, 2, None, None), ("days", "ok"): ("string", 3, 3, None, None)}
+    assert spark.sql("SELECT sum(Fare), max(note) FROM seen_trips WHERE `when, local` IS NOT NULL").first()[:] == (-0.5, "two\nlines")
+    assert spark.sql("SELECT count(*) FROM seen_days WHERE day = DATE '2024-03-01'").first()[0] == 2
