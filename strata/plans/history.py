@@ -61,9 +61,10 @@ def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     dumps = read_table(spark, tables_dir, "customer_dumps")
     profiles = m.clean_profiles(read_table(spark, tables_dir, "user_profiles"))
     root, table = new_work_dir(spark, "gold_history"), f"gold_history_{uuid.uuid4().hex[:8]}"
+    customers = None
     for day in sorted(r[0] for r in dumps.select("dump_date").distinct().collect()):
-        customers = m.clean_customers(dumps.filter(F.col("dump_date") <= day), "dump_date")
-        merge_history(spark, m.enrichment_source(customers, profiles), root, table, day)
+        customers = m.update_customers(customers, dumps.filter(F.col("dump_date") == day), "dump_date").checkpoint()
+        merge_history(spark, m.enrichment_source(customers.drop("dump_date"), profiles), root, table, day)
     return spark.table(table)
 
 

@@ -116,11 +116,17 @@ def clean_customers(raw: DataFrame, *newest: str) -> DataFrame:
 
     Among equal registrations the largest values of the raw columns ``newest`` win, then those of the customer.
     """
+    return update_customers(None, raw, *newest).select(*CUSTOMER_SILVER_COLUMNS)
+
+
+def update_customers(current: DataFrame | None, raw: DataFrame, *newest: str) -> DataFrame:
+    """Silver customers and the columns ``newest`` after another dump, given those before it.
+
+    Taking dumps one by one chooses the same rows as cleaning all of them together, and reads each dump once.
+    """
     typed = parse_customers(raw, *newest).filter(F.col("client_id").isNotNull() & F.col("email").isNotNull())
-    latest = latest_per_key(
-        typed, "client_id", "registration_date", [*newest, "email", "first_name", "last_name", "state"]
-    )
-    return latest.select(*CUSTOMER_SILVER_COLUMNS)
+    rows = typed if current is None else typed.unionByName(current)
+    return latest_per_key(rows, "client_id", "registration_date", [*newest, "email", "first_name", "last_name", "state"])
 
 
 def clean_profiles(raw: DataFrame) -> DataFrame:
