@@ -69,6 +69,7 @@ def _portions(batches: Iterator[pa.RecordBatch], column: str, width: int) -> Ite
         starts = np.flatnonzero(np.append(True, portion[1:] != portion[:-1])[:len(portion)])
         for start, end in zip(starts, np.append(starts[1:], len(portion))):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # the next batch needs the room
 
 
 def _write_relation(batches: Iterator[pa.RecordBatch], seed: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -118,9 +119,9 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     Its size is fixed.  What passes by chance only adds rows that the next count drops.
     """
     parts = phrases.select("lang", "words").mapInArrow(_filter_words, "place long, bits long")
-    table = parts.groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    table = parts.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(1 << (BITS - 6), np.uint64)
-    out[table["place"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64).view(np.uint64)
+    out[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return out
 
 
