@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import crawl, history, lake, lake_run, loads, measurements, nutrients, rental, retail, text_reports, training
+from strata.plans import crawl, gold_updates, history, lake, lake_run, loads, measurements, nutrients, rental, retail, text_reports, training
 
-JOB_MODULES = [retail, lake, history, nutrients, rental, text_reports, measurements, loads, crawl, training]
+JOB_MODULES = [retail, lake, history, gold_updates, nutrients, rental, text_reports, measurements, loads, crawl, training]
 
 
 def job_names() -> list[str]:

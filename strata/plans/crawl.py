@@ -32,11 +32,11 @@ def _fits(value: Column, fraction: str = "") -> dict[str, Column]:
     }
 
 
-def discover_columns(lines: DataFrame) -> DataFrame:
-    """Rows (table_name, column_name, data_type, filled) for the files in ``lines`` (file_name, line_no, line).
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Rows (table_name, line_no, names, values) for the files in ``lines`` (file_name, line_no, line).
 
     Line 1 is the header, and a tab in it makes tabs the separator instead of ``|``.  Files that differ only in a
-    final number (``name_12.txt``) form one table.  Missing fields count as empty and surplus ones are ignored.
+    final number (``name_12.txt``) form one table.
     """
     def fields(line: str) -> Column:
         return F.when(F.col("tabs"), F.split(line, "\t", -1)).otherwise(F.split(line, r"\|", -1))
@@ -45,10 +45,18 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     headers = broadcast_if_small(headers.select(
         "file_name", "tabs", F.regexp_replace("file_name", r"_[0-9]+\.txt\z", "").alias("table_name"),
         F.transform(fields("header"), F.lower).alias("names")))
+    return lines.join(headers, "file_name").select("table_name", "line_no", "names", fields("line").alias("values"))
+
+
+def discover_columns(lines: DataFrame) -> DataFrame:
+    """Rows (table_name, column_name, data_type, filled) for the tables that ``split_lines`` finds.
+
+    Missing fields count as empty and surplus ones are ignored.
+    """
     # The header line stands for its columns without a value, so that a column without any is listed too.
-    own = F.when(F.col("line_no") == 1, F.array().cast("array<string>")).otherwise(fields("line"))
+    own = F.when(F.col("line_no") == 1, F.array().cast("array<string>")).otherwise(F.col("values"))
     found = (
-        lines.join(headers, "file_name").select("table_name", F.inline(F.arrays_zip("names", own.alias("values"))))
+        split_lines(lines).select("table_name", F.inline(F.arrays_zip("names", own.alias("values"))))
         .toDF("table_name", "column_name", "value").filter(F.col("column_name") != "")
         .withColumn("value", F.nullif("value", F.lit("")))
     )
@@ -59,6 +67,27 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     return per_column.select("table_name", "column_name", kind.alias("data_type"), "filled")
 
 
+def catalog_name(table: str) -> str:
+    """A table's name without the characters that the catalog refuses."""
+    return re.sub(r"\W", "_", table, flags=re.ASCII)
+
+
+def write_tables(lines: DataFrame, columns: DataFrame, root: str) -> None:
+    """Append the rows of every discovered table to its Parquet folder below ``root``, with the types found.
+
+    Empty fields are NULL.  The lines are read once and dealt out by table; each table is then typed by itself.
+    """
+    spark, staged = lines.sparkSession, new_work_dir(lines.sparkSession, "landing_rows")
+    split_lines(lines).where("line_no > 1").drop("line_no").withColumn("part", F.col("table_name")) \
+        .hint("rebalance", "part").write.partitionBy("part").parquet(staged)
+    rows = spark.read.parquet(staged)
+    for table in columns.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct("column_name", "data_type"))).alias("found")).collect():
+        typed = [F.nullif(F.get("values", F.array_position("names", c["column_name"]).cast("int") - 1), F.lit(""))
+                 .try_cast(c["data_type"]).alias(c["column_name"]) for c in table["found"]]
+        rows.where((F.col("part") == table["table_name"]) & (F.col("table_name") == table["table_name"])).select(*typed) \
+            .write.mode("append").parquet(f"{root.rstrip('/')}/{catalog_name(table['table_name'])}")
+
+
 def register_tables(spark: SparkSession, columns: DataFrame, database: str, root: str) -> list[str]:
     """Register each discovered table over its Parquet folder below ``root``; return the table names.
 
@@ -68,7 +97,7 @@ def register_tables(spark: SparkSession, columns: DataFrame, database: str, root
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     tables: dict[str, dict[str, str]] = {}
     for row in columns.orderBy("table_name", "column_name").collect():
-        name = re.sub(r"\W", "_", row["table_name"], flags=re.ASCII)
+        name = catalog_name(row["table_name"])
         tables.setdefault(name, {}).setdefault(row["column_name"], row["data_type"])
     for name, found in tables.items():
         table = f"{database}.`{name}`"
@@ -82,9 +111,16 @@ def register_tables(spark: SparkSession, columns: DataFrame, database: str, root
 
 
 def landing_schema_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tables, columns and types found in the delimited landing files, registered in a database of their own."""
-    columns = discover_columns(read_table(spark, tables_dir, "load_lines")).checkpoint()
-    register_tables(spark, columns, f"landing_{uuid.uuid4().hex[:8]}", new_work_dir(spark, "landing_crawl"))
+    """Tables, columns and types found in the delimited landing files, registered with their rows in a database of their own."""
+    return crawl_landing(spark, read_table(spark, tables_dir, "load_lines"), f"landing_{uuid.uuid4().hex[:8]}")
+
+
+def crawl_landing(spark: SparkSession, lines: DataFrame, database: str) -> DataFrame:
+    """Discover the tables in ``lines``, write their typed rows and register them in ``database``; return the columns."""
+    root = new_work_dir(spark, "landing_crawl")
+    columns = discover_columns(lines).checkpoint()
+    write_tables(lines, columns, root)
+    register_tables(spark, columns, database, root)
     return columns
 
 

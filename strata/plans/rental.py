@@ -7,6 +7,8 @@ film rather than one row per rental and the bridge fan-out multiplies counts ins
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -203,3 +205,52 @@ firsts AS (SELECT o.film_id, o.n, min(opened) AS first_peak FROM open_loans o JO
 SELECT f.film_id, f.title, (SELECT count(*) FROM inventory i WHERE i.film_id = f.film_id) AS copies,
   coalesce(p.n, 0) AS peak_loans, p.first_peak FROM film f LEFT JOIN firsts p ON f.film_id = p.film_id
 """
+
+
+def apply_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """The table after all ``steps``, each of which turns a whole table into another."""
+    for step in steps:
+        df = df.transform(step)
+    return df
+
+
+def customer_retention(rentals: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """How many customers of each starting month rent again in later months, and what they pay.
+
+    The caller's ``steps`` prepare the rentals and leave ``customer_id``, ``month`` (a first day) and ``amount``.  A
+    customer starts in the earliest month; months in which nobody of a start month rented have no row.
+    """
+    monthly = apply_steps(rentals, steps).groupBy("customer_id", "month").agg(F.sum("amount").alias("amount"))
+    starts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = starts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    later = (F.months_between("month", "cohort_month")).cast("int").alias("months_later")
+    return (
+        monthly.join(starts, "customer_id").groupBy("cohort_month", later)
+        .agg(F.count("*").alias("active_customers"), F.sum("amount").cast("decimal(15,2)").alias("revenue"))
+        .join(sizes, "cohort_month")
+        .select("cohort_month", "months_later", "cohort_size", "active_customers",
+                (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")
+    )
+
+
+def paid(rentals: DataFrame) -> DataFrame:
+    return rentals.where("amount IS NOT NULL")
+
+
+def with_month(rentals: DataFrame) -> DataFrame:
+    return rentals.withColumn("month", F.trunc("rental_date", "month"))
+
+
+def rental_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention by starting month of the customers with paid rentals."""
+    return customer_retention(read_table(spark, tables_dir, "rental"), [paid, with_month])
+
+
+RENTAL_CUSTOMER_RETENTION_SQL = """
+WITH paid AS (SELECT customer_id, CAST(date_trunc('month', rental_date) AS DATE) AS month, amount FROM rental WHERE amount IS NOT NULL),
+started AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM paid),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM started GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_later, any_value(cohort_size) AS cohort_size,
+  count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / any_value(cohort_size) AS retention, sum(amount) AS revenue
+FROM started JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

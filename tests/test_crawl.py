@@ -39,3 +39,15 @@ def test_profile_of_csv_files_and_their_views(spark, tmp_path):
         ("days", "day"): ("date", 3, 2, None, None), ("days", "ok"): ("string", 3, 3, None, None)}
     assert spark.sql("SELECT sum(Fare), max(note) FROM seen_trips WHERE `when, local` IS NOT NULL").first()[:] == (-0.5, "two\nlines")
     assert spark.sql("SELECT count(*) FROM seen_days WHERE day = DATE '2024-03-01'").first()[0] == 2
+
+
+def test_crawled_tables_hold_the_typed_lines(spark, sf0001):
+    found = crawl.crawl_landing(spark, _lines(spark, {"t_1.txt": FIRST, "t_22.txt": SECOND, "o-k.txt": ["a", "x"]}), "crawled_rows")
+    assert found.count() == 8
+    rows = spark.sql("SELECT id, flag, year(day), size, late FROM crawled_rows.t ORDER BY id").collect()
+    assert [tuple(r) for r in rows] == [(-2, False, 2024, 2.0, None), (1, True, 2024, 1.5, None), (3, False, None, None, 9223372036854775808.0)]
+    assert spark.sql("SELECT a FROM crawled_rows.`o_k_txt`").first()[0] == "x"
+    lines = spark.read.parquet(f"{sf0001}/load_lines.parquet")
+    crawl.crawl_landing(spark, lines, "crawled_files")
+    total = sum(spark.table(f"crawled_files.{t.name}").count() for t in spark.catalog.listTables("crawled_files") if not t.isTemporary)
+    assert total == lines.where("line_no > 1").count() > 100

@@ -20,7 +20,7 @@ CASES = [
     ("strata.plans.rental", [
         "rental_films_per_category", "rental_top_actors", "rental_top_category", "rental_unstocked_films",
         "rental_unstocked_titles_except", "rental_top_actors_in_category", "rental_actor_full_names",
-        "film_peak_loans",
+        "film_peak_loans", "rental_customer_retention",
     ]),
     ("strata.plans.text_reports", [
         "film_description_word_counts", "film_description_top_words", "film_description_vocabulary",
