@@ -35,6 +35,7 @@ CASES = [
     ("strata.plans.lake", ["gold_constraint_check", "sales_day_replace", "lake_catalog_partitions", "profiles_schema_merge",
                            "sales_silver_incremental"]),
     ("strata.plans.history", ["gold_history"]),
+    ("strata.plans.gold_updates", ["gold_match_conflicts"]),
     ("strata.plans.crawl", ["landing_schema_crawl"]),
 ]
 PARAMS = [(mod, name) for mod, names in CASES for name in names]
