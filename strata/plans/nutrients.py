@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from strata.functions.cleaning import band, parse_date_strict
 from strata.operators.joins import broadcast_if_small
 from strata.session import new_work_dir
+from strata.sinks.files import replace_parquet
+from strata.sources.split_json import read_json_list
 
 # Declared document layout; reading with it avoids schema inference over every file.
 NUTRIENT_SCHEMA = StructType([
@@ -53,6 +55,24 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", multi_l
     return reader.format(fmt).load(path)
 
 
+def import_foods(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Import a food database, one JSON document {"foods": [...]}, as the table of foods at ``table_path``.
+
+    The table replaces the earlier import and holds every food with its nested nutrients and its ``position`` in the
+    document, from 1.  The document is read by many tasks and may be larger than the memory of any machine.
+    """
+    foods = read_json_list(spark, path, "foods", FOOD_SCHEMA.simpleString())
+    replace_parquet(foods.select("position", "element.*"), table_path, "foods")
+    return spark.read.parquet(table_path)
+
+
+def food_overview(foods: DataFrame) -> DataFrame:
+    """Imported foods with the number of their nutrients, and of those without a value."""
+    nutrients = F.coalesce("foodNutrients", F.array().cast(FOOD_SCHEMA["foodNutrients"].dataType))
+    return foods.select("position", *[f.name for f in FOOD_SCHEMA if f.name != "foodNutrients"], F.size(nutrients).alias("nutrients"),
+                        F.size(F.filter(nutrients, lambda n: n["value"].isNull())).alias("unvalued"))
+
+
 def flatten(documents: DataFrame) -> DataFrame:
     """One row per nutrient measurement of every food, under the report names.
 
