@@ -11,12 +11,14 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.features import fit_categories
@@ -138,6 +140,46 @@ def score_species(measurements: DataFrame, model_path: str) -> DataFrame:
     return scored.unionByName(missing)
 
 
+def correlated_groups(rows: DataFrame, features: list[str], least: float = 0.95) -> list[list[str]]:
+    """Groups of features whose values correlate by at least ``least``, either way, directly or through others."""
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    alike = np.abs(Correlation.corr(vectors, "features").first()[0].toArray()) >= least  # False for constant features
+    groups, left = [], set(range(len(features)))
+    while left:
+        group, reached = set(), {min(left)}
+        while reached:
+            group |= reached
+            reached = {int(j) for i in reached for j in np.flatnonzero(alike[i])} - group
+        groups.append([features[i] for i in sorted(group)])
+        left -= group
+    return groups
+
+
+def group_importances(model, assembler, test: DataFrame, groups: list[list[str]], repetitions: int = 10,
+                      shuffled_together: int = 10_000) -> DataFrame:
+    """How much accuracy the model loses on ``test`` when the values of a group of features are shuffled among the rows.
+
+    In every repetition each row takes the group's values from the next row in a random order.  Large tables are dealt at
+    random into parts of about ``shuffled_together`` rows, and rows change values within their part.
+    """
+    rows = assembler.transform(test).select(meas.KEY, F.col(LABEL_COL).cast("double").alias("label"), vector_to_array("features").alias("own"))
+    parts = max(1, rows.count() // shuffled_together)
+    repeated = rows.withColumn("repetition", F.explode(F.sequence(F.lit(1), F.lit(repetitions))))
+    repeated = repeated.withColumn("part", F.pmod(F.xxhash64(meas.KEY, "repetition", F.lit("part")), F.lit(parts)))
+    part = Window.partitionBy("repetition", "part").orderBy(F.xxhash64(meas.KEY, "repetition"), meas.KEY)
+    other = F.coalesce(F.lead("own").over(part), F.first("own").over(part))
+    names = assembler.getInputCols()
+    options = [F.struct(F.lit(number).alias("number"), F.array(*[F.lit(n in group) for n in names]).alias("taken")) for number, group in enumerate(groups)]
+    mixed = repeated.withColumn("other", other).select("label", "own", "other", F.inline(F.array(*options)))
+    values = F.transform("own", lambda value, i: F.when(F.get("taken", i), F.get("other", i)).otherwise(value))
+    scored = model.transform(mixed.select("label", "number", array_to_vector(values).alias("features")))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    kept = scored.groupBy("number").agg(F.avg(right).alias("kept"))
+    described = rows.sparkSession.createDataFrame(
+        [(i, ",".join(sorted(g)), len(g)) for i, g in enumerate(groups)], "number int, features string, features_count int")
+    return described.join(kept, "number", "left").select("features", "features_count", (F.lit(accuracy(model, assembler, test)) - F.col("kept")).alias("importance"))
+
+
 def append_run(rows: DataFrame, log_path: str, run_id: str) -> None:
     """Add one run's rows to a log dataset, creating it if absent.
 
@@ -165,6 +207,20 @@ def forest_top5_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_model_importances(spark, read_table(spark, tables_dir, "measurements"))[1]
 
 
+def forest_group_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each group of features that say nearly the same adds to the full forest's accuracy on the test side.
+
+    Importances of single features share out what copies of a column say; groups do not.
+    """
+    measurements = read_table(spark, tables_dir, "measurements")
+    data, features = prepare(measurements)
+    assembler, full = fit_forest(data.filter(~F.col("is_test")), features)
+    mart = meas.build_mart(meas.stage(measurements), flags=False).dropna(subset=features)
+    report = group_importances(full, assembler, data.filter("is_test"), correlated_groups(mart, features)).checkpoint()
+    data.unpersist()
+    return report
+
+
 def species_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the species of every sample, labelled or not, with a stored forest."""
     measurements = read_table(spark, tables_dir, "measurements")
