@@ -22,6 +22,7 @@ CASES = [
         "rental_unstocked_titles_except", "rental_top_actors_in_category", "rental_actor_full_names",
         "film_peak_loans", "rental_customer_retention",
     ]),
+    ("strata.plans.recommendations", ["film_recommendations"]),
     ("strata.plans.text_reports", [
         "film_description_word_counts", "film_description_top_words", "film_description_vocabulary",
         "product_token_counts", "load_line_totals", "load_lines_grep",
