@@ -108,7 +108,7 @@ def recommend(known: DataFrame, k: int = 5, tile: int = TILE, cells: int = CELLS
     rows = known.select("*", _tile("customer_id", blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"))
     columns = similar.select("*", _tile("film_id", tiles).alias("tile"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     best = rows.groupBy("block", "tile").cogroup(columns.groupBy("block", "tile")).applyInPandas(
-        lambda a, b: _best(k)(a, b), "customer_id long, film_id long, score double")
+        _best(k), "customer_id long, film_id long, score double")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "film_id", "score")
 
