@@ -2,7 +2,7 @@
 
 from math import sqrt
 
-from strata.plans.recommendations import known_films, recommend
+from strata.plans.recommendations import _tiles, film_similarities, known_films, recommend
 
 
 def test_tiles_do_not_change_the_scores(spark):
@@ -29,3 +29,15 @@ def test_unknown_copies_and_empty_tables(spark):
     known = known_films(rental, inventory)
     assert [tuple(r) for r in known.collect()] == [(1, 5)]
     assert recommend(known).count() == recommend(known.limit(0)).count() == 0
+
+
+def test_customers_go_only_to_tiles_with_films_like_theirs(spark):
+    """Circles of customers and films without links between them: more circles need more tiles, but no more of them a customer."""
+    for circles in (4, 16):
+        known = spark.range(circles * 20).selectExpr("id AS customer_id", "explode(sequence(0, 5)) AS i").selectExpr(
+            "customer_id", "floor(customer_id / 20) * 10 + (customer_id + i) % 10 AS film_id").checkpoint()
+        similar = film_similarities(known).checkpoint()
+        tiles = _tiles(similar, 90)
+        assert similar.count() == circles * 90 and tiles.select("tile").distinct().count() > circles / 3
+        needed = similar.join(tiles, "film_id").select("other_id", "tile").distinct()
+        assert needed.count() == circles * 10
