@@ -209,3 +209,20 @@ def test_markup_in_quotes_and_unclosed_tags():
     assert html_text.main_text(page, None) == "One two\n\nthree four\n\nfive < six seven"
     deep = "<article>" + "<div>" * 2000 + "<p>deep</p>" + "</div>" * 2000 + "<p>after</p></article>"
     assert html_text.main_text(deep, None) == "deep\n\nafter"
+
+
+def test_every_labelled_text_shapes_the_quality_model(spark):
+    """Texts made up for the test: one bad text among many good ones moves the model, and groups agree with all pairs."""
+    texts = [(i, f"A plain sentence, number {i}, with some words." if i % 3 else f"BUY {i} !!! NOW {i} !!!", int(i % 3 > 0)) for i in range(900)]
+    rows = spark.createDataFrame(texts, "id long, text string, label int")
+
+    def fit(df):
+        return quality.fit_quality_model(df, F.col("id"), quality.text_statistics(F.col("text")), F.col("label"), group=100)
+
+    model, whole = fit(rows), quality.train([(t, q) for _, t, q in texts])
+    assert np.allclose(model.mean, whole.mean) and np.allclose(model.scale, whole.scale)
+    assert np.corrcoef(model.weights, whole.weights)[0, 1] > 0.99
+    scored = rows.select("label", quality.score_quality(model, F.col("text")).alias("a"),
+                         quality.score_statistics(model, quality.text_statistics(F.col("text"))).alias("b")).collect()
+    assert all(abs(r.a - r.b) < 1e-6 and (r.a >= 0.3 - 1e-9) == (r.label == 1) for r in scored)
+    assert not np.allclose(fit(rows.where("id != 0")).mean, model.mean, rtol=1e-9, atol=0)
