@@ -9,6 +9,7 @@ single reduce task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +54,10 @@ def expand_copies(df: DataFrame, copies: Column | str, block: int = 10_000) -> D
 
 
 
-def duplicate_rows(df: DataFrame, cols: Sequence[str], count_name: str = "copies") -> DataFrame:
-    """Distinct rows of ``cols`` that occur at least twice, with their number of copies."""
-    return (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .filter(F.col(count_name) >= 2)
-    )
+def duplicate_rows(df: DataFrame, cols: Sequence[str], count_name: str = "copies", rows_per_task: int = 1_000_000) -> DataFrame:
+    """Distinct rows of ``cols`` that occur at least twice, with their number of copies.
+
+    Most rows are distinct and stay in memory until the end, so larger tables are dealt to more tasks.
+    """
+    dealt = df.repartition(max(1, ceil(df.count() / rows_per_task)), *cols)
+    return dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) >= 2)

@@ -236,3 +236,12 @@ def test_expand_copies_splits_large_groups(spark):
     got = {r.k: r["count"] for r in expand_copies(df, "n", block=10).groupBy("k").count().collect()}
     assert got == {"hot": 25_000, "one": 1, "edge": 10}
     assert expand_copies(df, "n", block=10).columns == ["k", "n"]
+
+
+def test_duplicates_of_larger_tables_are_counted_by_more_tasks(spark):
+    from strata.operators.keyed import duplicate_rows
+
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS a", "id % 1500 AS b")
+    found = duplicate_rows(rows, ["a", "b"], rows_per_task=100)
+    assert found.rdd.getNumPartitions() == 30
+    assert sorted((r.a, r.b, r.copies) for r in found.collect()) == [(None, b, 2) for b in range(0, 1500, 3)]
