@@ -136,6 +136,13 @@ def test_repeats_equal_brute_force(spark, group_rows):
     assert got == dict(enumerate(brute_repeats(texts, 40)))
 
 
+def test_repeats_shuffle_the_texts_once_for_both_joins(spark):
+    df = spark.range(50).select("id", F.concat(F.lit("a passage that each of the texts holds once " * 3), F.col("id")).alias("text"))
+    found = repeats.remove_repeats(df, F.col("id"), F.col("text"), 40)
+    assert len(found.collect()) == 50
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_texts_longer_than_a_block_are_read_in_slices(monkeypatch):
     rng = random.Random(8)
     text = "".join(rng.choices("abcdef", k=5000)).encode()
