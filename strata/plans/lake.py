@@ -39,10 +39,15 @@ def land_bronze(spark: SparkSession, landing_root: str, bronze_path: str, column
     NULL.  A file whose header orders its columns differently fails the job instead of
     landing values under the wrong name.  Large files are read by many tasks.
     """
-    replace_parquet(m.bronze(read_headed_csv(spark, landing_root, CSV_TEXT), columns), bronze_path, "bronze")
+    write_bronze(spark, landing_root, bronze_path, columns)
     return spark.read.parquet(bronze_path)
 
 
+def write_bronze(spark: SparkSession, landing_root: str, bronze_path: str, columns: list[str]) -> int:
+    """Replace bronze as ``land_bronze`` does; return the number of landed records, counted as they pass."""
+    return replace_parquet(m.bronze(read_headed_csv(spark, landing_root, CSV_TEXT), columns), bronze_path, "bronze")
+
+
 def build_sales_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Clean bronze sales into silver partitioned by purchase date, replacing all partitions."""
     silver = m.clean_sales(spark.read.parquet(bronze_path))

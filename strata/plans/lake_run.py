@@ -15,8 +15,6 @@ from strata.plans import retail_model as m
 from strata.plans.retail_sql import GOLD_CTE, SALES_SILVER_CTE
 from strata.session import shared_root
 from strata.sinks.files import replace_parquet
-from strata.sources.split_csv import read_headed_csv
-from strata.sources.text_files import CSV_TEXT
 
 
 def run_lake(spark: SparkSession, landing: str, lake_root: str, now: datetime | None = None) -> DataFrame:
@@ -34,9 +32,8 @@ def run_lake(spark: SparkSession, landing: str, lake_root: str, now: datetime |
     rows = []
     for entity, columns, build in (("sales", m.SALES_RAW_COLUMNS, lake.build_sales_silver),
                                    ("customers", m.CUSTOMER_RAW_COLUMNS, lake.build_customers_silver)):
-        raw = read_headed_csv(spark, f"{landing}/{entity}", CSV_TEXT)
-        rows += [("raw", entity, raw.count()),
-                 ("bronze", entity, lake.land_bronze(spark, f"{landing}/{entity}", path("bronze", entity), columns).count()),
+        rows += [("raw", entity, lake.write_bronze(spark, f"{landing}/{entity}", path("bronze", entity), columns)),
+                 ("bronze", entity, spark.read.parquet(path("bronze", entity)).count()),
                  ("silver", entity, build(spark, path("bronze", entity), path("silver", entity)).count())]
     profiles = lake.build_profiles_silver(spark, f"{landing}/user_profiles", path("silver", "user_profiles"))
     rows += [("raw", "user_profiles", spark.read.text(f"{landing}/user_profiles").count()),

@@ -408,9 +408,12 @@ def test_indented_json_arrays_load_as_whole_files(spark, tmp_path):
         ingestion.read_json_days(spark, str(tmp_path), ["2022-08-09"]).collect()
 
 
-def test_lake_run_keeps_odd_text_and_answers_from_its_tables(spark, tmp_path):
+def test_lake_run_keeps_odd_text_and_answers_from_its_tables(spark, tmp_path, monkeypatch):
     from strata.plans import lake_run
 
+    read, reads = type(spark.read).csv, []
+    monkeypatch.setattr(type(spark.read), "csv", lambda *args, **options: reads.append(1) or read(*args, **options))
+
     # Made-up landing files: empty and missing values, quotes, a line break inside a record.
     (tmp_path / "in" / "sales" / "file_date=2022-09-01").mkdir(parents=True)
     (tmp_path / "in" / "customers" / "dump_date=2022-08-01").mkdir(parents=True)
@@ -425,6 +428,7 @@ def test_lake_run_keeps_odd_text_and_answers_from_its_tables(spark, tmp_path):
         assert rows == {("raw", "sales"): 4, ("bronze", "sales"): 4, ("silver", "sales"): 3, ("raw", "customers"): 1,
                         ("bronze", "customers"): 1, ("silver", "customers"): 1, ("raw", "user_profiles"): 1,
                         ("silver", "user_profiles"): 1, ("gold", "user_profiles"): 1}
+    assert len(reads) == 4  # sales and customers, once in each run
     products = {r.Product for r in spark.read.parquet(f"{tmp_path}/lake/bronze/sales").collect()}
     assert products == {"TV", "", 'big "tv"\nset', None}
     assert tuple(lake_run.top_tv_state(spark, f"{tmp_path}/lake").first())[:3] == ("Idaho", 2, 1)
