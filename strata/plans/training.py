@@ -16,12 +16,13 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.features import fit_categories
+from strata.operators.forest import COUNTS, count_right, store_and_read_trees
 from strata.plans import measurements as meas
 from strata.session import new_work_dir, read_table, shared_root
 
@@ -157,7 +158,7 @@ def correlated_groups(rows: DataFrame, features: list[str], least: float = 0.95)
 
 def group_importances(model, assembler, test: DataFrame, groups: list[list[str]], repetitions: int = 10,
                       shuffled_together: int = 10_000) -> DataFrame:
-    """How much accuracy the model loses on ``test`` when the values of a group of features are shuffled among the rows.
+    """How much accuracy a tree or forest model loses on ``test`` when the values of a group of features are shuffled among the rows.
 
     In every repetition each row takes the group's values from the next row in a random order.  Large tables are dealt at
     random into parts of about ``shuffled_together`` rows, and rows change values within their part.
@@ -169,13 +170,13 @@ def group_importances(model, assembler, test: DataFrame, groups: list[list[str]]
     part = Window.partitionBy("repetition", "part").orderBy(F.xxhash64(meas.KEY, "repetition"), meas.KEY)
     other = F.coalesce(F.lead("own").over(part), F.first("own").over(part))
     names = assembler.getInputCols()
-    options = [F.struct(F.lit(number).alias("number"), F.array(*[F.lit(n in group) for n in names]).alias("taken")) for number, group in enumerate(groups)]
-    mixed = repeated.withColumn("other", other).select("label", "own", "other", F.inline(F.array(*options)))
-    values = F.transform("own", lambda value, i: F.when(F.get("taken", i), F.get("other", i)).otherwise(value))
-    scored = model.transform(mixed.select("label", "number", array_to_vector(values).alias("features")))
-    right = (F.col("prediction") == F.col("label")).cast("double")
-    kept = scored.groupBy("number").agg(F.avg(right).alias("kept"))
-    described = rows.sparkSession.createDataFrame(
+    places = [[names.index(name) for name in group] for group in groups]
+    spark = rows.sparkSession
+    trees = spark.sparkContext.broadcast(store_and_read_trees(spark, model, f"{new_work_dir(spark, 'group_importances')}/model"))
+    mixed = repeated.select("label", "own", other.alias("other"))
+    counts = mixed.mapInArrow(lambda batches: count_right(batches, trees.value, places), COUNTS)
+    kept = counts.groupBy("number").agg((F.sum("right") / F.sum("rows")).alias("kept"))
+    described = spark.createDataFrame(
         [(i, ",".join(sorted(g)), len(g)) for i, g in enumerate(groups)], "number int, features string, features_count int")
     return described.join(kept, "number", "left").select("features", "features_count", (F.lit(accuracy(model, assembler, test)) - F.col("kept")).alias("importance"))
 

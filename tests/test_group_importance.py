@@ -1,9 +1,13 @@
 """Importances of groups of correlated features."""
 
-from pyspark.ml.classification import DecisionTreeClassifier
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from strata.operators.forest import count_right, store_and_read_trees
 from strata.plans import training
 
 
@@ -30,3 +34,25 @@ def test_every_feature_of_the_forest_is_in_one_group(spark, sf001):
     assert sorted(names) == sorted(training.meas.feature_columns([]))
     assert all(r.features_count == len(r.features.split(",")) and -1 <= r.importance <= 1 for r in rows)
     assert max(r.importance for r in rows) > 0.05
+
+
+@pytest.mark.parametrize(("classifier", "settings"), [(DecisionTreeClassifier, {"maxDepth": 7}), (RandomForestClassifier, {"numTrees": 15, "seed": 1})])
+def test_exchanged_features_are_scored_as_by_the_model(spark, tmp_path, classifier, settings):
+    own, other = np.random.default_rng(5).random((2, 900, 4)).round(2)
+    label = np.floor(3 * (own[:, 0] * own[:, 1] + own[:, 2]) / 2)
+    features = ["a", "b", "c", "d"]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+
+    def frame(values):
+        return assembler.transform(spark.createDataFrame(np.column_stack([values, label]).tolist(), ", ".join(f"{n} double" for n in [*features, "label"])))
+
+    model = classifier(**settings).fit(frame(own))
+    trees = store_and_read_trees(spark, model, f"{tmp_path}/model")
+    batch = pa.RecordBatch.from_pydict({"label": label, "own": own.tolist(), "other": other.tolist()})
+    groups = [[0], [1, 2], [3], []]
+    counts = pa.Table.from_batches(count_right([batch[:500], batch[:0], batch[500:]], trees, groups)).to_pylist()
+    for group, count in zip(groups, counts, strict=True):
+        mixed = own.copy()
+        mixed[:, group] = other[:, group]
+        assert count["rows"] == 900 and count["right"] == model.transform(frame(mixed)).where("prediction = label").count()
+    assert counts[0]["right"] < counts[3]["right"]
