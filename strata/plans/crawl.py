@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
 from strata.session import new_work_dir, read_table
-from strata.sources.split_csv import header_names, parsed, read_csv_records, read_headed_csv
+from strata.sources.split_csv import header_names, parsed, read_headed_csv, read_records_and_headers
 
 
 def _fits(value: Column, fraction: str = "") -> dict[str, Column]:
@@ -132,20 +132,22 @@ def profile_csv_files(spark: SparkSession, root: str, options: Mapping[str, Any]
     values fit, untrimmed; values that are equal in that type count once; extremes are given for numbers.
     """
     base = f"{root.rstrip('/')}/"
-    records = read_csv_records(spark, root, options.get("escape", "\\"))
-    records = records.withColumn("entry", F.regexp_extract("file_path", re.escape(urlparse(base).path) + "([^/]+)", 1))
+    entry = F.regexp_extract("file_path", re.escape(urlparse(base).path) + "([^/]+)", 1)
+    records, first = [rows.withColumn("entry", entry) for rows in read_records_and_headers(spark, root, options.get("escape", "\\"))]
     headers = {r["entry"]: header_names(r["record"], options.get("escape", "\\"))
-               for r in records.where("is_header").groupBy("entry").agg(F.min("record").alias("record")).collect()}
+               for r in first.groupBy("entry").agg(F.min("record").alias("record")).collect()}
     width = max(map(len, headers.values()), default=1)
     names = spark.createDataFrame([(e, re.sub(r"\.\w+$", "", e), n) for e, n in headers.items()],
                                   "entry string, file_name string, names array<string>")
     fields = parsed([f"c{i}" for i in range(width)], options).alias("row")
+    # Values are counted by their place in the record first, which is a shorter key than the names of file and column.
+    columns_of = names.select("entry", "file_name", F.posexplode("names").alias("place", "column_name"))
     values = (
-        records.where("not is_header").select("entry", fields)
-        .select("entry", F.array(*[F.col(f"row.c{i}") for i in range(width)]).alias("values")).join(F.broadcast(names), "entry")
-        .select("file_name", F.inline(F.arrays_zip("names", F.slice("values", 1, F.size("names")).alias("values"))))
-        .toDF("file_name", "column_name", "value").groupBy("file_name", "column_name", F.nullif("value", F.lit("")).alias("value"))
-        .agg(F.count("*").alias("rows")).checkpoint()
+        records.where("not is_header").join(F.broadcast(names.select("entry", F.size("names").alias("width"))), "entry")
+        .select("entry", "width", fields)
+        .select("entry", "width", F.posexplode(F.array(*[F.col(f"row.c{i}") for i in range(width)])).alias("place", "value"))
+        .where("place < width").groupBy("entry", "place", F.nullif("value", F.lit("")).alias("value")).agg(F.count("*").alias("rows"))
+        .join(F.broadcast(columns_of), ["entry", "place"]).select("file_name", "column_name", "value", "rows").checkpoint()
     )
     listed = names.select("file_name", F.explode("names").alias("column_name"))
     fits = _fits(F.col("value"), r"(\.[0-9]+)?")

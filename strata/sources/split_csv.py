@@ -22,7 +22,8 @@ PIECES = "file_path string, block long, opens boolean, is_header boolean, record
 def _odd_quotes(line: str, escape: str):
     """Whether a line changes from outside to inside a quoted value or back.  A doubled quote changes nothing."""
     text = F.col(line) if escape == '"' else F.regexp_replace(line, r"\\.", "")
-    return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+    odd = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+    return F.when(F.contains(line, F.lit('"')), odd).otherwise(False)
 
 
 def _lines(spark: SparkSession, path: str, escape: str) -> DataFrame:
@@ -63,32 +64,49 @@ class _Split:
 
 
 def _cut(batches: Iterator, inside: Mapping[str, set[int]], split_bytes: int, whole: bool) -> Iterator:
-    """Whole records of the splits, or the pieces of records that reach over a split's end."""
-    import pandas as pd
+    """Whole records of the splits, or the pieces of records that reach over a split's end.
+
+    Lines outside quotes are records as they are, so batches without a line break inside quotes pass unchanged.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    names = [field.split()[0] for field in PIECES.split(", ")]
+
+    def rows(found: list[tuple[bool, tuple]]) -> Iterator:
+        kept = [row for kind, row in found if kind == whole]
+        if kept:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*kept), types)], names)
 
-    columns = [field.split()[0] for field in PIECES.split(", ")]
     split = None
     for batch in batches:
-        found = []
-        for value, file_path, block, length, odd in batch.itertuples(index=False, name=None):
+        lines, paths, blocks, lengths, odd = (batch.column(c) for c in ("value", "file_path", "block", "length", "odd"))
+        types = [paths.type, pa.int64(), pa.bool_(), pa.bool_(), lines.type]
+        odd = odd.to_numpy(zero_copy_only=False)
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1])).to_numpy(zero_copy_only=False)
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(lines)] if len(lines) else []
+        for start, end in zip(bounds, bounds[1:]):
+            file_path, block = paths[start].as_py(), blocks[start].as_py()
             if split is None or block != split.block or file_path != split.file_path:
-                if length > split_bytes or block % split_bytes:
+                if lengths[start].as_py() > split_bytes or block % split_bytes:
                     raise ValueError("files were split differently in the second pass; set spark.sql.files.minPartitionNum")
-                found += split.rest() if split else []
+                yield from rows(split.rest() if split else [])
                 split = _Split(file_path, block, block in inside.get(file_path, ()))
-            record = split.add(value, odd)
-            if record:
-                found.append(record)
-        yield pd.DataFrame([row for kind, row in found if kind == whole], columns=columns)
+            if split.inside or odd[start:end].any():
+                yield from rows([r for r in map(split.add, lines[start:end].to_pylist(), odd[start:end].tolist()) if r])
+                continue
+            header = np.zeros(end - start, bool)
+            header[0], split.first = split.first, False
+            if whole:
+                yield pa.RecordBatch.from_arrays(
+                    [paths[start:end], blocks[start:end], pa.array(np.zeros(end - start, bool)), pa.array(header), lines[start:end]], names)
     if split:
-        yield pd.DataFrame([row for kind, row in split.rest() if kind == whole], columns=columns)
+        yield from rows(split.rest())
 
 
-def read_csv_records(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
-    """Rows (file_path, is_header, record): the text of every record of the CSV files under ``path``, at any depth.
-
-    Blank lines are no records.  What reaches the driver is one number for each split that starts inside quotes.
-    """
+def read_records_and_headers(spark: SparkSession, path: str, escape: str) -> tuple[DataFrame, DataFrame]:
+    """All records of the CSV files under ``path``, and the header records alone, which need only the start of each file."""
     lines = _lines(spark, path, escape)
     splits = lines.groupBy("file_path", "block", "length").agg((F.count_if("odd") % 2).alias("odd"))
     before = F.sum("odd").over(Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
@@ -99,18 +117,27 @@ def read_csv_records(spark: SparkSession, path: str, escape: str = '"') -> DataF
         inside[row["file_path"]].add(row["block"])
     sent = spark.sparkContext.broadcast(dict(inside))
 
-    records = lines.mapInPandas(lambda b: _cut(b, sent.value, split_bytes, True), PIECES)
+    found = [rows.mapInArrow(lambda b: _cut(b, sent.value, split_bytes, True), PIECES).select("file_path", "is_header", "record")
+             for rows in (lines, lines.where("block = 0"))]
     # The last split of a file may end inside a quote that never closes; its piece is a record, too.
     open_files = splits.groupBy("file_path").agg(F.max("inside").alias("inside"), (F.sum("odd") % 2 == 1).alias("open")).where("inside or open")
     if open_files.take(1):
         pieces = lines.join(F.broadcast(open_files.select("file_path")), "file_path", "left_semi").select(lines.columns) \
-            .mapInPandas(lambda b: _cut(b, sent.value, split_bytes, False), PIECES)
+            .mapInArrow(lambda b: _cut(b, sent.value, split_bytes, False), PIECES)
         number = F.sum(F.col("opens").cast("int")).over(Window.partitionBy("file_path").orderBy("block", "opens"))
         joined = pieces.withColumn("number", number).groupBy("file_path", "number").agg(
             F.max("is_header").alias("is_header"), F.sort_array(F.collect_list(F.struct("block", "opens", "record"))).alias("parts"))
-        records = records.select("file_path", "is_header", "record").union(
-            joined.select("file_path", "is_header", F.array_join("parts.record", "\n")))
-    return records.select("file_path", "is_header", F.regexp_replace("record", r"\r\z", "").alias("record")).where("record != ''")
+        found = [rows.union(joined.select("file_path", "is_header", F.array_join("parts.record", "\n"))) for rows in found]
+    records, first = [rows.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record != ''") for rows in found]
+    return records, first.where("is_header")
+
+
+def read_csv_records(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+    """Rows (file_path, is_header, record): the text of every record of the CSV files under ``path``, at any depth.
+
+    Blank lines are no records.  What reaches the driver is one number for each split that starts inside quotes.
+    """
+    return read_records_and_headers(spark, path, escape)[0]
 
 
 def header_names(header: str, escape: str = '"') -> list[str]:
@@ -130,8 +157,8 @@ def read_headed_csv(spark: SparkSession, path: str, options: Mapping[str, Any],
         whole = {"header": True, "recursiveFileLookup": True, "multiLine": True, "enforceSchema": False}
         return spark.read.options(**{**options, **whole}).csv(path)
     escape = options.get("escape", "\\")
-    records = read_csv_records(spark, path, escape)
-    headers = [r["record"] for r in records.where("is_header").groupBy("record").count().orderBy("record").limit(1000).collect()]
+    records, first = read_records_and_headers(spark, path, escape)
+    headers = [r["record"] for r in first.groupBy("record").count().orderBy("record").limit(1000).collect()]
     names = header_names(headers[0], escape)
     for header in headers[1:]:
         if [n.lower() for n in header_names(header, escape)] != [n.lower() for n in names]:

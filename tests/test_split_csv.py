@@ -5,7 +5,7 @@ import random
 import pytest
 
 from strata.session import new_work_dir
-from strata.sources.split_csv import read_csv_records, read_headed_csv
+from strata.sources.split_csv import read_csv_records, read_headed_csv, read_records_and_headers
 from strata.sources.text_files import CSV_TEXT
 
 ESCAPES = [CSV_TEXT, {**CSV_TEXT, "escape": "\\"}]
@@ -49,3 +49,11 @@ def test_headers(spark, tmp_path):
     (tmp_path / "c.csv").write_text("b,a\n5,6\n")
     with pytest.raises(ValueError, match="different columns"):
         read_headed_csv(spark, str(tmp_path), CSV_TEXT, whole_bytes=0)
+
+
+def test_headers_are_found_without_the_rest_of_the_file(spark, small_splits, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\n" + "1,2\n" * 500)
+    (tmp_path / "long.csv").write_text('a,"' + "over many splits\n" * 100 + '"\n' + '1,"2\n3"\n' * 500)
+    records, headers = read_records_and_headers(spark, str(tmp_path), '"')
+    assert sorted(headers.collect()) == sorted(records.where("is_header").collect())
+    assert sorted(len(r.record) for r in headers.collect()) == [3, 1704] and records.count() == 1002
